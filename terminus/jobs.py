@@ -20,6 +20,7 @@ from terminus.session import scratch_path
 from terminus.sources.feed import read_arrival_lines
 from terminus.sources.feed import scan_arrival_lines as _scan
 from terminus.sources.tables import Warehouse, read_table
+from terminus.streaming import jobs as streaming_jobs
 
 # Defaults of the parameterised jobs: a representative day and group of the
 # stored history, the refresh clock, and the source's single refresh day.
@@ -426,3 +427,36 @@ def dedupe_trips(spark, source_dir, warehouse_dir=None):
     wh = _warehouse(spark, source_dir, warehouse_dir)
     quality.rewrite_distinct_trips(wh)
     return wh.read("trips")
+
+
+# ----------------------------------------------------------------- streaming
+# The feed table of a table folder is read as a stream of its Parquet files;
+# a landing folder of delivered files can be given instead.
+
+def _landing(source_dir: str, landing: str | None) -> tuple[str, str | None]:
+    return (landing, None) if landing else (source_dir, "arrival_lines.parquet")
+
+
+def stream_daily_stats(spark, source_dir, landing=None, out_dir=None):
+    path, glob = _landing(source_dir, landing)
+    return streaming_jobs.stream_daily_stats(
+        spark, path, out_dir or scratch_path(spark, "stream-daily-stats"), glob=glob)
+
+
+def stream_route_band_totals(spark, source_dir, landing=None, out_dir=None):
+    path, glob = _landing(source_dir, landing)
+    return streaming_jobs.stream_route_band_totals(
+        spark, path, out_dir or scratch_path(spark, "stream-route-bands"), glob=glob)
+
+
+def stream_line_validation(spark, source_dir, landing=None, out_dir=None):
+    path, glob = _landing(source_dir, landing)
+    return streaming_jobs.stream_line_validation(
+        spark, path, out_dir or scratch_path(spark, "stream-validation"), glob=glob)
+
+
+def stream_load_arrivals(spark, source_dir, landing=None, warehouse_dir=None, state_dir=None):
+    path, glob = _landing(source_dir, landing)
+    wh = _warehouse(spark, source_dir, warehouse_dir)
+    return streaming_jobs.stream_load_arrivals(
+        spark, path, wh, state_dir or f"{wh.root}/_stream", glob=glob)
