@@ -27,21 +27,35 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_day_first_time(c: Column | str) -> Column:
-    """Parse a ``d/M/yyyy H:m`` text to TIMESTAMP_NTZ, null when it is not one."""
-    text = without_tokens(_col(c))
-    part = [F.regexp_extract(text, TIME_PATTERN, i).try_cast("int") for i in range(1, 6)]
-    day, month, year, hour, minute = part
+def time_parts(c: Column | str, cleaned: bool = False) -> Column:
+    """The five numbers (day, month, year, hour, minute) of a well-shaped
+    ``d/M/yyyy H:m`` text as an int array; null when the shape is wrong."""
+    text = _col(c) if cleaned else without_tokens(_col(c))
+    # Once the shape is checked, the five numbers are the digit runs, in
+    # order; one extraction with a compiled pattern finds them all.
+    digits = F.regexp_extract_all(text, F.lit(r"(\d+)"), 1)
+    return F.when(text.rlike(TIME_PATTERN), digits.cast("array<int>"))
+
+
+def time_from_parts(parts: Column | str) -> Column:
+    """TIMESTAMP_NTZ from ``time_parts``, null for an impossible date or time."""
+    parts = _col(parts)
+    day, month, year, hour, minute = [parts.getItem(i) for i in range(5)]
     # Year 0 is a valid proleptic year for Spark but not for most clients.
-    return F.when(
-        text.rlike(TIME_PATTERN) & (year >= 1),
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)),
-    )
+    return F.when(year >= 1, F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)))
+
+
+def parse_day_first_time(c: Column | str, cleaned: bool = False) -> Column:
+    """Parse a ``d/M/yyyy H:m`` text to TIMESTAMP_NTZ, null when it is not one.
 
+    ``cleaned``: the text already has null tokens turned into nulls.
+    """
+    return time_from_parts(time_parts(c, cleaned))
 
-def parse_passengers(c: Column | str) -> Column:
+
+def parse_passengers(c: Column | str, cleaned: bool = False) -> Column:
     """Parse a passenger count to int, null unless it is an in-range integer."""
-    text = F.trim(without_tokens(_col(c)))
+    text = F.trim(_col(c) if cleaned else without_tokens(_col(c)))
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
 
 

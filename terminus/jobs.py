@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terminus.plans import daily, dimensions, feed, load, quality, reports, trips
+from terminus.operators.stage import stage
 from terminus.session import scratch_path
 from terminus.sources.feed import read_arrival_lines
 from terminus.sources.feed import scan_arrival_lines as _scan
@@ -199,7 +200,7 @@ def stats_drift(spark, source_dir):
 
 def _refresh(wh: Warehouse, days, as_of) -> DataFrame:
     merged = daily.refresh_days(wh.read("trips"), wh.read("daily_stats"), days, as_of)
-    merged = merged.checkpoint()
+    merged = stage(merged, "refresh")
     wh.write_days("daily_stats", merged)
     return merged
 
@@ -296,7 +297,7 @@ def _build_flat(spark, source_dir, table, warehouse_dir):
     load_id = wh.next_load_id()
     existing = wh.read(table, before_load=load_id)
     added = dimensions.new_flat_members(read_arrival_lines(spark, source_dir), existing, table)
-    wh.write_slice(table, added.checkpoint(), load_id)
+    wh.write_slice(table, stage(added, "new-members"), load_id)
     wh.commit(load_id)
     return wh.read(table)
 
@@ -324,9 +325,10 @@ def build_city_dimension(spark, source_dir, warehouse_dir=None):
     load_id = wh.next_load_id()
     lines = read_arrival_lines(spark, source_dir)
     subs = wh.read("subregions", before_load=load_id)
-    new_subs = dimensions.new_flat_members(lines, subs, "subregions").checkpoint()
+    new_subs = stage(dimensions.new_flat_members(lines, subs, "subregions"), "new-subregions")
     new_cities = dimensions.new_city_members(
-        lines, wh.read("cities", before_load=load_id), subs.unionByName(new_subs)).checkpoint()
+        lines, wh.read("cities", before_load=load_id), subs.unionByName(new_subs))
+    new_cities = stage(new_cities, "new-cities")
     wh.write_slice("subregions", new_subs, load_id)
     wh.write_slice("cities", new_cities, load_id)
     wh.commit(load_id)

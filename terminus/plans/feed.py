@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terminus.functions.parsing import (is_out_of_int_range, parse_day_first_time,
-                                        parse_passengers)
+                                        parse_passengers, time_from_parts, time_parts)
 from terminus.functions.text import char_length
-from terminus.functions.tokens import is_missing
+from terminus.functions.tokens import is_missing, without_tokens
 from terminus.operators.lookup import small_side
 from terminus.sources.schema import CONTENT_FIELDS, NAME_FIELDS, NAME_LIMITS, TIME_FIELDS
 
@@ -57,11 +57,7 @@ def _any(conds: list[Column]) -> Column:
 
 def parse_arrival_lines(lines: DataFrame) -> DataFrame:
     """Every line with its times and passenger count parsed, null where invalid."""
-    departed = parse_day_first_time("departed_at")
-    arrived = parse_day_first_time("arrived_at")
-    passengers = parse_passengers("passengers")
-    out = lines.select(*LINE_KEY, departed.alias("departed"), arrived.alias("arrived"),
-                       passengers.alias("passengers_int"))
+    out = parsed_fields(lines)
     return out.select(*LINE_KEY, "departed", "arrived", "passengers_int",
                       F.to_date("arrived").alias("arrival_date"),
                       (F.col("departed").isNotNull() & F.col("arrived").isNotNull()
@@ -73,6 +69,29 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
 
 
+def parsed_fields(lines: DataFrame, keep_clean: bool = False) -> DataFrame:
+    """Lines plus their parsed values and per-field flags, each computed once.
+
+    Adds ``departed``, ``arrived``, ``passengers_int``, ``incomplete`` (a
+    content field is missing) and ``too_long`` (a name is over its bound).
+    The text is cleaned of null tokens in one projection and parsed in the
+    next, so no expression is evaluated twice per line.
+    """
+    clean = lines.select("*", *[without_tokens(c).alias(f"_c_{c}") for c in CONTENT_FIELDS])
+    clean = clean.select("*", time_parts("_c_departed_at", cleaned=True).alias("_p_departed"),
+                         time_parts("_c_arrived_at", cleaned=True).alias("_p_arrived"))
+    kept = [f"_c_{c}" for c in CONTENT_FIELDS] if keep_clean else []
+    parsed = clean.select(
+        *lines.columns, *kept,
+        time_from_parts("_p_departed").alias("departed"),
+        time_from_parts("_p_arrived").alias("arrived"),
+        parse_passengers("_c_passengers", cleaned=True).alias("passengers_int"),
+        _any([F.col(f"_c_{c}").isNull() for c in CONTENT_FIELDS]).alias("incomplete"),
+        _any([F.coalesce(char_length(f"_c_{c}") > NAME_LIMITS[c], F.lit(False))
+              for c in NAME_FIELDS]).alias("too_long"))
+    return parsed
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Lines with ``status`` (redelivered, incomplete, malformed, loadable) and
     the parsed ``departed``, ``arrived`` and ``passengers_int``.
@@ -82,20 +101,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     gathered into one task.
     """
     first = first_deliveries(lines).withColumn("_first", F.lit(True))
-    marked = lines.join(small_side(first), ["file_name", "received_at"], "left")
-    incomplete = _any([is_missing(c) for c in CONTENT_FIELDS])
-    departed = parse_day_first_time("departed_at")
-    arrived = parse_day_first_time("arrived_at")
-    passengers = parse_passengers("passengers")
-    malformed = (departed.isNull() | arrived.isNull() | passengers.isNull()
-                 | _any([too_long(c) for c in NAME_FIELDS]))
+    marked = parsed_fields(lines).join(small_side(first), ["file_name", "received_at"], "left")
+    malformed = (F.col("departed").isNull() | F.col("arrived").isNull()
+                 | F.col("passengers_int").isNull() | F.col("too_long"))
     status = (F.when(F.col("_first").isNull(), F.lit(REDELIVERED))
-              .when(incomplete, F.lit(INCOMPLETE))
+              .when(F.col("incomplete"), F.lit(INCOMPLETE))
               .when(malformed, F.lit(MALFORMED))
               .otherwise(F.lit(LOADABLE)))
-    return marked.select(
-        *lines.columns, status.alias("status"), departed.alias("departed"),
-        arrived.alias("arrived"), passengers.alias("passengers_int"))
+    return marked.select(*lines.columns, status.alias("status"), "departed", "arrived",
+                         "passengers_int")
 
 
 def loadable_lines(lines: DataFrame) -> DataFrame:
@@ -105,11 +119,20 @@ def loadable_lines(lines: DataFrame) -> DataFrame:
 
 def validate_arrival_lines(lines: DataFrame) -> DataFrame:
     """One row per (line, field) in trouble, with its first reason and raw value."""
-    checks = F.array(*[
-        F.struct(F.lit(f).alias("field"), field_problem(f).alias("reason"),
-                 F.col(f).alias("value"))
-        for f in CONTENT_FIELDS])
-    return (lines.select(*LINE_KEY, F.inline(checks))
+    parsed = parsed_fields(lines, keep_clean=True)
+    checks = []
+    for f in CONTENT_FIELDS:
+        reason = F.when(F.col(f"_c_{f}").isNull(), F.lit("missing"))
+        if f in NAME_FIELDS:
+            reason = reason.when(char_length(f"_c_{f}") > NAME_LIMITS[f], F.lit("too_long"))
+        elif f in TIME_FIELDS:
+            parsed_col = "departed" if f == "departed_at" else "arrived"
+            reason = reason.when(F.col(parsed_col).isNull(), F.lit("bad_time"))
+        else:
+            reason = reason.when(F.col("passengers_int").isNull(), F.lit("bad_number"))
+        checks.append(F.struct(F.lit(f).alias("field"), reason.alias("reason"),
+                               F.col(f).alias("value")))
+    return (parsed.select(*LINE_KEY, F.inline(F.array(*checks)))
             .where(F.col("reason").isNotNull())
             .select(*LINE_KEY, "field", "reason", "value"))
 
@@ -135,18 +158,16 @@ def check_bounds(lines: DataFrame) -> DataFrame:
 
 def line_counts_by_file(lines: DataFrame) -> DataFrame:
     """Per delivery: lines read, incomplete, malformed, loadable, arrival span."""
-    incomplete = _any([is_missing(c) for c in CONTENT_FIELDS])
-    arrived = parse_day_first_time("arrived_at")
-    malformed = (~incomplete & (parse_day_first_time("departed_at").isNull() | arrived.isNull()
-                                | parse_passengers("passengers").isNull()
-                                | _any([too_long(c) for c in NAME_FIELDS])))
-    return (lines.withColumn("_arrived", arrived)
-            .groupBy("file_name", "received_at")
+    parsed = parsed_fields(lines)
+    malformed = (~F.col("incomplete")
+                 & (F.col("departed").isNull() | F.col("arrived").isNull()
+                    | F.col("passengers_int").isNull() | F.col("too_long")))
+    return (parsed.groupBy("file_name", "received_at")
             .agg(F.count("*").alias("lines"),
-                 F.count_if(incomplete).alias("incomplete"),
+                 F.count_if(F.col("incomplete")).alias("incomplete"),
                  F.count_if(malformed).alias("malformed"),
-                 F.min("_arrived").alias("first_arrival"),
-                 F.max("_arrived").alias("last_arrival"))
+                 F.min("arrived").alias("first_arrival"),
+                 F.max("arrived").alias("last_arrival"))
             .select("file_name", "received_at", "lines", "incomplete", "malformed",
                     (F.col("lines") - F.col("incomplete") - F.col("malformed")).alias("loadable"),
                     "first_arrival", "last_arrival"))

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from terminus.functions.text import char_length
 from terminus.operators.keys import line_trip_ids, max_id
+from terminus.operators.stage import stage
 from terminus.plans.dimensions import FLAT_DIMENSIONS, append_dimensions, resolve_ids
 from terminus.plans.feed import (LOADABLE, MALFORMED, REDELIVERED, classify_lines,
                                  too_long, validate_arrival_lines)
@@ -115,12 +116,12 @@ def plan_load(wh: Warehouse, lines: DataFrame, load_id: int | None = None) -> Lo
     ensure_checkpoint_dir(wh.spark)
     load_id = load_id or wh.next_load_id()
     dims = {t: wh.read(t, before_load=load_id) for t in DIMENSION_TABLES}
-    classified = classify_lines(lines).checkpoint()
+    classified = stage(classify_lines(lines), "classified")
     scoped = classified.where(F.col("status") != REDELIVERED)
-    added = {t: df.checkpoint() for t, df in append_dimensions(scoped, dims).items()}
+    added = {t: stage(df, f"new-{t}") for t, df in append_dimensions(scoped, dims).items()}
     after = {t: dims[t].unionByName(added[t]) for t in DIMENSION_TABLES}
     base = stored_max_trip_id(wh, load_id)
-    trips = line_trip_ids(build_fact(classified, after), base).checkpoint()
+    trips = stage(line_trip_ids(build_fact(classified, after), base), "new-trips")
     quarantine = validate_arrival_lines(
         classified.where(F.col("status") == MALFORMED).select(*lines.columns))
     return LoadPlan(load_id, classified, added, trips, quarantine, base)
@@ -205,7 +206,7 @@ def blocking_values(lines: DataFrame) -> DataFrame:
 
 def load_strict(wh: Warehouse, lines: DataFrame) -> DataFrame:
     """All-or-nothing load: the blocking values, or an empty result after a load."""
-    blocking = blocking_values(lines).checkpoint()
+    blocking = stage(blocking_values(lines), "blocking")
     if blocking.limit(1).count() > 0:
         return blocking
     load_warehouse(wh, lines)

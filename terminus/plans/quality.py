@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from terminus.functions.text import variant_key
 from terminus.operators.dedupe import distinct_trips
 from terminus.operators.lookup import small_side
+from terminus.operators.stage import stage
 from terminus.sources.schema import (FOREIGN_KEYS, PRIMARY_KEYS, UNIQUE_KEYS, WAREHOUSE_SCHEMAS,
                                      required_columns)
 from terminus.sources.tables import Warehouse
@@ -161,6 +162,6 @@ def rewrite_distinct_trips(wh: Warehouse) -> None:
     is checkpointed first, so the rewrite never reads the files it replaces.
     """
     load_id = wh.next_load_id()
-    deduped = distinct_trips(wh.read("trips", before_load=load_id)).checkpoint()
+    deduped = stage(distinct_trips(wh.read("trips", before_load=load_id)), "dedupe")
     wh.replace_table("trips", deduped, load_id)
     wh.commit(load_id)

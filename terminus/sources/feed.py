@@ -15,6 +15,7 @@ from pyspark.sql import Window
 
 from terminus.functions.tokens import without_tokens
 from terminus.sources.schema import ARRIVAL_LINES, CONTENT_FIELDS
+from terminus.operators.stage import spread
 from terminus.sources.tables import read_table
 
 # Header of the delivered semicolon files, mapped to this package's names.
@@ -31,8 +32,12 @@ CSV_HEADER = {
 
 
 def read_arrival_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``arrival_lines`` table of a table folder, raw text kept as is."""
-    return read_table(spark, folder, "arrival_lines")
+    """The ``arrival_lines`` table of a table folder, raw text kept as is.
+
+    Checks of the feed parse every line, so a feed delivered as a few
+    unsplittable files is spread over the cluster first.
+    """
+    return spread(read_table(spark, folder, "arrival_lines"))
 
 
 def scan_arrival_lines(lines: DataFrame) -> DataFrame:

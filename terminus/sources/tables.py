@@ -23,8 +23,9 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from terminus.sources.schema import ALL_SCHEMAS, PARTITION_COLUMNS
+from terminus.sources.schema import ALL_SCHEMAS, PARTITION_COLUMNS, WAREHOUSE_SCHEMAS
 
 APPEND_ONLY = ("terminals", "companies", "subregions", "cities", "vehicle_classes", "trips")
 LOAD_ID = "load_id"
@@ -45,9 +46,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _conform(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), name)
 
 
-def _try_read(spark: SparkSession, path: str, folder: bool = True) -> DataFrame | None:
+def _try_read(spark: SparkSession, path: str, folder: bool = True,
+              schema: T.StructType | None = None) -> DataFrame | None:
     try:
         reader = spark.read.option("basePath", path) if folder else spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
         return reader.parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
@@ -67,7 +71,10 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def _written(self, name: str) -> DataFrame | None:
-        return _try_read(self.spark, self.path(name))
+        schema = ALL_SCHEMAS.get(name)
+        if schema is not None and name in APPEND_ONLY:
+            schema = T.StructType(schema.fields + [T.StructField(LOAD_ID, T.IntegerType())])
+        return _try_read(self.spark, self.path(name), schema=schema)
 
     def _snapshot(self, name: str) -> DataFrame | None:
         if not self.snapshot:
@@ -175,6 +182,19 @@ class Warehouse:
     def append_table(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 
+    def reset(self) -> None:
+        """Create the seven warehouse tables empty, with their declared schemas.
+
+        Used to start a warehouse from nothing; the tables are written as
+        slice 0 and marked as rewrites so no snapshot rows show through.
+        """
+        for name, schema in WAREHOUSE_SCHEMAS.items():
+            empty = self.spark.createDataFrame([], schema)
+            if name in APPEND_ONLY:
+                self.replace_table(name, empty, 0)
+            else:
+                self.write_table(name, empty, PARTITION_COLUMNS.get(name))
+
     def read_side(self, name: str) -> DataFrame | None:
         """A side table (quarantine, logs) or None when it was never written."""
         return self._written(name)

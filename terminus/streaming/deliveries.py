@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from terminus.operators.lookup import small_side
+from terminus.operators.stage import stage
 from terminus.sources.schema import ARRIVAL_LINES
 
 BATCH_ID = "batch_id"
@@ -72,7 +73,7 @@ def split_batch(batch: DataFrame, registry: DeliveryRegistry,
     seen = registry.seen_before(batch_id)
     if seen is not None:
         earliest = earliest.join(seen.distinct(), "file_name", "left_anti")
-    earliest = earliest.checkpoint()
+    earliest = stage(earliest, "deliveries")
     marked = batch.join(small_side(earliest.withColumn("_new", F.lit(True))),
                         ["file_name", "received_at"], "left")
     first = marked.where(F.col("_new").isNotNull()).drop("_new")

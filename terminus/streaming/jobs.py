@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from terminus.functions.arithmetic import duration_seconds, mean_minutes
 from terminus.functions.bands import PEAK_HOURS, band
 from terminus.operators.lookup import small_side
+from terminus.operators.stage import stage
 from terminus.plans import feed, load
 from terminus.sources.tables import Warehouse
 from terminus.streaming.deliveries import (BATCH_ID, DeliveryRegistry, read_deliveries,
@@ -63,7 +64,7 @@ def _running_totals(spark: SparkSession, landing: str, out_dir: str, keys: list[
         batch = batch.persist()
         first, _, deliveries = split_batch(batch, registry, batch_id)
         lines = feed.loadable_lines(first)
-        partial = partial_fn(lines).withColumn(BATCH_ID, F.lit(batch_id)).checkpoint()
+        partial = stage(partial_fn(lines).withColumn(BATCH_ID, F.lit(batch_id)), "partial")
         (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_key, BATCH_ID).parquet(partials_path))
         touched = partial.select(partition_key).distinct()
@@ -72,7 +73,7 @@ def _running_totals(spark: SparkSession, landing: str, out_dir: str, keys: list[
                 .where(F.col(BATCH_ID) <= batch_id)
                 .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in all_partials.columns
                                       if c not in keys and c != BATCH_ID]))
-        final = final_fn(sums).checkpoint()
+        final = stage(final_fn(sums), "totals")
         (final.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_key).parquet(result_path))
         registry.record(deliveries, batch_id)
