@@ -30,8 +30,12 @@ BATCH_ID = "batch_id"
 
 def read_deliveries(spark: SparkSession, landing: str, glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of arrival lines from the Parquet files landing in ``landing``."""
-    reader = spark.readStream.schema(ARRIVAL_LINES)
+    """A stream of arrival lines from the Parquet files landing in ``landing``.
+
+    Files are found in sub-folders too, as deliveries are filed by terminal
+    and day.
+    """
+    reader = spark.readStream.schema(ARRIVAL_LINES).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
