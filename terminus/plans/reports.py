@@ -45,9 +45,10 @@ def rank_market_share(totals: DataFrame, groups: list[str] | None = None) -> Dat
     groups = (groups or []) + ["terminal"]
     w_total = Window.partitionBy(*groups)
     ranked = number_within(totals, groups, "total_passengers", ["company"], "company_rank")
-    return ranked.withColumn(
-        "market_share_pct",
-        percent_2dp("total_passengers", F.sum("total_passengers").over(w_total)))
+    ranked = ranked.withColumn("_terminal_total", F.sum("total_passengers").over(w_total))
+    return (ranked.withColumn("market_share_pct",
+                              percent_2dp("total_passengers", "_terminal_total"))
+            .drop("_terminal_total"))
 
 
 def market_share(trips: DataFrame, terminals: DataFrame, companies: DataFrame) -> DataFrame:
@@ -243,8 +244,10 @@ def band_totals_by_terminal(trips: DataFrame, terminals: DataFrame,
     totals = named.groupBy("terminal", "band").agg(
         F.sum("trips").cast("long").alias("trips"),
         F.sum("passengers").cast("long").alias("passengers"))
-    return totals.withColumn(
-        "share_pct", percent_2dp("passengers", F.sum("passengers").over(Window.partitionBy("terminal"))))
+    totals = totals.withColumn("_terminal_total",
+                               F.sum("passengers").over(Window.partitionBy("terminal")))
+    return (totals.withColumn("share_pct", percent_2dp("passengers", "_terminal_total"))
+            .drop("_terminal_total"))
 
 
 def busiest_arrival_hours(trips: DataFrame, terminals: DataFrame) -> DataFrame:
