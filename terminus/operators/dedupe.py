@@ -2,9 +2,11 @@
 
 Insert batches of the fact sometimes landed twice, so ``trips`` can hold
 identical copies of a row (same ``trip_id``, same values). Every report counts a
-trip once. De-duplication is a hash aggregate on ``trip_id`` with map-side
-combining; it runs on the projected columns only, so the shuffle carries just
-what the report needs.
+trip once. The projected columns are hash-partitioned by ``trip_id`` and
+de-duplicated within each partition: one shuffle of just the columns the
+report needs. Copies come from separately landed batches and rarely share an
+input partition, so a map-side combine before the shuffle would only cost a
+hash table over the whole fact.
 """
 
 from __future__ import annotations
@@ -21,4 +23,4 @@ def distinct_trips(trips: DataFrame, columns: list[str] | None = None) -> DataFr
     if columns is not None:
         keep = ["trip_id"] + [c for c in columns if c != "trip_id"]
         trips = trips.select(*keep)
-    return trips.dropDuplicates(["trip_id"])
+    return trips.repartition("trip_id").dropDuplicates(["trip_id"])

@@ -24,6 +24,15 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return df
 
 
+def bounded(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when its known row count is within ``limit``.
+
+    For sides whose size was already counted, such as dimensions measured
+    together in one pass.
+    """
+    return F.broadcast(df) if rows <= limit else df
+
+
 def lookup(df: DataFrame, dim: DataFrame, on, how: str = "inner",
            limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join a dimension (or any bounded side) to ``df`` with a checked broadcast."""

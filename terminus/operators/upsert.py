@@ -16,7 +16,7 @@ groups in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terminus.operators.lookup import small_side
@@ -30,12 +30,17 @@ def merge_daily_stats(stored: DataFrame, fresh: DataFrame, as_of, base_id: int)
 
     ``stored``: daily_stats rows of those days. ``fresh``: one row per group
     with trips on those days, with the three measures. ``as_of``: the refresh
-    time (a Column or a ``datetime``). ``base_id``: the largest stored
+    time (a Column, a ``datetime`` or text); None stamps the rows with the
+    query's local time, which Spark fixes once per query, so every row of
+    one refresh carries the same time. ``base_id``: the largest stored
     ``stat_id`` of the whole table.
     """
-    stamp = as_of if not isinstance(as_of, (str,)) else F.lit(as_of).cast("timestamp_ntz")
-    if not hasattr(stamp, "alias"):
-        stamp = F.lit(stamp).cast("timestamp_ntz")
+    if as_of is None:
+        stamp = F.localtimestamp()
+    elif isinstance(as_of, Column):
+        stamp = as_of
+    else:
+        stamp = F.lit(as_of).cast("timestamp_ntz")
     keys = stored.select(*STAT_KEY)
     matched = (stored.select("stat_id", *STAT_KEY)
                .join(fresh, STAT_KEY, "inner")

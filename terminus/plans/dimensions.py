@@ -9,12 +9,13 @@ current maximum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terminus.functions.tokens import without_tokens
 from terminus.operators.keys import new_members
-from terminus.operators.lookup import small_side
+from terminus.operators.lookup import bounded, small_side
+from terminus.operators.stage import stage
 from terminus.plans.feed import usable_name
 from terminus.sources.schema import DIMENSIONS
 
@@ -54,10 +55,65 @@ def new_city_members(lines: DataFrame, cities: DataFrame, subregions: DataFrame)
 
 
 def append_dimensions(lines: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """New members of all five dimensions; subregions come before cities."""
-    added = {t: new_flat_members(lines, dims[t], t) for t in FLAT_DIMENSIONS}
-    subregions = dims["subregions"].unionByName(added["subregions"])
-    added["cities"] = new_city_members(lines, dims["cities"], subregions)
+    """New members of all five dimensions; subregions come before cities.
+
+    One pass over the lines collects the distinct usable candidates of every
+    dimension, one aggregate over the (small) dimensions gives their sizes
+    and largest ids, and all new members are numbered together and written
+    once, so a load costs a handful of jobs however many dimensions it feeds.
+    """
+    spark = lines.sparkSession
+    entries = []
+    for table in FLAT_DIMENSIONS:
+        _, field = DIMENSIONS[table]
+        entries.append(F.struct(F.lit(table).alias("dim"), F.col(field).alias("name"),
+                                F.lit(None).cast("string").alias("subregion"),
+                                usable_name(field).alias("ok")))
+    entries.append(F.struct(F.lit("cities").alias("dim"), F.col("origin_city").alias("name"),
+                            F.col("subregion").alias("subregion"),
+                            (usable_name("origin_city") & usable_name("subregion")).alias("ok")))
+    candidates = stage(lines.select(F.inline(F.array(*entries))).where(F.col("ok"))
+                       .select("dim", "name", "subregion").distinct(), "dimension-candidates")
+
+    existing = None
+    for table in FLAT_DIMENSIONS + ["cities"]:
+        id_col, _ = DIMENSIONS[table]
+        sub = F.col("subregion_id") if table == "cities" else F.lit(None).cast("int")
+        part = dims[table].select(F.lit(table).alias("dim"), "name", sub.alias("subregion_id"),
+                                  F.col(id_col).cast("int").alias("id"))
+        existing = part if existing is None else existing.unionByName(part)
+    stats = {r["dim"]: (r["rows"], r["top"]) for r in existing.groupBy("dim").agg(
+        F.count("*").alias("rows"), F.max("id").alias("top")).collect()}
+    base = {t: int((stats.get(t) or (0, 0))[1] or 0) for t in FLAT_DIMENSIONS + ["cities"]}
+    known_rows = sum(int(v[0]) for v in stats.values())
+    base_of = F.create_map(*[x for t, b in base.items() for x in (F.lit(t), F.lit(b))])
+
+    flat = (candidates.where(F.col("dim") != "cities").select("dim", "name")
+            .join(bounded(existing.select("dim", "name"), known_rows), ["dim", "name"],
+                  "left_anti"))
+    flat = flat.withColumn(
+        "id", (base_of[F.col("dim")] + F.row_number().over(
+            Window.partitionBy("dim").orderBy("name"))).cast("int"))
+    flat = stage(flat.select("dim", "name", F.lit(None).cast("int").alias("subregion_id"), "id"),
+                 "new-flat-members")
+    new_subs = flat.where(F.col("dim") == "subregions").select("name", "id")
+    subregions = (existing.where(F.col("dim") == "subregions").select("name", "id")
+                  .unionByName(new_subs)
+                  .select(F.col("name").alias("subregion"), F.col("id").alias("subregion_id")))
+    pairs = (candidates.where(F.col("dim") == "cities")
+             .join(bounded(subregions, known_rows + 1_000_000), "subregion")
+             .select("name", "subregion_id"))
+    known_cities = existing.where(F.col("dim") == "cities").select("name", "subregion_id")
+    cities = pairs.join(bounded(known_cities, known_rows), ["name", "subregion_id"], "left_anti")
+    cities = cities.withColumn("id", (F.lit(base["cities"]) + F.row_number().over(
+        Window.orderBy("name", "subregion_id"))).cast("int"))
+    cities = stage(cities.select(F.lit("cities").alias("dim"), "name", "subregion_id", "id"),
+                   "new-cities")
+    added = {}
+    for table in FLAT_DIMENSIONS:
+        id_col, _ = DIMENSIONS[table]
+        added[table] = flat.where(F.col("dim") == table).select(F.col("id").alias(id_col), "name")
+    added["cities"] = cities.select(F.col("id").alias("city_id"), "name", "subregion_id")
     return added
 
 
@@ -80,18 +136,24 @@ def resolve_ids(lines: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
     Adds terminal_id, company_id, subregion_id, vehicle_class_id and
     origin_city_id (by name within the resolved subregion); null where a name
-    is missing or unknown. Every dimension is joined by a checked broadcast.
+    is missing or unknown. Every dimension is joined by broadcast after the
+    five are counted together in one pass.
     """
+    sizes = None
+    for table in FLAT_DIMENSIONS + ["cities"]:
+        part = dims[table].select(F.lit(1).alias("_one"))
+        sizes = part if sizes is None else sizes.unionByName(part)
+    rows = sizes.count()
     out = lines
     for table in FLAT_DIMENSIONS:
         id_col, field = DIMENSIONS[table]
         dim = _one_id_per_name(dims[table], id_col, ["name"]).withColumnRenamed("name", "_name")
-        out = (out.join(small_side(dim), without_tokens(field) == F.col("_name"), "left")
+        out = (out.join(bounded(dim, rows), without_tokens(field) == F.col("_name"), "left")
                .drop("_name"))
     cities = (_one_id_per_name(dims["cities"], "city_id", ["name", "subregion_id"])
               .select(F.col("name").alias("_city"), F.col("subregion_id").alias("_sub"),
                       F.col("city_id").alias("origin_city_id")))
-    out = out.join(small_side(cities),
+    out = out.join(bounded(cities, rows),
                    (without_tokens("origin_city") == F.col("_city"))
                    & (F.col("subregion_id") == F.col("_sub")), "left")
     return out.drop("_city", "_sub")

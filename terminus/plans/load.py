@@ -94,8 +94,13 @@ class LoadPlan:
             "lines_malformed": by_status.get(MALFORMED, 0),
             "lines_loaded": by_status.get(LOADABLE, 0),
         }
+        added = None
         for table in DIMENSION_TABLES:
-            values[f"{table}_added"] = self.added[table].count()
+            part = self.added[table].select(F.lit(table).alias("dim"))
+            added = part if added is None else added.unionByName(part)
+        per_dim = {r["dim"]: r["count"] for r in added.groupBy("dim").count().collect()}
+        for table in DIMENSION_TABLES:
+            values[f"{table}_added"] = per_dim.get(table, 0)
         return spark.createDataFrame([(k, int(values[k])) for k in COUNT_ITEMS],
                                      "item string, count bigint")
 

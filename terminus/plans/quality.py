@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from terminus.functions.text import variant_key
 from terminus.operators.dedupe import distinct_trips
-from terminus.operators.lookup import small_side
+from terminus.operators.lookup import bounded
 from terminus.operators.stage import stage
 from terminus.sources.schema import (FOREIGN_KEYS, PRIMARY_KEYS, UNIQUE_KEYS, WAREHOUSE_SCHEMAS,
                                      required_columns)
@@ -51,11 +51,18 @@ def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def _parent_rows(tables: dict[str, DataFrame]) -> int:
+    """Rows of all parent tables of the foreign keys, counted in one pass."""
+    parents = sorted({p for _, _, p, _ in FOREIGN_KEYS})
+    return _union([tables[p].select(F.lit(1).alias("_one")) for p in parents]).count()
+
+
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Child ids without a parent row, with how many child rows hold each."""
     parts = []
+    rows = _parent_rows(tables)
     for child, col, parent, parent_col in FOREIGN_KEYS:
-        parents = small_side(tables[parent].select(F.col(parent_col).alias(col)).distinct())
+        parents = bounded(tables[parent].select(F.col(parent_col).alias(col)).distinct(), rows)
         orphans = (tables[child].where(F.col(col).isNotNull())
                    .join(parents, col, "left_anti")
                    .groupBy(col).agg(F.count("*").alias("rows")))
@@ -92,8 +99,9 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("violations"))
                      .select(F.lit(kind).alias("kind"), F.lit(table).alias("table_name"),
                              F.lit(",".join(cols)).alias("columns"), "violations"))
+    rows = _parent_rows(tables)
     for child, col, parent, parent_col in FOREIGN_KEYS:
-        parents = small_side(tables[parent].select(F.col(parent_col).alias(col)).distinct())
+        parents = bounded(tables[parent].select(F.col(parent_col).alias(col)).distinct(), rows)
         orphans = (tables[child].where(F.col(col).isNotNull())
                    .join(parents, col, "left_anti").agg(F.count("*").alias("violations")))
         parts.append(orphans.select(F.lit("foreign_key").alias("kind"),

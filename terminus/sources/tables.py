@@ -41,6 +41,15 @@ def _conform(df: DataFrame, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _by_partition(df: DataFrame, parts: list[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution split a large day into
+    several tasks while keeping few files per day.
+    """
+    return df.hint("rebalance", *parts)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared column order and types."""
     return _conform(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), name)
@@ -151,8 +160,11 @@ class Warehouse:
 
     def write_slice(self, name: str, df: DataFrame, load_id: int) -> None:
         """Write one load's rows of an append-only table, replacing that load's slice."""
-        writer = _conform(df, name).write.mode("overwrite")
+        df = _conform(df, name)
         parts = PARTITION_COLUMNS.get(name)
+        if parts:
+            df = _by_partition(df, parts)
+        writer = df.write.mode("overwrite")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(f"{self.path(name)}/{LOAD_ID}={load_id}")
@@ -163,12 +175,13 @@ class Warehouse:
         The first write of a table that so far lives only in the snapshot
         copies the snapshot's other days first.
         """
+        parts = PARTITION_COLUMNS[name]
         if self._written(name) is None:
             snap = self._snapshot(name)
             if snap is not None:
-                (_conform(snap, name).write.mode("overwrite")
-                 .partitionBy(*PARTITION_COLUMNS[name]).parquet(self.path(name)))
-        (_conform(df, name).write.mode("overwrite")
+                (_by_partition(_conform(snap, name), parts).write.mode("overwrite")
+                 .partitionBy(*parts).parquet(self.path(name)))
+        (_by_partition(_conform(df, name), parts).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PARTITION_COLUMNS[name]).parquet(self.path(name)))
 
