@@ -262,6 +262,10 @@ def raw_name_values(spark, source_dir):
     return feed.raw_name_values(read_arrival_lines(spark, source_dir))
 
 
+def late_lines_by_file(spark, source_dir):
+    return feed.late_lines_by_file(read_arrival_lines(spark, source_dir))
+
+
 def days_to_refresh(spark, source_dir):
     """Days the next load adds trips to although their statistics are stored."""
     new = (feed.loadable_lines(read_arrival_lines(spark, source_dir))

@@ -227,3 +227,22 @@ def raw_name_values(lines: DataFrame) -> DataFrame:
               .where(~is_missing("value")))
     return (values.groupBy("column_name", "value")
             .agg(F.count("*").alias("lines"), F.countDistinct("file_name").alias("files")))
+
+
+def late_lines_by_file(lines: DataFrame, min_days_late: int = 2) -> DataFrame:
+    """Per delivery: loadable lines that arrived ``min_days_late`` or more
+    calendar days before the delivery landed, and the oldest such arrival day.
+
+    Lines mostly arrive the day before their file is delivered; late lines
+    land in days whose statistics may already be stored, so this shows how
+    far back each delivery reaches and which days a load has to refresh.
+    Deliveries without late lines give no row.
+    """
+    loadable = classify_lines(lines).where(F.col("status") == LOADABLE)
+    days_late = F.datediff(F.to_date("received_at"), F.to_date("arrived"))
+    return (loadable.withColumn("_late", days_late)
+            .where(F.col("_late") >= min_days_late)
+            .groupBy("file_name", "received_at")
+            .agg(F.count("*").alias("late_lines"),
+                 F.min(F.to_date("arrived")).alias("oldest_arrival_date"),
+                 F.max("_late").cast("int").alias("max_days_late")))
