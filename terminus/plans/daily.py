@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from terminus.functions.arithmetic import duration_seconds, mean_minutes
 from terminus.operators.dedupe import distinct_trips
 from terminus.operators.keys import max_id
+from terminus.operators.stage import stage
 from terminus.operators.lookup import lookup, names, small_side
 from terminus.operators.upsert import STAT_KEY, merge_daily_stats
 
@@ -67,7 +68,9 @@ def refresh_days(trips: DataFrame, daily_stats: DataFrame, days, as_of) -> DataF
     the merged rows of the touched days (stored rows of vanished groups
     included); writing them is the caller's step.
     """
-    fresh = daily_group_stats(trips, days)
+    # One row per group: computed once and reused by the merge's several
+    # joins and its per-day numbering.
+    fresh = stage(daily_group_stats(trips, days), "fresh-daily-stats")
     if days is None:
         touched = fresh.select("arrival_date").distinct()
         stored = daily_stats.join(lookup_days(touched), "arrival_date", "left_semi")

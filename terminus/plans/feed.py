@@ -92,16 +92,21 @@ def parsed_fields(lines: DataFrame, keep_clean: bool = False) -> DataFrame:
     return parsed
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, first_only: bool = False) -> DataFrame:
     """Lines with ``status`` (redelivered, incomplete, malformed, loadable) and
     the parsed ``departed``, ``arrived`` and ``passengers_int``.
 
     The earliest delivery of each file is found by aggregation and joined back
     with a checked broadcast (one row per file), so no file's lines are
-    gathered into one task.
+    gathered into one task. ``first_only``: the lines are known to be first
+    deliveries already (as a stream batch sorts them), so that step is skipped.
     """
-    first = first_deliveries(lines).withColumn("_first", F.lit(True))
-    marked = parsed_fields(lines).join(small_side(first), ["file_name", "received_at"], "left")
+    if first_only:
+        marked = parsed_fields(lines).withColumn("_first", F.lit(True))
+    else:
+        first = first_deliveries(lines).withColumn("_first", F.lit(True))
+        marked = parsed_fields(lines).join(small_side(first), ["file_name", "received_at"],
+                                           "left")
     malformed = (F.col("departed").isNull() | F.col("arrived").isNull()
                  | F.col("passengers_int").isNull() | F.col("too_long"))
     status = (F.when(F.col("_first").isNull(), F.lit(REDELIVERED))
@@ -112,9 +117,26 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                          "passengers_int")
 
 
-def loadable_lines(lines: DataFrame) -> DataFrame:
-    """The lines a load turns into trips, with parsed values."""
-    return classify_lines(lines).where(F.col("status") == LOADABLE)
+def loadable_lines(lines: DataFrame, first_only: bool = False) -> DataFrame:
+    """The lines a load turns into trips, with parsed values.
+
+    A filter on the status would be moved below the parsing by the optimizer
+    and parse every line twice; reports that only aggregate loadable lines
+    use :func:`is_loadable` inside their aggregates instead, and the load
+    stages the classified lines before filtering them.
+    """
+    return classify_lines(lines, first_only).where(is_loadable())
+
+
+def is_loadable() -> F.Column:
+    """Condition on classified lines: the line becomes a trip."""
+    return F.col("status") == LOADABLE
+
+
+def scoped_lines(lines: DataFrame) -> DataFrame:
+    """Lines of each file's first delivery, before any parsing."""
+    first = first_deliveries(lines)
+    return lines.join(small_side(first), ["file_name", "received_at"], "left_semi")
 
 
 def validate_arrival_lines(lines: DataFrame) -> DataFrame:
@@ -238,11 +260,11 @@ def late_lines_by_file(lines: DataFrame, min_days_late: int = 2) -> DataFrame:
     far back each delivery reaches and which days a load has to refresh.
     Deliveries without late lines give no row.
     """
-    loadable = classify_lines(lines).where(F.col("status") == LOADABLE)
+    classified = classify_lines(lines)
     days_late = F.datediff(F.to_date("received_at"), F.to_date("arrived"))
-    return (loadable.withColumn("_late", days_late)
-            .where(F.col("_late") >= min_days_late)
-            .groupBy("file_name", "received_at")
-            .agg(F.count("*").alias("late_lines"),
-                 F.min(F.to_date("arrived")).alias("oldest_arrival_date"),
-                 F.max("_late").cast("int").alias("max_days_late")))
+    late = is_loadable() & (days_late >= min_days_late)
+    return (classified.groupBy("file_name", "received_at")
+            .agg(F.count_if(late).alias("late_lines"),
+                 F.min(F.when(late, F.to_date("arrived"))).alias("oldest_arrival_date"),
+                 F.max(F.when(late, days_late)).cast("int").alias("max_days_late"))
+            .where(F.col("late_lines") > 0))

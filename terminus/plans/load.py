@@ -33,7 +33,7 @@ from terminus.operators.keys import line_trip_ids, max_id
 from terminus.operators.stage import stage
 from terminus.plans.dimensions import FLAT_DIMENSIONS, append_dimensions, resolve_ids
 from terminus.plans.feed import (LOADABLE, MALFORMED, REDELIVERED, classify_lines,
-                                 too_long, validate_arrival_lines)
+                                 scoped_lines, too_long, validate_arrival_lines)
 from terminus.functions.tokens import is_missing
 from terminus.functions.parsing import parse_day_first_time, parse_passengers
 from terminus.session import ensure_checkpoint_dir
@@ -116,12 +116,17 @@ def stored_max_trip_id(wh: Warehouse, load_id: int) -> int:
     return max_id(wh.read("trips", before_load=load_id), "trip_id")
 
 
-def plan_load(wh: Warehouse, lines: DataFrame, load_id: int | None = None) -> LoadPlan:
-    """Classify the feed and compute every row the load will write."""
+def plan_load(wh: Warehouse, lines: DataFrame, load_id: int | None = None,
+              first_only: bool = False) -> LoadPlan:
+    """Classify the feed and compute every row the load will write.
+
+    ``first_only``: every line is known to belong to its file's first
+    delivery (a stream batch after its redelivery check).
+    """
     ensure_checkpoint_dir(wh.spark)
     load_id = load_id or wh.next_load_id()
     dims = {t: wh.read(t, before_load=load_id) for t in DIMENSION_TABLES}
-    classified = stage(classify_lines(lines), "classified")
+    classified = stage(classify_lines(lines, first_only), "classified")
     scoped = classified.where(F.col("status") != REDELIVERED)
     added = {t: stage(df, f"new-{t}") for t, df in append_dimensions(scoped, dims).items()}
     after = {t: dims[t].unionByName(added[t]) for t in DIMENSION_TABLES}
@@ -192,7 +197,7 @@ def blocking_values(lines: DataFrame) -> DataFrame:
     that is malformed blocks; a malformed passenger count blocks on a complete
     line; an over-long name blocks on any line.
     """
-    classified = classify_lines(lines).where(F.col("status") != REDELIVERED)
+    classified = scoped_lines(lines)
     complete = ~F.greatest(*[is_missing(c) for c in CONTENT_FIELDS])
     checks = []
     for f in NAME_FIELDS:

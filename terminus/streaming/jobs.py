@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from terminus.functions.arithmetic import duration_seconds, mean_minutes
 from terminus.functions.bands import PEAK_HOURS, band
 from terminus.operators.lookup import small_side
-from terminus.operators.stage import stage
+from terminus.operators.stage import spread, stage
 from terminus.plans import feed, load
 from terminus.sources.tables import Warehouse
 from terminus.streaming.deliveries import (BATCH_ID, DeliveryRegistry, read_deliveries,
@@ -52,20 +52,23 @@ def _running_totals(spark: SparkSession, landing: str, out_dir: str, keys: list[
                     max_files_per_trigger: int | None, available_now: bool) -> DataFrame:
     """Shared engine of the running-total streams.
 
-    ``partial_fn(lines) -> DataFrame`` gives per-key partial sums of loadable
-    lines; ``final_fn(sums) -> DataFrame`` turns summed partials into result
-    rows. Results are stored partitioned by ``partition_key``.
+    ``partial_fn(lines) -> DataFrame`` gives per-key partial sums of the
+    loadable ones among classified lines (counting them with
+    ``feed.is_loadable()`` inside its aggregates); ``final_fn(sums)`` turns
+    summed partials into result rows. Results are stored partitioned by
+    ``partition_key``.
     """
     registry = DeliveryRegistry(spark, f"{out_dir}/_deliveries")
     partials_path = f"{out_dir}/_partials"
     result_path = f"{out_dir}/result"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         first, _, deliveries = split_batch(batch, registry, batch_id)
-        lines = feed.loadable_lines(first)
+        lines = feed.classify_lines(first, first_only=True)
         partial = stage(partial_fn(lines).withColumn(BATCH_ID, F.lit(batch_id)), "partial")
-        (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (partial.hint("rebalance", partition_key).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_key, BATCH_ID).parquet(partials_path))
         touched = partial.select(partition_key).distinct()
         all_partials = spark.read.parquet(partials_path)
@@ -74,7 +77,8 @@ def _running_totals(spark: SparkSession, landing: str, out_dir: str, keys: list[
                 .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in all_partials.columns
                                       if c not in keys and c != BATCH_ID]))
         final = stage(final_fn(sums), "totals")
-        (final.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (final.hint("rebalance", partition_key).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_key).parquet(result_path))
         registry.record(deliveries, batch_id)
         batch.unpersist()
@@ -92,12 +96,15 @@ def stream_daily_stats(spark: SparkSession, landing: str, out_dir: str, glob: st
     keys = ["arrival_date", "terminal", "company"]
 
     def partial(lines: DataFrame) -> DataFrame:
+        ok = feed.is_loadable()
         return (lines.withColumn("arrival_date", F.to_date("arrived"))
                 .withColumn("_sec", duration_seconds("departed", "arrived"))
                 .groupBy(*keys)
-                .agg(F.count("*").alias("total_trips"),
-                     F.sum("passengers_int").cast("long").alias("total_passengers"),
-                     F.sum("_sec").alias("sum_seconds")))
+                .agg(F.count_if(ok).alias("total_trips"),
+                     F.sum(F.when(ok, F.col("passengers_int"))).cast("long")
+                     .alias("total_passengers"),
+                     F.sum(F.when(ok, F.col("_sec"))).alias("sum_seconds"))
+                .where(F.col("total_trips") > 0))
 
     def final(sums: DataFrame) -> DataFrame:
         return sums.select(*keys, F.col("total_trips").cast("long"),
@@ -116,10 +123,12 @@ def stream_route_band_totals(spark: SparkSession, landing: str, out_dir: str,
     keys = ["origin_city", "terminal", "band"]
 
     def partial(lines: DataFrame) -> DataFrame:
+        ok = feed.is_loadable()
         return (lines.withColumn("band", band("arrived", peak_hours))
                 .groupBy(*keys)
-                .agg(F.sum("passengers_int").cast("long").alias("passengers"),
-                     F.count("*").alias("trips")))
+                .agg(F.sum(F.when(ok, F.col("passengers_int"))).cast("long").alias("passengers"),
+                     F.count_if(ok).alias("trips"))
+                .where(F.col("trips") > 0))
 
     def final(sums: DataFrame) -> DataFrame:
         return sums.select(*keys, F.col("passengers").cast("long"), F.col("trips").cast("long"))
@@ -143,11 +152,11 @@ def stream_load_arrivals(spark: SparkSession, landing: str, wh: Warehouse, state
     counts_path = f"{state_dir}/{COUNTS}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         first, other, deliveries = split_batch(batch, registry, batch_id)
         recorded = _read_batch_counts(spark, counts_path, batch_id)
         if recorded is None:
-            plan = load.plan_load(wh, first)
+            plan = load.plan_load(wh, first, first_only=True)
             counts = {r["item"]: r["count"] for r in plan.counts().collect()}
             skipped = other.count()
             counts["lines_read"] += skipped
@@ -159,7 +168,7 @@ def stream_load_arrivals(spark: SparkSession, landing: str, wh: Warehouse, state
         else:
             plan, load_id = None, recorded
         if not _load_committed(wh, load_id):
-            plan = plan or load.plan_load(wh, first, load_id)
+            plan = plan or load.plan_load(wh, first, load_id, first_only=True)
             problems = load.check_plan(plan)
             if problems:
                 raise load.LoadCheckFailed("; ".join(problems))
