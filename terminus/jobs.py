@@ -24,7 +24,7 @@ from terminus.sources.tables import Warehouse, read_table
 from terminus.streaming import jobs as streaming_jobs
 
 # Defaults of the parameterised jobs: a representative day and group of the
-# stored history, the refresh clock, and the source's single refresh day.
+# stored history, the refresh clock, and the day of the end-to-end check.
 DEFAULT_DAY = "2024-11-25"
 DEFAULT_TERMINAL_ID = 1
 DEFAULT_COMPANY_ID = 17

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 def distinct_trips(trips: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """``trips`` reduced to one row per ``trip_id``, keeping ``columns``.
 
-    Copies of a trip are identical by the table's contract, so any one of them
+    Copies of a trip are identical by the table's definition, so any one of them
     stands for the trip.
     """
     if columns is not None:

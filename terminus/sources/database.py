@@ -1,8 +1,7 @@
 """Export of the warehouse to an external relational database over JDBC.
 
-The source system keeps its warehouse in a relational database; this writes
-the seven tables there in batches, as Spark's JDBC writer does, so the
-database can take over serving them. It needs the database's JDBC driver on
+Writes the seven tables to a relational database in batches with Spark's
+JDBC writer, for teams that serve the warehouse from such a database. It needs the database's JDBC driver on
 the cluster's class path and a reachable database.
 """
 

@@ -55,8 +55,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _conform(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), name)
 
 
-def _try_read(spark: SparkSession, path: str, folder: bool = True,
+def try_read(spark: SparkSession, path: str, folder: bool = True,
               schema: T.StructType | None = None) -> DataFrame | None:
+    """Read a Parquet table, or None when the path does not exist yet."""
     try:
         reader = spark.read.option("basePath", path) if folder else spark.read
         if schema is not None:
@@ -83,12 +84,12 @@ class Warehouse:
         schema = ALL_SCHEMAS.get(name)
         if schema is not None and name in APPEND_ONLY:
             schema = T.StructType(schema.fields + [T.StructField(LOAD_ID, T.IntegerType())])
-        return _try_read(self.spark, self.path(name), schema=schema)
+        return try_read(self.spark, self.path(name), schema=schema)
 
     def _snapshot(self, name: str) -> DataFrame | None:
         if not self.snapshot:
             return None
-        return _try_read(self.spark, f"{self.snapshot}/{name}.parquet", folder=False)
+        return try_read(self.spark, f"{self.snapshot}/{name}.parquet", folder=False)
 
     def read(self, name: str, before_load: int | None = None) -> DataFrame:
         """The table as it stands; ``before_load`` hides slices of that load and later."""

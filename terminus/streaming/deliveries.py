@@ -44,8 +44,8 @@ def read_deliveries(spark: SparkSession, landing: str, glob: str | None = None,
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    from terminus.sources.tables import _try_read
-    return _try_read(spark, path)
+    from terminus.sources.tables import try_read
+    return try_read(spark, path)
 
 
 class DeliveryRegistry:

@@ -186,8 +186,8 @@ def stream_load_arrivals(spark: SparkSession, landing: str, wh: Warehouse, state
 
 def _read_batch_counts(spark: SparkSession, counts_path: str, batch_id: int) -> int | None:
     """The load number a batch recorded before it wrote, or None."""
-    from terminus.sources.tables import _try_read
-    done = _try_read(spark, f"{counts_path}/{BATCH_ID}={batch_id}")
+    from terminus.sources.tables import try_read
+    done = try_read(spark, f"{counts_path}/{BATCH_ID}={batch_id}")
     if done is None:
         return None
     row = done.select("load_id").first()
