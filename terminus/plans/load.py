@@ -138,21 +138,30 @@ def plan_load(wh: Warehouse, lines: DataFrame, load_id: int | None = None,
 
 
 def check_plan(plan: LoadPlan) -> list[str]:
-    """Constraint violations among the new rows; empty when the load may write."""
+    """Constraint violations among the new rows; empty when the load may write.
+
+    New members of all five dimensions are checked in one aggregate pass,
+    new trips in another.
+    """
     problems = []
+    members = None
     for table in DIMENSION_TABLES:
-        id_col, field = DIMENSIONS[table]
+        id_col, _ = DIMENSIONS[table]
         limit = 255 if table == "companies" else 100
-        row = plan.added[table].agg(
-            F.count("*").alias("n"), F.countDistinct(id_col).alias("ids"),
-            F.count_if(F.col(id_col).isNull() | F.col("name").isNull()).alias("nulls"),
-            F.count_if(char_length("name") > limit).alias("long")).first()
+        part = plan.added[table].select(F.lit(table).alias("dim"), F.col(id_col).alias("id"),
+                                        "name", F.lit(limit).alias("limit"))
+        members = part if members is None else members.unionByName(part)
+    rows = members.groupBy("dim").agg(
+        F.count("*").alias("n"), F.countDistinct("id").alias("ids"),
+        F.count_if(F.col("id").isNull() | F.col("name").isNull()).alias("nulls"),
+        F.count_if(char_length("name") > F.col("limit")).alias("long")).collect()
+    for row in rows:
         if row["n"] != row["ids"]:
-            problems.append(f"{table}: duplicate new ids")
+            problems.append(f"{row['dim']}: duplicate new ids")
         if row["nulls"]:
-            problems.append(f"{table}: null id or name")
+            problems.append(f"{row['dim']}: null id or name")
         if row["long"]:
-            problems.append(f"{table}: name over {limit} characters")
+            problems.append(f"{row['dim']}: name over its length")
     ids = ["terminal_id", "company_id", "origin_city_id", "vehicle_class_id"]
     row = plan.trips.agg(
         F.count("*").alias("n"), F.countDistinct("trip_id").alias("ids"),
