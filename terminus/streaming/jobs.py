@@ -4,11 +4,10 @@
   line to a quarantine table (a stateless stream into a Parquet sink, which the
   checkpoint makes exactly-once).
 * :func:`stream_daily_stats` and :func:`stream_route_band_totals` keep running
-  totals of loadable lines. Each batch writes partial sums of its own lines
-  (per key, keyed by batch id) and then rewrites the result rows of the keys
-  it touched from all partial sums of those keys. Late lines simply update
-  their own day; nothing is dropped for lateness, and the state is the
-  bounded table of per-key sums rather than the lines.
+  totals of loadable lines: a table of per-key sums that each batch adds its
+  own sums to, rewriting only the days (or bands) it touched. Late lines
+  simply update their own day; nothing is dropped for lateness, and the state
+  is one row per key rather than the lines.
 * :func:`stream_load_arrivals` runs the warehouse load batch by batch.
 """
 
@@ -16,17 +15,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from terminus.functions.arithmetic import duration_seconds, mean_minutes
 from terminus.functions.bands import PEAK_HOURS, band
 from terminus.operators.lookup import small_side
 from terminus.operators.stage import spread, stage
 from terminus.plans import feed, load
-from terminus.sources.tables import Warehouse
+from terminus.sources.tables import Warehouse, try_read
 from terminus.streaming.deliveries import (BATCH_ID, DeliveryRegistry, read_deliveries,
                                            run_until_drained, split_batch)
 
 COUNTS = "_stream_counts"
+LAST_BATCH = "last_batch"
 
 
 def stream_line_validation(spark: SparkSession, landing: str, out_dir: str,
@@ -52,40 +53,51 @@ def _running_totals(spark: SparkSession, landing: str, out_dir: str, keys: list[
                     max_files_per_trigger: int | None, available_now: bool) -> DataFrame:
     """Shared engine of the running-total streams.
 
-    ``partial_fn(lines) -> DataFrame`` gives per-key partial sums of the
-    loadable ones among classified lines (counting them with
-    ``feed.is_loadable()`` inside its aggregates); ``final_fn(sums)`` turns
-    summed partials into result rows. Results are stored partitioned by
-    ``partition_key``.
+    ``partial_fn(lines) -> DataFrame`` gives per-key sums of the loadable
+    ones among classified lines (counting them with ``feed.is_loadable()``
+    inside its aggregates); ``final_fn(sums)`` turns stored sums into result
+    rows.
+
+    The stored table holds the running sums per key, partitioned by
+    ``partition_key``, and every row carries the last batch added to its
+    partition. A batch adds its sums to the partitions it touches and
+    rewrites only those; a partition that already carries the batch (a
+    replay after a stop) is left as it is. The state is one row per key,
+    whatever the number of batches.
     """
     registry = DeliveryRegistry(spark, f"{out_dir}/_deliveries")
-    partials_path = f"{out_dir}/_partials"
-    result_path = f"{out_dir}/result"
+    sums_path = f"{out_dir}/sums"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
         first, _, deliveries = split_batch(batch, registry, batch_id)
         lines = feed.classify_lines(first, first_only=True)
-        partial = stage(partial_fn(lines).withColumn(BATCH_ID, F.lit(batch_id)), "partial")
-        (partial.hint("rebalance", partition_key).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_key, BATCH_ID).parquet(partials_path))
+        partial = stage(partial_fn(lines), "partial")
+        measures = [c for c in partial.columns if c not in keys]
         touched = partial.select(partition_key).distinct()
-        all_partials = spark.read.parquet(partials_path)
-        sums = (all_partials.join(small_side(touched), partition_key, "left_semi")
-                .where(F.col(BATCH_ID) <= batch_id)
-                .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in all_partials.columns
-                                      if c not in keys and c != BATCH_ID]))
-        final = stage(final_fn(sums), "totals")
-        (final.hint("rebalance", partition_key).write.mode("overwrite")
+        stored = try_read(spark, sums_path, schema=T.StructType(
+            partial.schema.fields + [T.StructField(LAST_BATCH, T.LongType())]))
+        if stored is not None:
+            stored = stored.join(small_side(touched), partition_key, "left_semi")
+            done = (stored.groupBy(partition_key).agg(F.max(LAST_BATCH).alias("_last"))
+                    .where(F.col("_last") >= batch_id).select(partition_key))
+            partial = partial.join(small_side(done), partition_key, "left_anti")
+            combined = stored.drop(LAST_BATCH).unionByName(partial)
+            combined = combined.join(small_side(done), partition_key, "left_anti")
+        else:
+            combined = partial
+        summed = (combined.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
+                  .withColumn(LAST_BATCH, F.lit(batch_id).cast("long")))
+        summed = stage(summed, "running-sums")
+        (summed.hint("rebalance", partition_key).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_key).parquet(result_path))
+         .partitionBy(partition_key).parquet(sums_path))
         registry.record(deliveries, batch_id)
         batch.unpersist()
 
     stream = read_deliveries(spark, landing, glob, max_files_per_trigger)
     run_until_drained(stream, handle, f"{out_dir}/_checkpoint", available_now)
-    return spark.read.parquet(result_path)
+    return final_fn(spark.read.parquet(sums_path))
 
 
 def stream_daily_stats(spark: SparkSession, landing: str, out_dir: str, glob: str | None = None,
@@ -186,7 +198,6 @@ def stream_load_arrivals(spark: SparkSession, landing: str, wh: Warehouse, state
 
 def _read_batch_counts(spark: SparkSession, counts_path: str, batch_id: int) -> int | None:
     """The load number a batch recorded before it wrote, or None."""
-    from terminus.sources.tables import try_read
     done = try_read(spark, f"{counts_path}/{BATCH_ID}={batch_id}")
     if done is None:
         return None

@@ -57,22 +57,40 @@ def _batch_daily(lines):
                     mean_minutes("s", "total_trips").alias("avg_minutes")))
 
 
+def test_replayed_batch_is_not_added_twice(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    out = os.path.join(scratch, "out")
+    _land(spark, landing, DELIVERIES[:2])
+    streaming.stream_daily_stats(spark, landing, out, max_files_per_trigger=1)
+    # A stop after the last batch wrote its sums but before the stream
+    # committed it: the batch runs again from the checkpoint.
+    commits_dir = os.path.join(out, "_checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits_dir) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        path = os.path.join(commits_dir, name)
+        if os.path.exists(path):
+            os.remove(path)
+    again = streaming.stream_daily_stats(spark, landing, out, max_files_per_trigger=1)
+    want = _batch_daily(spark.createDataFrame([r for d in DELIVERIES[:2] for r in d], ARRIVAL_LINES))
+    assert sorted(rows_of_spark(again), key=str) == sorted(rows_of_spark(want), key=str)
+
+
 @pytest.mark.parametrize("stop_after", [None, 2])
 def test_daily_stats_stream_equals_batch(spark, scratch, stop_after):
     landing = os.path.join(scratch, "landing")
     out = os.path.join(scratch, "out")
     first = DELIVERIES if stop_after is None else DELIVERIES[:stop_after]
     _land(spark, landing, first)
-    streaming.stream_daily_stats(spark, landing, out, max_files_per_trigger=1)
+    partial = streaming.stream_daily_stats(spark, landing, out, max_files_per_trigger=1)
+    assert partial.count() > 0
     if stop_after is not None:
         _land(spark, os.path.join(scratch, "landing"), [])
         for i, rows in enumerate(DELIVERIES[stop_after:], start=stop_after):
             df = spark.createDataFrame(rows, ARRIVAL_LINES).coalesce(1)
             df.write.mode("overwrite").parquet(os.path.join(landing, f"delivery-{i:03d}"))
         streaming.stream_daily_stats(spark, landing, out, max_files_per_trigger=1)
-    got = sorted(rows_of_spark(spark.read.parquet(os.path.join(out, "result"))
-                               .select("arrival_date", "terminal", "company", "total_trips",
-                                       "total_passengers", "avg_minutes")), key=str)
+    got = sorted(rows_of_spark(streaming.stream_daily_stats(
+        spark, landing, out, max_files_per_trigger=1)), key=str)
     want = sorted(rows_of_spark(_batch_daily(_all_lines(spark))), key=str)
     assert got == want
     assert sum(r[3] for r in got) == 5
