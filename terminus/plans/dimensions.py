@@ -86,6 +86,7 @@ def append_dimensions(lines: DataFrame, dims: dict[str, DataFrame]) -> dict[str,
         F.count("*").alias("rows"), F.max("id").alias("top")).collect()}
     base = {t: int((stats.get(t) or (0, 0))[1] or 0) for t in FLAT_DIMENSIONS + ["cities"]}
     known_rows = sum(int(v[0]) for v in stats.values())
+    candidate_rows = candidates.count()
     base_of = F.create_map(*[x for t, b in base.items() for x in (F.lit(t), F.lit(b))])
 
     flat = (candidates.where(F.col("dim") != "cities").select("dim", "name")
@@ -101,7 +102,7 @@ def append_dimensions(lines: DataFrame, dims: dict[str, DataFrame]) -> dict[str,
                   .unionByName(new_subs)
                   .select(F.col("name").alias("subregion"), F.col("id").alias("subregion_id")))
     pairs = (candidates.where(F.col("dim") == "cities")
-             .join(bounded(subregions, known_rows + 1_000_000), "subregion")
+             .join(bounded(subregions, known_rows + candidate_rows), "subregion")
              .select("name", "subregion_id"))
     known_cities = existing.where(F.col("dim") == "cities").select("name", "subregion_id")
     cities = pairs.join(bounded(known_cities, known_rows), ["name", "subregion_id"], "left_anti")
