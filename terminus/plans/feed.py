@@ -18,8 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terminus.functions.parsing import (is_out_of_int_range, parse_day_first_time,
-                                        parse_passengers, time_from_parts, time_parts)
+from terminus.functions.parsing import (is_out_of_int_range, parse_passengers,
+                                        time_from_parts, time_parts)
 from terminus.functions.text import char_length
 from terminus.functions.tokens import is_missing, without_tokens
 from terminus.operators.lookup import small_side
@@ -39,18 +39,6 @@ def usable_name(field: str) -> Column:
     return ~is_missing(field) & (char_length(field) <= NAME_LIMITS[field])
 
 
-def field_problem(field: str) -> Column:
-    """The first problem of one field: missing, too_long, bad_time or bad_number."""
-    reason = F.when(is_missing(field), F.lit("missing"))
-    if field in NAME_FIELDS:
-        reason = reason.when(too_long(field), F.lit("too_long"))
-    elif field in TIME_FIELDS:
-        reason = reason.when(parse_day_first_time(field).isNull(), F.lit("bad_time"))
-    else:
-        reason = reason.when(parse_passengers(field).isNull(), F.lit("bad_number"))
-    return reason
-
-
 def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds)
 

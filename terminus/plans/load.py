@@ -24,14 +24,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terminus.functions.text import char_length
 from terminus.operators.keys import line_trip_ids, max_id
 from terminus.operators.stage import stage
-from terminus.plans.dimensions import FLAT_DIMENSIONS, append_dimensions, resolve_ids
+from terminus.plans.dimensions import append_dimensions, resolve_ids
 from terminus.plans.feed import (LOADABLE, MALFORMED, REDELIVERED, classify_lines,
                                  scoped_lines, too_long, validate_arrival_lines)
 from terminus.functions.tokens import is_missing
@@ -235,8 +235,3 @@ def load_strict(wh: Warehouse, lines: DataFrame) -> DataFrame:
 def loaded_days(plan: LoadPlan) -> list:
     """Calendar days the load's trips arrive on (a bounded list of dates)."""
     return [r[0] for r in plan.trips.select("arrival_date").distinct().collect()]
-
-
-def open_warehouse(spark: SparkSession, root: str, snapshot: str | None = None) -> Warehouse:
-    """A warehouse in ``root``, optionally over a read-only snapshot folder."""
-    return Warehouse(spark, root, snapshot)
