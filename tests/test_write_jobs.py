@@ -132,3 +132,45 @@ def test_build_fact_matches_loadable_lines(spark, folder):
         "terminal_id IS NULL OR company_id IS NULL OR origin_city_id IS NULL "
         "OR vehicle_class_id IS NULL").count()
     assert nulls == 0
+
+
+def test_load_and_refresh(spark, folder, scratch):
+    con = duck(folder)
+    classified = sql("days_to_refresh").split("n AS (")[0].rstrip().rstrip(",")
+    expected = con.execute(classified + """,
+        loaded AS (SELECT terminal, company, departed AS departed_at, arrived AS arrived_at,
+                          passengers_int AS passengers FROM classified WHERE status = 'loadable'),
+        days AS (SELECT DISTINCT CAST(arrived_at AS DATE) AS d FROM loaded),
+        stored AS (SELECT tm.name AS terminal, c.name AS company, t.departed_at, t.arrived_at,
+                          t.passengers
+                   FROM (SELECT DISTINCT ON (trip_id) * FROM trips) t
+                   JOIN terminals tm USING (terminal_id) JOIN companies c USING (company_id)),
+        allt AS (SELECT * FROM stored UNION ALL SELECT * FROM loaded)
+        SELECT CAST(arrived_at AS DATE) AS day, terminal, company, count(*) AS n,
+               sum(passengers) AS p,
+               CAST(sign(sum(date_diff('second', departed_at, arrived_at))) *
+                    ((abs(sum(date_diff('second', departed_at, arrived_at))) + 30 * count(*))
+                     // (60 * count(*))) AS INTEGER) AS m
+        FROM allt WHERE CAST(arrived_at AS DATE) IN (SELECT d FROM days)
+        GROUP BY 1, 2, 3""").fetchall()
+    wh_dir = f"{scratch}/wh"
+    got = jobs.load_and_refresh(spark, folder, warehouse_dir=wh_dir)
+    from terminus.sources.tables import Warehouse
+    wh = Warehouse(spark, wh_dir, folder)
+    terminals = {r[0]: r[1] for r in wh.read("terminals").collect()}
+    companies = {r[0]: r[1] for r in wh.read("companies").collect()}
+    stored_ids = {(r[0], r[1], r[2]): r[3] for r in con.execute(
+        "SELECT arrival_date, terminal_id, company_id, stat_id FROM daily_stats").fetchall()}
+    rows = got.collect()
+    fresh = {}
+    for r in rows:
+        key = (r["arrival_date"], r["terminal_id"], r["company_id"])
+        if key in stored_ids:
+            assert r["stat_id"] == stored_ids[key]
+        if r["updated_at"].year == 2025 and r["updated_at"].month == 1 and r["updated_at"].day == 5:
+            named = (r["arrival_date"], terminals.get(r["terminal_id"]), companies.get(r["company_id"]))
+            fresh[named] = (r["total_trips"], r["total_passengers"], r["avg_minutes"])
+    want = {(e[0], e[1], e[2]): (e[3], e[4], e[5]) for e in expected}
+    assert fresh == want
+    ids = [r["stat_id"] for r in rows]
+    assert len(ids) == len(set(ids))
