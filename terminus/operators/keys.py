@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terminus.operators.lookup import small_side
+from terminus.operators.ordering import positions
 
 
 def max_id(df: DataFrame, id_col: str) -> int:
@@ -26,14 +27,16 @@ def new_members(candidates: DataFrame, existing: DataFrame, key_cols: list[str],
 
     Keys compare exactly. New ids run from the existing maximum + 1 in byte
     order of the key, so the same inputs always give the same ids. The set
-    numbered is the new members only, bounded by the dimension's size.
+    numbered is the new members only; they are numbered in range-partitioned
+    buckets (``positions``), not in one task.
     """
     if base is None:
         base = max_id(existing, id_col)
     fresh = (candidates.select(*key_cols).distinct()
              .join(existing.select(*key_cols), key_cols, "left_anti"))
-    order = Window.orderBy(*[F.col(c).asc() for c in key_cols])
-    return fresh.withColumn(id_col, (F.lit(base) + F.row_number().over(order)).cast("int"))
+    numbered = positions(fresh, [F.col(c).asc() for c in key_cols], "_place")
+    return (numbered.withColumn(id_col, (F.lit(base) + F.col("_place")).cast("int"))
+            .drop("_place"))
 
 
 def line_trip_ids(lines: DataFrame, base: int) -> DataFrame:

@@ -9,12 +9,13 @@ current maximum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terminus.functions.tokens import without_tokens
 from terminus.operators.keys import new_members
 from terminus.operators.lookup import bounded, small_side
+from terminus.operators.ordering import positions
 from terminus.operators.stage import stage
 from terminus.plans.feed import usable_name
 from terminus.sources.schema import DIMENSIONS
@@ -92,9 +93,8 @@ def append_dimensions(lines: DataFrame, dims: dict[str, DataFrame]) -> dict[str,
     flat = (candidates.where(F.col("dim") != "cities").select("dim", "name")
             .join(bounded(existing.select("dim", "name"), known_rows), ["dim", "name"],
                   "left_anti"))
-    flat = flat.withColumn(
-        "id", (base_of[F.col("dim")] + F.row_number().over(
-            Window.partitionBy("dim").orderBy("name"))).cast("int"))
+    flat = positions(flat, [F.col("name")], "_place", groups=["dim"])
+    flat = flat.withColumn("id", (base_of[F.col("dim")] + F.col("_place")).cast("int"))
     flat = stage(flat.select("dim", "name", F.lit(None).cast("int").alias("subregion_id"), "id"),
                  "new-flat-members")
     new_subs = flat.where(F.col("dim") == "subregions").select("name", "id")
@@ -106,8 +106,8 @@ def append_dimensions(lines: DataFrame, dims: dict[str, DataFrame]) -> dict[str,
              .select("name", "subregion_id"))
     known_cities = existing.where(F.col("dim") == "cities").select("name", "subregion_id")
     cities = pairs.join(bounded(known_cities, known_rows), ["name", "subregion_id"], "left_anti")
-    cities = cities.withColumn("id", (F.lit(base["cities"]) + F.row_number().over(
-        Window.orderBy("name", "subregion_id"))).cast("int"))
+    cities = positions(cities, [F.col("name"), F.col("subregion_id")], "_place")
+    cities = cities.withColumn("id", (F.lit(base["cities"]) + F.col("_place")).cast("int"))
     cities = stage(cities.select(F.lit("cities").alias("dim"), "name", "subregion_id", "id"),
                    "new-cities")
     added = {}

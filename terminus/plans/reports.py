@@ -17,7 +17,7 @@ from terminus.functions.arithmetic import duration_seconds, mean_minutes, percen
 from terminus.functions.bands import PEAK_HOURS, band, is_peak
 from terminus.operators.dedupe import distinct_trips
 from terminus.operators.lookup import lookup, names
-from terminus.operators.ranking import number_within, rank_within, top_k_ranked
+from terminus.operators.ranking import number_within, rank_all, rank_within, top_k_ranked
 
 
 def _peak_passengers(peak_hours=PEAK_HOURS):
@@ -160,12 +160,11 @@ def route_band_totals(trips: DataFrame, cities: DataFrame, terminals: DataFrame,
 def route_ranking(trips: DataFrame, cities: DataFrame, terminals: DataFrame) -> DataFrame:
     """All routes ranked by total passengers; ties share a rank, with gaps.
 
-    The rank orders the route table as a whole; routes are bounded by the
-    city and terminal dimensions, not by the number of trips.
+    The rank is taken over distinct totals in range-partitioned buckets
+    (``rank_all``), so no step holds the whole route table in one task.
     """
     routes = route_peak_split(trips, cities, terminals)
-    ranked = routes.withColumn(
-        "route_rank", F.rank().over(Window.orderBy(F.col("total_passengers").desc())))
+    ranked = rank_all(routes, "total_passengers", "route_rank")
     return (ranked.select(F.col("route_rank").cast("int"), "origin_city", "terminal",
                           "total_passengers")
             .orderBy("route_rank", "origin_city", "terminal"))
