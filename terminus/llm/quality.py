@@ -29,30 +29,32 @@ SPACE_CHARS = " \t\n\x0b\f\r"
 
 def words_of(text: Column) -> Column:
     """The words of a text in order; none for null."""
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACE_CHARS))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE))
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
 
 
-def _buckets(words: Column) -> Column:
-    """Bucket of every word and of every pair of neighbouring words."""
-    single = F.transform(words, lambda w: F.pmod(F.hash(w), F.lit(BUCKETS)))
-    pairs = F.transform(words, lambda w, i: F.pmod(F.hash(w, F.get(words, i + 1)), F.lit(BUCKETS)))
-    return F.concat(single, F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
+def word_keys(words: Column) -> Column:
+    """A 64-bit hash of every word, from which windows of words are hashed in turn."""
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def repeated_words(words: Column, window: int = 3) -> Column:
+def _buckets_at(keys: Column, key: Column, i: Column) -> tuple[Column, Column]:
+    """Bucket of one word, and of that word with the next one (the last with none)."""
+    return tuple(F.hash(*gram).bitwiseAND(BUCKETS - 1) for gram in ([key], [key, F.get(keys, i + 1)]))
+
+
+def repeated_words(keys: Column, window: int = 3) -> Column:
     """How many words lie in a window of ``window`` words that occurs twice or more."""
     def covered(hashes: Column) -> Column:
-        ordered = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        again = let(ordered, lambda o: F.array_sort(F.transform(
+        ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        again = let(ordered, lambda o: F.sort_array(F.transform(
             F.filter(o, lambda x, k: (x.h == F.get(o, k - 1).h) | F.coalesce(x.h == F.get(o, k + 1).h, F.lit(False))),
             lambda x: x.i)))
         gaps = let(again, lambda p: F.transform(
             p, lambda x, k: F.least(F.lit(window), F.coalesce(x - F.get(p, k - 1), F.lit(window)))))
         return F.aggregate(gaps, F.lit(0), lambda total, x: total + x)
 
-    hashes = F.transform(F.slice(words, 1, F.greatest(F.size(words) - window + 1, F.lit(0))),
-                         lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, window)]))
+    hashes = F.transform(F.slice(keys, 1, F.greatest(F.size(keys) - (window - 1), F.lit(0))),
+                         lambda key, i: F.xxhash64(key, *[F.get(keys, i + k) for k in range(1, window)]))
     return let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(0))
 
 
@@ -64,10 +66,11 @@ def likeness_weights(docs: DataFrame, trusted: DataFrame, limit: int = TRUSTED_L
     """
     chosen = (trusted.select(F.col("doc_id").alias("_trusted")).dropna().distinct()
               .orderBy(F.xxhash64("_trusted"), "_trusted").limit(limit))
-    grams = (docs.select("doc_id", words_of(F.col("text")).alias("words"))
+    grams = (docs.select("doc_id", word_keys(words_of(F.col("text"))).alias("keys"))
              .join(F.broadcast(chosen), F.col("doc_id") == F.col("_trusted"), "left")
              .select(F.col("_trusted").isNotNull().cast("long").alias("good"),
-                     F.explode(let(F.col("words"), _buckets)).alias("bucket")))
+                     F.explode(F.flatten(F.transform(
+                         "keys", lambda key, i: F.array(*_buckets_at(F.col("keys"), key, i))))).alias("bucket")))
     counts = grams.groupBy("bucket").agg(F.sum("good").alias("good"), F.count("*").alias("n"))
     every = docs.sparkSession.range(0, BUCKETS, 1, 1).select(F.col("id").cast("int").alias("bucket"))
     filled = every.join(counts, "bucket", "left").na.fill(0)
@@ -95,15 +98,16 @@ def rate_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRES
     weights = F.expr(f"session.{name}")
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE_CHARS)) != "")
-    buckets = lambda words: F.aggregate(
-        _buckets(words), F.lit(0.0), lambda total, b: total + F.get(weights, b))
-    measured = let(F.col("words"), lambda w: F.struct(
-        repeated_words(w).cast("long").alias("n_repeat_words"),
-        (buckets(w) / F.greatest(2 * F.size(w) - 1, F.lit(1))).alias("score")))
+    likeness = lambda keys: F.aggregate(
+        F.transform(keys, lambda key, i: sum(F.get(weights, b) for b in _buckets_at(keys, key, i))),
+        F.lit(0.0), lambda total, x: total + x)
+    measured = let(word_keys(F.col("words")), lambda keys: F.struct(
+        repeated_words(keys).cast("long").alias("n_repeat_words"),
+        (likeness(keys) / F.greatest(2 * F.size(keys), F.lit(1))).alias("score")))
     n, repeated = F.col("n_words"), F.col("m.n_repeat_words")
     rated = (docs.select("doc_id", text.alias("text"), words_of(text).alias("words"))
             .select("doc_id", F.size("words").cast("long").alias("n_words"),
-                    (F.length("text") - F.regexp_count("text", F.lit(r"[\x20\x09-\x0D]"))).cast("long").alias("word_chars"),
+                    F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
                     F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
                     let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
                     measured.alias("m"))
