@@ -18,8 +18,12 @@ def _col(c: Column | str) -> Column:
 
 
 def duration_seconds(departed: Column | str, arrived: Column | str) -> Column:
-    """Signed whole seconds from departure to arrival, wall-clock (no zone)."""
-    return F.timestamp_diff("SECOND", _col(departed), _col(arrived))
+    """Signed whole seconds from departure to arrival, wall-clock.
+
+    Subtracting keeps the values without a zone; ``timestamp_diff`` would take
+    them in the session's, and lose or gain an hour when its clocks change.
+    """
+    return (_col(arrived) - _col(departed)).cast("interval second").cast("long")
 
 
 def div_round_half_away(numerator: Column | str, denominator: Column | str) -> Column:

@@ -300,7 +300,7 @@ def _build_flat(spark, source_dir, table, warehouse_dir):
     """Append the feed's new names to one flat dimension; return it afterwards."""
     wh = _warehouse(spark, source_dir, warehouse_dir)
     load_id = wh.next_load_id()
-    existing = wh.read(table, before_load=load_id)
+    existing = wh.read(table)
     added = dimensions.new_flat_members(read_arrival_lines(spark, source_dir), existing, table)
     wh.write_slice(table, stage(added, "new-members"), load_id)
     wh.commit(load_id)
@@ -329,10 +329,10 @@ def build_city_dimension(spark, source_dir, warehouse_dir=None):
     wh = _warehouse(spark, source_dir, warehouse_dir)
     load_id = wh.next_load_id()
     lines = read_arrival_lines(spark, source_dir)
-    subs = wh.read("subregions", before_load=load_id)
+    subs = wh.read("subregions")
     new_subs = stage(dimensions.new_flat_members(lines, subs, "subregions"), "new-subregions")
     new_cities = dimensions.new_city_members(
-        lines, wh.read("cities", before_load=load_id), subs.unionByName(new_subs))
+        lines, wh.read("cities"), subs.unionByName(new_subs))
     new_cities = stage(new_cities, "new-cities")
     wh.write_slice("subregions", new_subs, load_id)
     wh.write_slice("cities", new_cities, load_id)
@@ -375,21 +375,31 @@ def market_share_after_load(spark, source_dir, warehouse_dir=None):
 
 def refresh_and_report(spark, source_dir, day=REPORT_DAY, as_of=DEFAULT_AS_OF,
                        warehouse_dir=None):
-    """Load the feed, refresh one day and report that day's statistics."""
+    """Load the feed, refresh one day and report that day's statistics.
+
+    The number of trips stored after the load is kept in the warehouse's
+    ``load_report`` table.
+    """
     wh = _warehouse(spark, source_dir, warehouse_dir)
-    load.load_warehouse(wh, read_arrival_lines(spark, source_dir))
-    _refresh(wh, [dt.date.fromisoformat(day)], as_of)
+
+    def refresh(days):
+        report = spark.createDataFrame([("trips_stored", wh.read("trips").count())], "item string, count bigint")
+        wh.write_table("load_report", report)
+        _refresh(wh, [dt.date.fromisoformat(day)], as_of)
+
+    load.load_then(wh, read_arrival_lines(spark, source_dir), "refresh_and_report", refresh)
     return daily.daily_stats_report(wh.read("daily_stats"), wh.read("terminals"),
                                     wh.read("companies"), day)
 
 
 def load_and_refresh(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse_dir=None):
-    """Nightly batch: load, then refresh every day that received trips."""
+    """Nightly batch: load, then refresh every day that received trips.
+
+    Run again after a stop, it goes on where it stopped.
+    """
     wh = _warehouse(spark, source_dir, warehouse_dir)
-    _, plan = load.load_warehouse(wh, read_arrival_lines(spark, source_dir))
-    days = load.loaded_days(plan)
-    if days:
-        _refresh(wh, days, as_of)
+    days = load.load_then(wh, read_arrival_lines(spark, source_dir), "load_and_refresh",
+                          lambda days: _refresh(wh, days, as_of) if days else None)
     return wh.read("daily_stats").where(F.col("arrival_date").isin(days))
 
 
@@ -437,33 +447,33 @@ def dedupe_trips(spark, source_dir, warehouse_dir=None):
 
 
 # ----------------------------------------------------------------- streaming
-# The feed table of a table folder is read as a stream of its Parquet files;
-# a landing folder of delivered files can be given instead.
+# The feed table of a table folder, a file or a folder of part files, is read as
+# a stream; a landing folder of delivered files can be given instead.
 
-def _landing(source_dir: str, landing: str | None) -> tuple[str, str | None]:
-    return (landing, None) if landing else (source_dir, "arrival_lines.parquet")
+def _landing(source_dir: str, landing: str | None) -> str:
+    return landing or f"{source_dir.rstrip('/')}/arrival_lines.parquet"
 
 
 def stream_daily_stats(spark, source_dir, landing=None, out_dir=None):
-    path, glob = _landing(source_dir, landing)
+    path = _landing(source_dir, landing)
     return streaming_jobs.stream_daily_stats(
-        spark, path, out_dir or scratch_path(spark, "stream-daily-stats"), glob=glob)
+        spark, path, out_dir or scratch_path(spark, "stream-daily-stats"))
 
 
 def stream_route_band_totals(spark, source_dir, landing=None, out_dir=None):
-    path, glob = _landing(source_dir, landing)
+    path = _landing(source_dir, landing)
     return streaming_jobs.stream_route_band_totals(
-        spark, path, out_dir or scratch_path(spark, "stream-route-bands"), glob=glob)
+        spark, path, out_dir or scratch_path(spark, "stream-route-bands"))
 
 
 def stream_line_validation(spark, source_dir, landing=None, out_dir=None):
-    path, glob = _landing(source_dir, landing)
+    path = _landing(source_dir, landing)
     return streaming_jobs.stream_line_validation(
-        spark, path, out_dir or scratch_path(spark, "stream-validation"), glob=glob)
+        spark, path, out_dir or scratch_path(spark, "stream-validation"))
 
 
 def stream_load_arrivals(spark, source_dir, landing=None, warehouse_dir=None, state_dir=None):
-    path, glob = _landing(source_dir, landing)
+    path = _landing(source_dir, landing)
     wh = _warehouse(spark, source_dir, warehouse_dir)
     return streaming_jobs.stream_load_arrivals(
-        spark, path, wh, state_dir or f"{wh.root}/_stream", glob=glob)
+        spark, path, wh, state_dir or f"{wh.root}/_stream")

@@ -8,11 +8,11 @@ large table in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terminus.operators.lookup import small_side
-from terminus.operators.ordering import positions
+from terminus.operators.ordering import positions, running_before
 
 
 def max_id(df: DataFrame, id_col: str) -> int:
@@ -45,14 +45,13 @@ def line_trip_ids(lines: DataFrame, base: int) -> DataFrame:
     Each file gets a block of ids as wide as its span of line numbers; blocks
     follow file names in byte order, and a line's id is its place in its
     file's block. Ids are distinct when (file_name, line_no) is, exceed
-    ``base`` and do not depend on partitioning. Only the per-file table, one
-    row per file, is ordered as a whole.
+    ``base`` and do not depend on partitioning. Only the per-file table is
+    ordered, in range-partitioned buckets.
     """
     files = lines.groupBy("file_name").agg(
         F.min("line_no").alias("_first_line"),
         (F.max("line_no") - F.min("line_no") + 1).cast("long").alias("_span"))
-    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.withColumn("_offset", F.coalesce(F.sum("_span").over(before), F.lit(0)))
+    files = running_before(files, [F.col("file_name").asc()], "_offset", weight=F.col("_span"))
     return (lines.join(small_side(files), "file_name")
             .withColumn("trip_id", F.lit(base).cast("long") + F.col("_offset")
                         + (F.col("line_no") - F.col("_first_line")).cast("long") + 1)

@@ -19,9 +19,7 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``limit`` rows."""
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    return bounded(df, df.count(), limit)
 
 
 def bounded(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

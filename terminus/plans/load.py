@@ -14,10 +14,9 @@ and then, with one checkpoint of the classified lines reused by every step:
    malformed lines with their reasons (the quarantine), then records itself
    in the load log.
 
-Each slice is written under the load's number with overwrite semantics and the
-load counts as done only once the log holds it. A load stopped half-way is
-rerun under the same number from the same committed state, computes the same
-rows and replaces its partial slices, so every line is loaded exactly once.
+Each slice is written under the load's own number and is visible only once the
+log holds that number. What a stopped load wrote is never read, and running it
+again loads every line exactly once, whatever other jobs did in between.
 """
 
 from __future__ import annotations
@@ -42,6 +41,7 @@ from terminus.sources.tables import Warehouse
 
 DIMENSION_TABLES = ["terminals", "companies", "subregions", "cities", "vehicle_classes"]
 QUARANTINE = "quarantine"
+JOB_STEPS = "_job_steps"
 COUNT_ITEMS = ["lines_read", "lines_redelivered", "lines_incomplete", "lines_malformed",
                "lines_loaded", "terminals_added", "companies_added", "subregions_added",
                "cities_added", "vehicle_classes_added"]
@@ -105,15 +105,15 @@ class LoadPlan:
                                      "item string, count bigint")
 
 
-def stored_max_trip_id(wh: Warehouse, load_id: int) -> int:
+def stored_max_trip_id(wh: Warehouse) -> int:
     """Largest trip id before this load: from the load log when it has one,
     so a large fact is not scanned for it on every load."""
     log = wh.load_log()
     if log is not None:
-        value = log.where(F.col("load_id") < load_id).agg(F.max("max_trip_id")).first()[0]
+        value = log.agg(F.max("max_trip_id")).first()[0]
         if value is not None:
             return int(value)
-    return max_id(wh.read("trips", before_load=load_id), "trip_id")
+    return max_id(wh.read("trips"), "trip_id")
 
 
 def plan_load(wh: Warehouse, lines: DataFrame, load_id: int | None = None,
@@ -125,12 +125,12 @@ def plan_load(wh: Warehouse, lines: DataFrame, load_id: int | None = None,
     """
     ensure_checkpoint_dir(wh.spark)
     load_id = load_id or wh.next_load_id()
-    dims = {t: wh.read(t, before_load=load_id) for t in DIMENSION_TABLES}
+    dims = {t: wh.read(t) for t in DIMENSION_TABLES}
     classified = stage(classify_lines(lines, first_only), "classified")
     scoped = classified.where(F.col("status") != REDELIVERED)
     added = {t: stage(df, f"new-{t}") for t, df in append_dimensions(scoped, dims).items()}
     after = {t: dims[t].unionByName(added[t]) for t in DIMENSION_TABLES}
-    base = stored_max_trip_id(wh, load_id)
+    base = stored_max_trip_id(wh)
     trips = stage(line_trip_ids(build_fact(classified, after), base), "new-trips")
     quarantine = validate_arrival_lines(
         classified.where(F.col("status") == MALFORMED).select(*lines.columns))
@@ -187,14 +187,14 @@ def write_plan(wh: Warehouse, plan: LoadPlan) -> None:
     wh.commit(plan.load_id, max(plan.base_trip_id, int(top[0] or 0)), int(top[1]))
 
 
-def load_warehouse(wh: Warehouse, lines: DataFrame) -> tuple[DataFrame, LoadPlan]:
+def load_warehouse(wh: Warehouse, lines: DataFrame,
+                   load_id: int | None = None) -> tuple[DataFrame, LoadPlan]:
     """Run a load end to end; returns the per-item counts and the plan."""
-    plan = plan_load(wh, lines)
+    plan = plan_load(wh, lines, load_id)
     problems = check_plan(plan)
     if problems:
         raise LoadCheckFailed("; ".join(problems))
     counts = plan.counts()
-    counts = counts.sparkSession.createDataFrame(counts.collect(), counts.schema)
     write_plan(wh, plan)
     return counts, plan
 
@@ -232,6 +232,44 @@ def load_strict(wh: Warehouse, lines: DataFrame) -> DataFrame:
     return wh.spark.createDataFrame([], BLOCKING_SCHEMA)
 
 
-def loaded_days(plan: LoadPlan) -> list:
-    """Calendar days the load's trips arrive on (a bounded list of dates)."""
-    return [r[0] for r in plan.trips.select("arrival_date").distinct().collect()]
+def feed_identity(lines: DataFrame) -> str:
+    """A text that tells one feed from another by its files, deliveries and lines."""
+    line = F.xxhash64("file_name", "received_at", "line_no").cast("decimal(38,0)")
+    count, total = lines.agg(F.count("*"), F.sum(line)).first()
+    return f"{count}/{total}"
+
+
+def load_then(wh: Warehouse, lines: DataFrame, job: str, follow_up) -> list:
+    """Load ``lines``, then call ``follow_up(days)`` with the days of the new trips; returns them.
+
+    The job's step is kept with the warehouse. If an earlier run of ``job`` stopped
+    after its load, its follow-up is finished first, and the load is not
+    repeated when it was of the same feed.
+    """
+    feed = feed_identity(lines)
+    steps = wh.read_side(JOB_STEPS)
+    if steps is not None:
+        done = steps.where("finished").select("load_id")
+        for row in (steps.where((F.col("job") == job) & ~F.col("finished"))
+                    .join(done, "load_id", "left_anti").orderBy("load_id").collect()):
+            if wh.is_committed(row.load_id):
+                days = _finish(wh, row.load_id, job, row.feed, follow_up)
+                if row.feed == feed:
+                    return days
+    load_id = wh.next_load_id()
+    _note_step(wh, load_id, job, feed, False)
+    load_warehouse(wh, lines, load_id)
+    return _finish(wh, load_id, job, feed, follow_up)
+
+
+def _note_step(wh: Warehouse, load_id: int, job: str, feed: str, finished: bool) -> None:
+    wh.append_table(JOB_STEPS, wh.spark.createDataFrame(
+        [(load_id, job, feed, finished)], "load_id int, job string, feed string, finished boolean"))
+
+
+def _finish(wh: Warehouse, load_id: int, job: str, feed: str, follow_up) -> list:
+    """Follow up on a committed load; a list of days is bounded by the calendar."""
+    days = [r[0] for r in wh.read_slice("trips", load_id).select("arrival_date").distinct().collect()]
+    follow_up(days)
+    _note_step(wh, load_id, job, feed, True)
+    return days

@@ -170,6 +170,6 @@ def rewrite_distinct_trips(wh: Warehouse) -> None:
     is checkpointed first, so the rewrite never reads the files it replaces.
     """
     load_id = wh.next_load_id()
-    deduped = stage(distinct_trips(wh.read("trips", before_load=load_id)), "dedupe")
+    deduped = stage(distinct_trips(wh.read("trips")), "dedupe")
     wh.replace_table("trips", deduped, load_id)
     wh.commit(load_id)

@@ -19,7 +19,7 @@ CREATE OR REPLACE TEMPORARY FUNCTION avg_trip_minutes(day DATE, terminal INT, co
 RETURNS INT RETURN (
   SELECT CASE WHEN count(*) > 0 THEN
            CAST(sign(sum(s)) * ((abs(sum(s)) + 30 * count(*)) div (60 * count(*))) AS INT) END
-  FROM (SELECT DISTINCT trip_id, timestampdiff(SECOND, departed_at, arrived_at) AS s
+  FROM (SELECT DISTINCT trip_id, CAST(CAST(arrived_at - departed_at AS INTERVAL SECOND) AS BIGINT) AS s
         FROM {trips}
         WHERE arrival_date = day AND to_date(arrived_at) = day
           AND terminal_id = terminal AND company_id = company))

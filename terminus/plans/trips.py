@@ -44,19 +44,19 @@ def trip_time_bands(trips: DataFrame, peak_hours=PEAK_HOURS) -> DataFrame:
 
 def overnight_trips(trips: DataFrame) -> DataFrame:
     """Trips arriving on a later calendar day than they depart."""
-    t = distinct_trips(trips, ["terminal_id", "company_id", "departed_at", "arrived_at"])
     days = F.datediff(F.to_date("arrived_at"), F.to_date("departed_at"))
-    return (t.where(days > 0)
-            .select("trip_id", "terminal_id", "company_id", "departed_at", "arrived_at",
+    # Copies are identical, so the few trips sought are picked before copies are dropped.
+    t = distinct_trips(trips.where(days > 0), ["terminal_id", "company_id", "departed_at", "arrived_at"])
+    return (t.select("trip_id", "terminal_id", "company_id", "departed_at", "arrived_at",
                     days.cast("int").alias("days_spanned")))
 
 
 def negative_duration_trips(trips: DataFrame) -> DataFrame:
     """Trips recorded as arriving before they departed."""
-    t = distinct_trips(trips, ["terminal_id", "company_id", "departed_at", "arrived_at"])
+    t = distinct_trips(trips.where(F.col("arrived_at") < F.col("departed_at")),
+                       ["terminal_id", "company_id", "departed_at", "arrived_at"])
     minutes = F.call_function("div", duration_seconds("departed_at", "arrived_at"), F.lit(60))
-    return (t.where(F.col("arrived_at") < F.col("departed_at"))
-            .select("trip_id", "terminal_id", "company_id", "departed_at", "arrived_at",
+    return (t.select("trip_id", "terminal_id", "company_id", "departed_at", "arrived_at",
                     minutes.cast("long").alias("duration_minutes")))
 
 

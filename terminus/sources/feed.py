@@ -48,6 +48,22 @@ def scan_arrival_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _refuse_mixed_headers(spark: SparkSession, path: str, columns: list[str]) -> None:
+    """Fail if a file's header line names other columns, or in another order, than ``columns``.
+
+    Spark takes the header of one file for all, so such a file's values would
+    land in the wrong columns. Header lines start at byte 0 of their file.
+    """
+    first = (spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                          F.col("_metadata.file_block_start").alias("block"),
+                                          F.monotonically_increasing_id().alias("at"))
+             .where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header")))
+    names = F.transform(F.split("header", ";"), lambda c: F.btrim(c, F.lit('" \r\ufeff')))
+    other = first.where(names != F.array(*[F.lit(c) for c in columns])).select("file").first()
+    if other:
+        raise ValueError(f"{other[0]} has other columns than the files read with it; read each layout on its own")
+
+
 def read_arrival_csv(spark: SparkSession, path: str, received_at: str | None = None,
                      multi_line: bool = False) -> DataFrame:
     """Read delivered semicolon files into the ``arrival_lines`` layout.
@@ -68,6 +84,7 @@ def read_arrival_csv(spark: SparkSession, path: str, received_at: str | None = N
            .option("encoding", "UTF-8").option("multiLine", str(multi_line).lower())
            .option("inferSchema", "false").option("mode", "PERMISSIVE")
            .csv(path))
+    _refuse_mixed_headers(spark, path, raw.columns)
     renames = {c: CSV_HEADER.get(c, c) for c in raw.columns}
     missing = [c for c in CONTENT_FIELDS if c not in renames.values()]
     if missing:

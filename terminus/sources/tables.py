@@ -5,17 +5,17 @@ A *table folder* holds one Parquet table per name, as ``<folder>/<name>.parquet`
 delivered. A :class:`Warehouse` is a writable folder of tables layered over an
 optional read-only snapshot:
 
-* Append-only tables (the five dimensions and ``trips``) are the snapshot's
-  rows plus every appended slice, stored as ``<root>/<name>/load_id=<n>/``. A
-  load writes its slice with overwrite semantics, so rerunning a stopped load
-  replaces its own partial output instead of doubling it. A table rewritten in
-  full (for example de-duplicated trips) is written as a new slice and noted
-  in ``<root>/_rewrites``; from then on the table is that slice and later ones,
+* Every table is the snapshot's rows plus slices stored as
+  ``<root>/<name>/load_id=<n>/``. A writer first takes a number that nobody
+  else gets, writes its slices under it and commits it to the load log last.
+  Readers skip slices whose number was taken but not committed, so a write that
+  is under way, or was stopped half-way, is never seen; the job just runs again
+  under a new number.
+* A table rewritten in full (de-duplicated trips, a reset) is a slice noted in
+  ``<root>/_rewrites``; from then on the table is that slice and later ones,
   without the snapshot.
-* ``daily_stats`` is updated in place; it is stored as ``<root>/daily_stats/``
-  partitioned by ``arrival_date`` and upserts overwrite only the days they
-  touch. The first upsert copies the snapshot's rows, a bounded table of one
-  row per day, terminal and company.
+* Of ``daily_stats`` each day counts in its latest slice only, so a refresh
+  writes the days it touches and changes nothing that is stored.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ from pyspark.sql import types as T
 
 from terminus.sources.schema import ALL_SCHEMAS, PARTITION_COLUMNS, WAREHOUSE_SCHEMAS
 
-APPEND_ONLY = ("terminals", "companies", "subregions", "cities", "vehicle_classes", "trips")
+# Tables whose days are replaced as a whole by later slices.
+BY_DAY = ("daily_stats",)
 LOAD_ID = "load_id"
+LOAD_NUMBERS = "_load_numbers"
 REWRITES = "_rewrites"
 LOAD_LOG = "_load_log"
 
@@ -81,86 +83,88 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def _written(self, name: str) -> DataFrame | None:
-        schema = ALL_SCHEMAS.get(name)
-        if schema is not None and name in APPEND_ONLY:
+        schema = WAREHOUSE_SCHEMAS.get(name)
+        if schema is not None:
             schema = T.StructType(schema.fields + [T.StructField(LOAD_ID, T.IntegerType())])
         return try_read(self.spark, self.path(name), schema=schema)
 
+    def _committed(self, name: str) -> DataFrame | None:
+        """Written rows whose number is committed; a handful of numbers at most is not."""
+        written, taken, log = self._written(name), self._written(LOAD_NUMBERS), self.load_log()
+        if written is None or taken is None:
+            return written
+        if log is not None:
+            taken = taken.join(log, LOAD_ID, "left_anti")
+        hidden = [row[0] for row in taken.select(LOAD_ID).distinct().collect()]
+        return written.where(~F.col(LOAD_ID).isin(hidden)) if hidden else written
+
     def _snapshot(self, name: str) -> DataFrame | None:
         if not self.snapshot:
             return None
         return try_read(self.spark, f"{self.snapshot}/{name}.parquet", folder=False)
 
-    def read(self, name: str, before_load: int | None = None) -> DataFrame:
-        """The table as it stands; ``before_load`` hides slices of that load and later."""
-        written = self._written(name)
-        if name not in APPEND_ONLY:
-            source = written if written is not None else self._snapshot(name)
-            if source is None:
-                raise FileNotFoundError(f"table {name} not found in {self.root}")
-            return _conform(source, name)
+    def read(self, name: str) -> DataFrame:
+        """The table as it stands: every committed row."""
+        written, rewrite = self._committed(name), self._last_rewrite(name)
         parts = []
-        rewrite = self._last_rewrite(name, before_load)
         if written is not None:
-            if before_load is not None:
-                written = written.where(F.col(LOAD_ID) < before_load)
-            if rewrite is not None:
-                written = written.where(F.col(LOAD_ID) >= rewrite)
-            parts.append(_conform(written, name))
-        if rewrite is None:
-            snap = self._snapshot(name)
-            if snap is not None:
-                parts.append(_conform(snap, name))
+            parts.append(written if rewrite is None else written.where(F.col(LOAD_ID) >= rewrite))
+        snapshot = self._snapshot(name) if rewrite is None else None
+        if snapshot is not None:
+            parts.append(_conform(snapshot, name).withColumn(LOAD_ID, F.lit(0)))
         if not parts:
             raise FileNotFoundError(f"table {name} not found in {self.root}")
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
-
-    def _last_rewrite(self, name: str, before_load: int | None) -> int | None:
-        marks = self._written(REWRITES)
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if name in BY_DAY and written is not None:
+            latest = rows.groupBy("arrival_date").agg(F.max(LOAD_ID).alias(LOAD_ID))
+            rows = rows.join(latest, ["arrival_date", LOAD_ID], "left_semi")
+        return _conform(rows, name)
+
+    def read_slice(self, name: str, load_id: int) -> DataFrame:
+        """The rows that one committed load added to a table."""
+        return _conform(self._committed(name).where(F.col(LOAD_ID) == load_id), name)
+
+    def _last_rewrite(self, name: str) -> int | None:
+        marks = self._committed(REWRITES)
         if marks is None:
             return None
-        marks = marks.where(F.col("table_name") == name)
-        if before_load is not None:
-            marks = marks.where(F.col(LOAD_ID) < before_load)
-        value = marks.agg(F.max(LOAD_ID)).first()[0]
+        value = marks.where(F.col("table_name") == name).agg(F.max(LOAD_ID)).first()[0]
         return int(value) if value is not None else None
 
     def replace_table(self, name: str, df: DataFrame, load_id: int) -> None:
-        """Replace an append-only table in full by ``df`` (written as a new slice).
-
-        ``df`` must not read the slice being written; checkpoint it first.
-        """
+        """Replace a table in full by ``df`` (written as a new slice) once the load is committed."""
         self.write_slice(name, df, load_id)
         mark = self.spark.createDataFrame([(name, load_id)], f"table_name string, {LOAD_ID} int")
         self.append_table(REWRITES, mark)
 
     def next_load_id(self) -> int:
-        """Number for the next write of slices: one past the last committed one.
+        """Take a number for a new write of slices; no other writer gets it.
 
-        Every writer of slices (loads, dimension builds, rewrites) takes its
-        number here and commits it last, so a writer stopped half-way gets the
-        same number again and overwrites its own partial slices.
+        Every writer of slices (loads, dimension builds, refreshes, rewrites) takes
+        its number here before its first write and commits it last.
         """
-        log = self._written(LOAD_LOG)
-        if log is None:
-            return 1
-        return int(log.agg(F.max(LOAD_ID)).first()[0] or 0) + 1
+        known = [table.agg(F.max(LOAD_ID)).first()[0] or 0
+                 for table in (self._written(LOAD_NUMBERS), self.load_log()) if table is not None]
+        load_id = max(known, default=0) + 1
+        self.append_table(LOAD_NUMBERS, self.spark.createDataFrame([(load_id,)], f"{LOAD_ID} int"))
+        return load_id
 
     def commit(self, load_id: int, max_trip_id: int | None = None, trips_loaded: int = 0) -> None:
-        """Record a finished write of slices in the load log."""
+        """Record a finished write of slices in the load log, which makes them visible."""
         row = self.spark.createDataFrame(
             [(load_id, max_trip_id, trips_loaded)],
             f"{LOAD_ID} int, max_trip_id bigint, trips_loaded bigint")
         self.append_table(LOAD_LOG, row)
 
+    def is_committed(self, load_id: int) -> bool:
+        log = self.load_log()
+        return log is not None and log.where(F.col(LOAD_ID) == load_id).count() > 0
+
     def load_log(self) -> DataFrame | None:
         return self._written(LOAD_LOG)
 
     def write_slice(self, name: str, df: DataFrame, load_id: int) -> None:
-        """Write one load's rows of an append-only table, replacing that load's slice."""
+        """Write one load's rows of a table, replacing that load's slice."""
         df = _conform(df, name)
         parts = PARTITION_COLUMNS.get(name)
         if parts:
@@ -171,20 +175,10 @@ class Warehouse:
         writer.parquet(f"{self.path(name)}/{LOAD_ID}={load_id}")
 
     def write_days(self, name: str, df: DataFrame) -> None:
-        """Overwrite the day partitions of ``name`` that ``df`` holds rows for.
-
-        The first write of a table that so far lives only in the snapshot
-        copies the snapshot's other days first.
-        """
-        parts = PARTITION_COLUMNS[name]
-        if self._written(name) is None:
-            snap = self._snapshot(name)
-            if snap is not None:
-                (_by_partition(_conform(snap, name), parts).write.mode("overwrite")
-                 .partitionBy(*parts).parquet(self.path(name)))
-        (_by_partition(_conform(df, name), parts).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITION_COLUMNS[name]).parquet(self.path(name)))
+        """Replace the days of ``name`` that ``df`` holds rows for, all at once."""
+        load_id = self.next_load_id()
+        self.write_slice(name, df, load_id)
+        self.commit(load_id)
 
     def write_table(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Write a side table of the warehouse (quarantine, logs) in full."""
@@ -197,17 +191,11 @@ class Warehouse:
         df.write.mode("append").parquet(self.path(name))
 
     def reset(self) -> None:
-        """Create the seven warehouse tables empty, with their declared schemas.
-
-        Used to start a warehouse from nothing; the tables are written as
-        slice 0 and marked as rewrites so no snapshot rows show through.
-        """
+        """Empty the seven warehouse tables; neither snapshot nor earlier rows show through."""
+        load_id = self.next_load_id()
         for name, schema in WAREHOUSE_SCHEMAS.items():
-            empty = self.spark.createDataFrame([], schema)
-            if name in APPEND_ONLY:
-                self.replace_table(name, empty, 0)
-            else:
-                self.write_table(name, empty, PARTITION_COLUMNS.get(name))
+            self.replace_table(name, self.spark.createDataFrame([], schema), load_id)
+        self.commit(load_id)
 
     def read_side(self, name: str) -> DataFrame | None:
         """A side table (quarantine, logs) or None when it was never written."""

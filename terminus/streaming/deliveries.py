@@ -8,9 +8,11 @@ batch reads only state from earlier batches. A batch replayed after a stop
 therefore rewrites the same rows, and together with the stream checkpoint
 every line is counted exactly once.
 
-A file counts only in its first delivery. Each batch records the files it saw
-in a registry (one row per file, so the state grows with the number of files,
-not lines) and skips lines of files an earlier batch already saw.
+A file counts only in its first delivery. Each batch records the deliveries of
+files it met first in a registry (one row per file, so the state grows with the
+number of files, not lines). Lines of a known file count if they belong to the
+delivery in the registry, so a delivery may be spread over several batches;
+lines of any other delivery of that file are skipped.
 """
 
 from __future__ import annotations
@@ -28,16 +30,14 @@ from terminus.sources.schema import ARRIVAL_LINES
 BATCH_ID = "batch_id"
 
 
-def read_deliveries(spark: SparkSession, landing: str, glob: str | None = None,
+def read_deliveries(spark: SparkSession, landing: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of arrival lines from the Parquet files landing in ``landing``.
+    """A stream of arrival lines from ``landing``, a folder of Parquet files or one file.
 
     Files are found in sub-folders too, as deliveries are filed by terminal
     and day.
     """
     reader = spark.readStream.schema(ARRIVAL_LINES).option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing)
@@ -59,7 +59,8 @@ class DeliveryRegistry:
         seen = _read_or_none(self.spark, self.path)
         if seen is None:
             return None
-        return seen.where(F.col(BATCH_ID) < batch_id).select("file_name")
+        return (seen.where(F.col(BATCH_ID) < batch_id)
+                .select("file_name", F.col("received_at").alias("_known")))
 
     def record(self, deliveries: DataFrame, batch_id: int) -> None:
         (deliveries.select("file_name", "received_at").write.mode("overwrite")
@@ -70,19 +71,23 @@ def split_batch(batch: DataFrame, registry: DeliveryRegistry,
                 batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(first-delivery lines, other lines, deliveries new in this batch).
 
-    A delivery is loaded when it is the earliest of its file within the batch
-    and no earlier batch saw the file.
+    The delivery that counts is the one an earlier batch recorded for the file,
+    or else the file's earliest one within the batch.
     """
     earliest = batch.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
     seen = registry.seen_before(batch_id)
-    if seen is not None:
-        earliest = earliest.join(seen.distinct(), "file_name", "left_anti")
-    earliest = stage(earliest, "deliveries")
+    if seen is None:
+        earliest = earliest.withColumn("_known", F.lit(None).cast("timestamp_ntz"))
+    else:
+        earliest = earliest.join(seen, "file_name", "left").withColumn(
+            "received_at", F.coalesce("_known", "received_at"))
+    deliveries = stage(earliest, "deliveries")
+    earliest = deliveries.drop("_known")
     marked = batch.join(small_side(earliest.withColumn("_new", F.lit(True))),
                         ["file_name", "received_at"], "left")
     first = marked.where(F.col("_new").isNotNull()).drop("_new")
     other = marked.where(F.col("_new").isNull()).drop("_new")
-    return first, other, earliest
+    return first, other, deliveries.where("_known IS NULL").drop("_known")
 
 
 def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], None],

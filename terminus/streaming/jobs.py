@@ -5,7 +5,7 @@
   checkpoint makes exactly-once).
 * :func:`stream_daily_stats` and :func:`stream_route_band_totals` keep running
   totals of loadable lines: a table of per-key sums that each batch adds its
-  own sums to, rewriting only the days (or bands) it touched. Late lines
+  own sums to, for the days (or parts of the routes) it touched. Late lines
   simply update their own day; nothing is dropped for lateness, and the state
   is one row per key rather than the lines.
 * :func:`stream_load_arrivals` runs the warehouse load batch by batch.
@@ -28,14 +28,15 @@ from terminus.streaming.deliveries import (BATCH_ID, DeliveryRegistry, read_deli
 
 COUNTS = "_stream_counts"
 LAST_BATCH = "last_batch"
+ROUTE_PARTS = 256
 
 
 def stream_line_validation(spark: SparkSession, landing: str, out_dir: str,
-                           glob: str | None = None, max_files_per_trigger: int | None = None,
+                           max_files_per_trigger: int | None = None,
                            available_now: bool = True):
     """Quarantine problem fields continuously; returns the quarantine table."""
     problems = feed.validate_arrival_lines(
-        read_deliveries(spark, landing, glob, max_files_per_trigger))
+        read_deliveries(spark, landing, max_files_per_trigger))
     query = (problems.writeStream.format("parquet")
              .option("path", f"{out_dir}/quarantine")
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
@@ -49,7 +50,7 @@ def stream_line_validation(spark: SparkSession, landing: str, out_dir: str,
 
 
 def _running_totals(spark: SparkSession, landing: str, out_dir: str, keys: list[str],
-                    partial_fn, final_fn, partition_key: str, glob: str | None,
+                    partial_fn, final_fn, partition_key: str,
                     max_files_per_trigger: int | None, available_now: bool) -> DataFrame:
     """Shared engine of the running-total streams.
 
@@ -58,12 +59,11 @@ def _running_totals(spark: SparkSession, landing: str, out_dir: str, keys: list[
     inside its aggregates); ``final_fn(sums)`` turns stored sums into result
     rows.
 
-    The stored table holds the running sums per key, partitioned by
-    ``partition_key``, and every row carries the last batch added to its
-    partition. A batch adds its sums to the partitions it touches and
-    rewrites only those; a partition that already carries the batch (a
-    replay after a stop) is left as it is. The state is one row per key,
-    whatever the number of batches.
+    Every batch writes the new sums of the parts it touches, told apart by
+    ``partition_key``, to a folder of its own; a part's sums are those of its
+    latest batch. Nothing stored is changed, so a stop loses nothing, and a
+    batch replayed after one reads what earlier batches left and writes its
+    own folder again.
     """
     registry = DeliveryRegistry(spark, f"{out_dir}/_deliveries")
     sums_path = f"{out_dir}/sums"
@@ -71,36 +71,31 @@ def _running_totals(spark: SparkSession, landing: str, out_dir: str, keys: list[
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
         first, _, deliveries = split_batch(batch, registry, batch_id)
-        lines = feed.classify_lines(first, first_only=True)
-        partial = stage(partial_fn(lines), "partial")
-        measures = [c for c in partial.columns if c not in keys]
-        touched = partial.select(partition_key).distinct()
+        combined = partial = stage(partial_fn(feed.classify_lines(first, first_only=True)), "partial")
         stored = try_read(spark, sums_path, schema=T.StructType(
             partial.schema.fields + [T.StructField(LAST_BATCH, T.LongType())]))
         if stored is not None:
-            stored = stored.join(small_side(touched), partition_key, "left_semi")
-            done = (stored.groupBy(partition_key).agg(F.max(LAST_BATCH).alias("_last"))
-                    .where(F.col("_last") >= batch_id).select(partition_key))
-            partial = partial.join(small_side(done), partition_key, "left_anti")
-            combined = stored.drop(LAST_BATCH).unionByName(partial)
-            combined = combined.join(small_side(done), partition_key, "left_anti")
-        else:
-            combined = partial
-        summed = (combined.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
-                  .withColumn(LAST_BATCH, F.lit(batch_id).cast("long")))
-        summed = stage(summed, "running-sums")
-        (summed.hint("rebalance", partition_key).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_key).parquet(sums_path))
+            stored = _latest_sums(stored.where(F.col(LAST_BATCH) < batch_id), partition_key)
+            touched = partial.select(partition_key).distinct()
+            combined = partial.unionByName(stored.join(small_side(touched), partition_key, "left_semi"))
+        measures = [c for c in partial.columns if c not in keys]
+        (combined.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
+         .write.mode("overwrite").parquet(f"{sums_path}/{LAST_BATCH}={batch_id}"))
         registry.record(deliveries, batch_id)
         batch.unpersist()
 
-    stream = read_deliveries(spark, landing, glob, max_files_per_trigger)
+    stream = read_deliveries(spark, landing, max_files_per_trigger)
     run_until_drained(stream, handle, f"{out_dir}/_checkpoint", available_now)
-    return final_fn(spark.read.parquet(sums_path))
+    return final_fn(_latest_sums(spark.read.parquet(sums_path), partition_key))
+
 
+def _latest_sums(sums: DataFrame, partition_key: str) -> DataFrame:
+    """The sums of each part as its latest batch wrote them."""
+    latest = sums.groupBy(partition_key).agg(F.max(LAST_BATCH).alias(LAST_BATCH))
+    return sums.join(small_side(latest), [partition_key, LAST_BATCH], "left_semi").drop(LAST_BATCH)
 
-def stream_daily_stats(spark: SparkSession, landing: str, out_dir: str, glob: str | None = None,
+
+def stream_daily_stats(spark: SparkSession, landing: str, out_dir: str,
                        max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> DataFrame:
     """Per (arrival day, terminal text, company text): trips, passengers and
@@ -123,42 +118,44 @@ def stream_daily_stats(spark: SparkSession, landing: str, out_dir: str, glob: st
                            F.col("total_passengers").cast("long"),
                            mean_minutes("sum_seconds", "total_trips").alias("avg_minutes"))
 
-    out = _running_totals(spark, landing, out_dir, keys, partial, final, "arrival_date", glob,
+    out = _running_totals(spark, landing, out_dir, keys, partial, final, "arrival_date",
                           max_files_per_trigger, available_now)
     return out.select(*keys, "total_trips", "total_passengers", "avg_minutes")
 
 
 def stream_route_band_totals(spark: SparkSession, landing: str, out_dir: str,
-                             glob: str | None = None, max_files_per_trigger: int | None = None,
+                             max_files_per_trigger: int | None = None,
                              available_now: bool = True, peak_hours=PEAK_HOURS) -> DataFrame:
     """Running passengers and trips per (origin city text, terminal text, band)."""
-    keys = ["origin_city", "terminal", "band"]
+    # Routes are dealt into parts, so a batch renews only those it has lines of.
+    keys = ["route_part", "origin_city", "terminal", "band"]
 
     def partial(lines: DataFrame) -> DataFrame:
         ok = feed.is_loadable()
         return (lines.withColumn("band", band("arrived", peak_hours))
+                .withColumn("route_part", F.pmod(F.xxhash64("origin_city", "terminal"), F.lit(ROUTE_PARTS)))
                 .groupBy(*keys)
                 .agg(F.sum(F.when(ok, F.col("passengers_int"))).cast("long").alias("passengers"),
                      F.count_if(ok).alias("trips"))
                 .where(F.col("trips") > 0))
 
     def final(sums: DataFrame) -> DataFrame:
-        return sums.select(*keys, F.col("passengers").cast("long"), F.col("trips").cast("long"))
+        return sums.select(*keys[1:], F.col("passengers").cast("long"), F.col("trips").cast("long"))
 
-    out = _running_totals(spark, landing, out_dir, keys, partial, final, "band", glob,
+    out = _running_totals(spark, landing, out_dir, keys, partial, final, "route_part",
                           max_files_per_trigger, available_now)
-    return out.select(*keys, "passengers", "trips")
+    return out.select(*keys[1:], "passengers", "trips")
 
 
 def stream_load_arrivals(spark: SparkSession, landing: str, wh: Warehouse, state_dir: str,
-                         glob: str | None = None, max_files_per_trigger: int | None = None,
+                         max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> DataFrame:
     """Load landing deliveries into the warehouse batch by batch.
 
     Each batch is one load (see ``terminus.plans.load``) of the first
     deliveries it holds of files no earlier batch saw; the load's number is
-    recorded with the batch id, so a batch replayed after its load committed
-    does not load again. Returns the load counts summed over all batches.
+    recorded with the batch id before it writes, so a batch replayed after its
+    load committed does not load again, and one stopped earlier loads anew. Returns the load counts summed over all batches.
     """
     registry = DeliveryRegistry(spark, f"{state_dir}/_deliveries")
     counts_path = f"{state_dir}/{COUNTS}"
@@ -166,9 +163,12 @@ def stream_load_arrivals(spark: SparkSession, landing: str, wh: Warehouse, state
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
         first, other, deliveries = split_batch(batch, registry, batch_id)
-        recorded = _read_batch_counts(spark, counts_path, batch_id)
-        if recorded is None:
+        recorded = _batch_load(spark, counts_path, batch_id)
+        if recorded is None or not wh.is_committed(recorded):
             plan = load.plan_load(wh, first, first_only=True)
+            problems = load.check_plan(plan)
+            if problems:
+                raise load.LoadCheckFailed("; ".join(problems))
             counts = {r["item"]: r["count"] for r in plan.counts().collect()}
             skipped = other.count()
             counts["lines_read"] += skipped
@@ -176,19 +176,11 @@ def stream_load_arrivals(spark: SparkSession, landing: str, wh: Warehouse, state
             rows = [(k, int(counts[k]), batch_id, plan.load_id) for k in load.COUNT_ITEMS]
             (spark.createDataFrame(rows, f"item string, count bigint, {BATCH_ID} int, load_id int")
              .write.mode("overwrite").parquet(f"{counts_path}/{BATCH_ID}={batch_id}"))
-            load_id = plan.load_id
-        else:
-            plan, load_id = None, recorded
-        if not _load_committed(wh, load_id):
-            plan = plan or load.plan_load(wh, first, load_id, first_only=True)
-            problems = load.check_plan(plan)
-            if problems:
-                raise load.LoadCheckFailed("; ".join(problems))
             load.write_plan(wh, plan)
         registry.record(deliveries, batch_id)
         batch.unpersist()
 
-    stream = read_deliveries(spark, landing, glob, max_files_per_trigger)
+    stream = read_deliveries(spark, landing, max_files_per_trigger)
     run_until_drained(stream, handle, f"{state_dir}/_checkpoint", available_now)
     counts = spark.read.parquet(counts_path)
     order = F.array_position(F.array(*[F.lit(i) for i in load.COUNT_ITEMS]), F.col("item"))
@@ -196,15 +188,10 @@ def stream_load_arrivals(spark: SparkSession, landing: str, wh: Warehouse, state
             .orderBy(order).select("item", "count"))
 
 
-def _read_batch_counts(spark: SparkSession, counts_path: str, batch_id: int) -> int | None:
+def _batch_load(spark: SparkSession, counts_path: str, batch_id: int) -> int | None:
     """The load number a batch recorded before it wrote, or None."""
     done = try_read(spark, f"{counts_path}/{BATCH_ID}={batch_id}")
     if done is None:
         return None
     row = done.select("load_id").first()
     return int(row[0]) if row else None
-
-
-def _load_committed(wh: Warehouse, load_id: int) -> bool:
-    log = wh.load_log()
-    return log is not None and log.where(F.col("load_id") == load_id).limit(1).count() > 0

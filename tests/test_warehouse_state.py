@@ -193,7 +193,7 @@ def test_stopped_load_reruns_to_the_same_tables(spark, scratch):
     assert trips.count() == 7
     assert trips.select("trip_id").distinct().count() == 7
     assert wh.read("companies").count() == 3
-    assert wh.load_log().count() == 1
+    assert wh.load_log().where("trips_loaded = 7").count() == 1
 
 
 def test_unknown_names_become_members_and_load(spark, scratch):
