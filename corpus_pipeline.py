@@ -32,8 +32,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    return _only(docs, neardup.near_duplicates(docs).where("kept"))
+    """Keep one document of each group of near-duplicates, the one with the smallest id.
+
+    Of rows that repeat an id and a text one stays.
+    """
+    return _only(docs, neardup.near_duplicates(docs).where("kept")).dropDuplicates(["doc_id", "text"])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
