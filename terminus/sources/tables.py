@@ -33,6 +33,11 @@ LOAD_ID = "load_id"
 LOAD_NUMBERS = "_load_numbers"
 REWRITES = "_rewrites"
 LOAD_LOG = "_load_log"
+SIDE_SCHEMAS = {
+    LOAD_NUMBERS: T.StructType().add(LOAD_ID, T.IntegerType()),
+    REWRITES: T.StructType().add("table_name", T.StringType()).add(LOAD_ID, T.IntegerType()),
+    LOAD_LOG: T.StructType().add(LOAD_ID, T.IntegerType()).add("max_trip_id", T.LongType()).add("trips_loaded", T.LongType()),
+}
 
 
 def _conform(df: DataFrame, name: str) -> DataFrame:
@@ -83,20 +88,16 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def _written(self, name: str) -> DataFrame | None:
-        schema = WAREHOUSE_SCHEMAS.get(name)
-        if schema is not None:
-            schema = T.StructType(schema.fields + [T.StructField(LOAD_ID, T.IntegerType())])
+        schema = SIDE_SCHEMAS.get(name)
+        if name in WAREHOUSE_SCHEMAS:
+            schema = T.StructType(WAREHOUSE_SCHEMAS[name].fields + [T.StructField(LOAD_ID, T.IntegerType())])
         return try_read(self.spark, self.path(name), schema=schema)
 
-    def _committed(self, name: str) -> DataFrame | None:
-        """Written rows whose number is committed; a handful of numbers at most is not."""
-        written, taken, log = self._written(name), self._written(LOAD_NUMBERS), self.load_log()
-        if written is None or taken is None:
-            return written
-        if log is not None:
-            taken = taken.join(log, LOAD_ID, "left_anti")
-        hidden = [row[0] for row in taken.select(LOAD_ID).distinct().collect()]
-        return written.where(~F.col(LOAD_ID).isin(hidden)) if hidden else written
+    def _unfinished(self) -> set[int]:
+        """Numbers that were taken but not committed; one small number per load is read."""
+        ids = [set() if table is None else {row[0] for row in table.select(LOAD_ID).collect()}
+               for table in (self._written(LOAD_NUMBERS), self.load_log())]
+        return ids[0] - ids[1]
 
     def _snapshot(self, name: str) -> DataFrame | None:
         if not self.snapshot:
@@ -105,9 +106,11 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table as it stands: every committed row."""
-        written, rewrite = self._committed(name), self._last_rewrite(name)
-        parts = []
+        written, rewrite, parts = self._written(name), None, []
         if written is not None:
+            unfinished = self._unfinished()
+            rewrite = self._last_rewrite(name, unfinished)
+            written = written.where(~F.col(LOAD_ID).isin(unfinished)) if unfinished else written
             parts.append(written if rewrite is None else written.where(F.col(LOAD_ID) >= rewrite))
         snapshot = self._snapshot(name) if rewrite is None else None
         if snapshot is not None:
@@ -122,14 +125,12 @@ class Warehouse:
 
     def read_slice(self, name: str, load_id: int) -> DataFrame:
         """The rows that one committed load added to a table."""
-        return _conform(self._committed(name).where(F.col(LOAD_ID) == load_id), name)
+        return _conform(self._written(name).where(F.col(LOAD_ID) == load_id), name)
 
-    def _last_rewrite(self, name: str) -> int | None:
-        marks = self._committed(REWRITES)
-        if marks is None:
-            return None
-        value = marks.where(F.col("table_name") == name).agg(F.max(LOAD_ID)).first()[0]
-        return int(value) if value is not None else None
+    def _last_rewrite(self, name: str, unfinished: set[int]) -> int | None:
+        marks = self._written(REWRITES)
+        found = [] if marks is None else marks.where(F.col("table_name") == name).select(LOAD_ID).collect()
+        return max((row[0] for row in found if row[0] not in unfinished), default=None)
 
     def replace_table(self, name: str, df: DataFrame, load_id: int) -> None:
         """Replace a table in full by ``df`` (written as a new slice) once the load is committed."""
