@@ -11,6 +11,7 @@ window can be short.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections.abc import Iterator
@@ -25,18 +26,19 @@ from terminus.operators.lookup import small_side
 from terminus.operators.stage import stage
 
 END_TOKEN = 0
-SPACE_RUN = re.compile(r"\s ")
-WORD_START = re.compile(r"(?<=\S)(?= )")
-# Distinct words whose tokens a Python worker remembers: about 60 MB.
-REMEMBERED_WORDS = 300_000
+# Distinct words whose tokens a Python worker remembers: about 140 MB.
+REMEMBERED_WORDS = 700_000
+SPACE_RUN = re.compile(r"\s[ \n]")
 
 
 class WordwiseEncoder:
     """Token ids of whole texts as little-endian 32-bit bytes, remembering words.
 
-    A byte-level tokenizer always ends a token where a space follows another
-    character than white space, so the ids of a text are the ids of the stretches
-    between such places, and most of these words have been met before.
+    A byte-level tokenizer always ends a token where white space follows another
+    character, so the ids of a text are the ids of the stretches between such
+    places, and most of these words have been met before. The same holds between
+    a letter and a full stop or comma that ends a word. The few texts with two
+    white-space characters in a row are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -45,24 +47,36 @@ class WordwiseEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        # By word, without the space before it; words that follow a line end start with it.
         self.known: dict[str, bytes] = {}
+        self.marks = dict(zip(".,", self._encode([".", ","])))
 
-    def _learn(self, words: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(words, found))
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
+
+    def _learn(self, words: set[str]) -> None:
+        stems = {word: word[:-1] if word[-1:] in self.marks and word[-2:-1].isalpha() else word for word in words}
+        new = list(set(stems.values()).difference(self.known))
+        self.known.update(zip(new, self._encode([x if x[:1] == "\n" else " " + x for x in new])))
+        self.known.update((word, self.known[stem] + self.marks[word[-1]]) for word, stem in stems.items() if stem != word)
 
     def __call__(self, text: str) -> bytes:
         if SPACE_RUN.search(text):
-            words = WORD_START.split(text)
-        else:
-            first, *rest = text.split(" ")
-            words = [first, *[" " + word for word in rest]]
-        if new := [word for word in dict.fromkeys(words) if word not in self.known]:
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
+            return self._encode([text])[0]
+        first, *words = text.replace("\n", " \n").split(" ")
+        if new := set(words).difference(self.known):
+            if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
-                new = list(dict.fromkeys(words))
+                new = set(words)
             self._learn(new)
-        return b"".join([self.known[word] for word in words])
+        return self._encode([first])[0] + b"".join(map(self.known.__getitem__, words))
+
+
+@functools.cache
+def encoder(tokenizer_file: str) -> WordwiseEncoder:
+    """The worker's encoder, which keeps what it remembers from one task to the next."""
+    return WordwiseEncoder(tokenizer_file)
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -72,9 +86,9 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     doc_tokens, part and part_offset.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, offset = WordwiseEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encode_text, part, offset = encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [encoder(text or "") + END_TOKEN.to_bytes(4, "little") for text in batch.text]
+            ids = [encode_text(text or "") + END_TOKEN.to_bytes(4, "little") for text in batch.text]
             tokens = pd.Series([len(x) // 4 for x in ids], dtype="int64")
             yield pd.DataFrame({"doc_id": batch.doc_id, "ids": ids, "doc_tokens": tokens, "part": part,
                                 "part_offset": offset + tokens.cumsum() - tokens})
