@@ -34,11 +34,11 @@ SPACE_RUN = re.compile(r"\s[ \n]")
 class WordwiseEncoder:
     """Token ids of whole texts as little-endian 32-bit bytes, remembering words.
 
-    A byte-level tokenizer always ends a token where white space follows another
-    character, so the ids of a text are the ids of the stretches between such
-    places, and most of these words have been met before. The same holds between
-    a letter and a full stop or comma that ends a word. The few texts with two
-    white-space characters in a row are encoded whole.
+    A byte-level tokenizer always starts a token where a space or line end follows
+    another character, so the ids of a text are the ids of the stretches between
+    such places, and most of these words have been met before. A text's new words
+    are encoded in one go and parted at the tokens that start with white space. The
+    few texts with two white-space characters in a row are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -47,30 +47,43 @@ class WordwiseEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        # By word, without the space before it; words that follow a line end start with it.
+        # Words that follow a space are kept without it, those that follow a line end with it.
         self.known: dict[str, bytes] = {}
-        self.marks = dict(zip(".,", self._encode([".", ","])))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def _learn(self, words: set[str]) -> None:
-        stems = {word: word[:-1] if word[-1:] in self.marks and word[-2:-1].isalpha() else word for word in words}
-        new = list(set(stems.values()).difference(self.known))
-        self.known.update(zip(new, self._encode([x if x[:1] == "\n" else " " + x for x in new])))
-        self.known.update((word, self.known[stem] + self.marks[word[-1]]) for word, stem in stems.items() if stem != word)
+        self.first_words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        # The byte-level alphabet writes a space as \u0120 and a line end as \u010a.
+        self.starts_word[[i for token, i in vocabulary.items() if token[:1] in ("\u0120", "\u010a")]] = True
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember words that follow a space or line end."""
+        spaced = [word if word[:1] == "\n" else " " + word for word in words]
+        ids = self._encode("".join(spaced))
+        starts = (np.flatnonzero(self.starts_word[ids]) * 4).tolist()
+        if len(starts) == len(words) and not any(word[-1].isspace() for word in spaced):
+            data = ids.tobytes()
+            self.known.update((word, data[i:j]) for word, i, j in zip(words, starts, [*starts[1:], len(data)]))
+        else:
+            self.known.update((word, self._encode(x).tobytes()) for word, x in zip(words, spaced))
 
     def __call__(self, text: str) -> bytes:
         if SPACE_RUN.search(text):
-            return self._encode([text])[0]
+            return self._encode(text).tobytes()
         first, *words = text.replace("\n", " \n").split(" ")
-        if new := set(words).difference(self.known):
-            if len(self.known) > REMEMBERED_WORDS:
+        found = [self.first_words.get(first), *map(self.known.get, words)]
+        if None in found:
+            if len(self.known) + len(self.first_words) > REMEMBERED_WORDS:
                 self.known.clear()
-                new = set(words)
-            self._learn(new)
-        return self._encode([first])[0] + b"".join(map(self.known.__getitem__, words))
+                self.first_words.clear()
+            if first not in self.first_words:
+                self.first_words[first] = self._encode(first).tobytes()
+            if new := list(set(words).difference(self.known)):
+                self._learn(new)
+            found = [self.first_words[first], *map(self.known.__getitem__, words)]
+        return b"".join(found)
 
 
 @functools.cache
