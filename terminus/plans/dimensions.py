@@ -162,23 +162,22 @@ def resolve_ids(lines: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 def new_dimension_members(lines: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Members the next load would add, with the number of lines carrying each."""
-    parts = []
-    for table, dim_name in [("terminals", "terminal"), ("companies", "company"),
-                            ("subregions", "subregion"), ("vehicle_classes", "vehicle_class")]:
-        _, field = DIMENSIONS[table]
-        counted = (lines.where(usable_name(field))
-                   .groupBy(F.col(field).alias("name")).agg(F.count("*").alias("lines")))
-        absent = counted.join(small_side(dims[table].select("name")), "name", "left_anti")
-        parts.append(absent.select(F.lit(dim_name).alias("dimension"), "name",
-                                   F.lit(None).cast("string").alias("subregion"), "lines"))
-    known = with_names(dims["cities"], dims["subregions"]).select("name", "subregion")
-    pairs = (lines.where(usable_name("origin_city") & usable_name("subregion"))
-             .groupBy(F.col("origin_city").alias("name"), "subregion")
-             .agg(F.count("*").alias("lines")))
-    absent = pairs.join(small_side(known.where(F.col("subregion").isNotNull())),
-                        ["name", "subregion"], "left_anti")
-    parts.append(absent.select(F.lit("city").alias("dimension"), "name", "subregion", "lines"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    flat = [("terminals", "terminal"), ("companies", "company"),
+            ("subregions", "subregion"), ("vehicle_classes", "vehicle_class")]
+    no_subregion = F.lit(None).cast("string").alias("subregion")
+    # A line names up to five members, which one pass over the feed counts together.
+    named = [F.when(usable_name(field), F.struct(F.lit(dim_name).alias("dimension"),
+                                                 F.col(field).alias("name"), no_subregion))
+             for dim_name, field in ((dim_name, DIMENSIONS[table][1]) for table, dim_name in flat)]
+    named.append(F.when(usable_name("origin_city") & usable_name("subregion"),
+                        F.struct(F.lit("city").alias("dimension"), F.col("origin_city").alias("name"), "subregion")))
+    counted = (lines.select(F.inline(F.filter(F.array(*named), lambda member: member.isNotNull())))
+               .groupBy("dimension", "name", "subregion").agg(F.count("*").alias("lines")))
+    known = (with_names(dims["cities"], dims["subregions"]).where(F.col("subregion").isNotNull())
+             .select(F.lit("city").alias("dimension"), "name", "subregion"))
+    for table, dim_name in flat:
+        known = known.unionByName(dims[table].select(F.lit(dim_name).alias("dimension"), "name", no_subregion))
+    a, b = counted.alias("a"), small_side(known).alias("b")
+    same = ((F.col("a.dimension") == F.col("b.dimension")) & (F.col("a.name") == F.col("b.name"))
+            & F.col("a.subregion").eqNullSafe(F.col("b.subregion")))
+    return a.join(b, same, "left_anti").select("dimension", "name", "subregion", "lines")

@@ -2,8 +2,8 @@
 
 Parquet enforces no keys, so the declared primary keys, unique keys, foreign
 keys and NOT NULL columns (``terminus.sources.schema``) are checked here as
-Spark jobs. Foreign keys are anti-joins against the (small) parent with a
-checked broadcast; key checks are aggregations with map-side combining; all
+Spark jobs. Each child table is read once for all of its foreign keys, and only
+its distinct ids are compared with the parents; key checks are aggregations with map-side combining; all
 NOT NULL counts of a table come from one pass over it.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from terminus.functions.text import variant_key
 from terminus.operators.dedupe import distinct_trips
-from terminus.operators.lookup import bounded
+from terminus.operators.lookup import small_side
 from terminus.operators.stage import stage
 from terminus.sources.schema import (FOREIGN_KEYS, PRIMARY_KEYS, UNIQUE_KEYS, WAREHOUSE_SCHEMAS,
                                      required_columns)
@@ -51,25 +51,39 @@ def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def _parent_rows(tables: dict[str, DataFrame]) -> int:
-    """Rows of all parent tables of the foreign keys, counted in one pass."""
-    parents = sorted({p for _, _, p, _ in FOREIGN_KEYS})
-    return _union([tables[p].select(F.lit(1).alias("_one")) for p in parents]).count()
+def _held_ids(table: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, id, rows) of every id in the given columns, from one pass over the table."""
+    ids = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("int").alias("id")) for c in columns])
+    return (table.select(F.inline(ids)).where(F.col("id").isNotNull())
+            .groupBy("column_name", "id").agg(F.count("*").alias("rows")))
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Child ids without a parent row, with how many child rows hold each."""
-    parts = []
-    rows = _parent_rows(tables)
-    for child, col, parent, parent_col in FOREIGN_KEYS:
-        parents = bounded(tables[parent].select(F.col(parent_col).alias(col)).distinct(), rows)
-        orphans = (tables[child].where(F.col(col).isNotNull())
-                   .join(parents, col, "left_anti")
-                   .groupBy(col).agg(F.count("*").alias("rows")))
-        parts.append(orphans.select(F.lit(child).alias("child_table"),
-                                    F.lit(col).alias("child_column"),
-                                    F.col(col).cast("int").alias("missing_id"), "rows"))
-    return _union(parts)
+    columns: dict[str, list[str]] = {}
+    for child, col, _, _ in FOREIGN_KEYS:
+        columns.setdefault(child, []).append(col)
+    held = _union([_held_ids(tables[child], cols).withColumn("child_table", F.lit(child))
+                   for child, cols in columns.items()])
+    parents = _union([tables[parent].select(F.lit(child).alias("child_table"), F.lit(col).alias("column_name"),
+                                            F.col(parent_col).cast("int").alias("id"))
+                      for child, col, parent, parent_col in FOREIGN_KEYS])
+    return (held.join(small_side(parents), ["child_table", "column_name", "id"], "left_anti")
+            .select("child_table", F.col("column_name").alias("child_column"),
+                    F.col("id").alias("missing_id"), "rows"))
+
+
+def _orphan_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, columns, violations) for every foreign key, zero included."""
+    def rows_of(child: str, col: str) -> F.Column:
+        here = (F.col("child_table") == child) & (F.col("child_column") == col)
+        return F.coalesce(F.sum(F.when(here, F.col("rows"))), F.lit(0))
+
+    names = {f"{child}.{col}": (child, col) for child, col, _, _ in FOREIGN_KEYS}
+    sums = check_foreign_keys(tables).agg(*[rows_of(*key).alias(name) for name, key in names.items()])
+    return sums.select(F.inline(F.array(*[
+        F.struct(F.lit(child).alias("table_name"), F.lit(col).alias("columns"),
+                 F.col(f"`{name}`").alias("violations")) for name, (child, col) in names.items()])))
 
 
 def _null_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -99,14 +113,7 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("violations"))
                      .select(F.lit(kind).alias("kind"), F.lit(table).alias("table_name"),
                              F.lit(",".join(cols)).alias("columns"), "violations"))
-    rows = _parent_rows(tables)
-    for child, col, parent, parent_col in FOREIGN_KEYS:
-        parents = bounded(tables[parent].select(F.col(parent_col).alias(col)).distinct(), rows)
-        orphans = (tables[child].where(F.col(col).isNotNull())
-                   .join(parents, col, "left_anti").agg(F.count("*").alias("violations")))
-        parts.append(orphans.select(F.lit("foreign_key").alias("kind"),
-                                    F.lit(child).alias("table_name"), F.lit(col).alias("columns"),
-                                    "violations"))
+    parts.append(_orphan_counts(tables).withColumn("kind", F.lit("foreign_key")))
     nulls = _null_counts(tables).select(F.lit("not_null").alias("kind"), "table_name",
                                         F.col("column_name").alias("columns"),
                                         F.col("null_rows").alias("violations"))
@@ -117,17 +124,16 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 def unused_dimension_members(tables: dict[str, DataFrame]) -> DataFrame:
     """Dimension members that no trip refers to."""
-    trips = tables["trips"]
+    dims = [("terminals", "terminal_id", "terminal_id"), ("companies", "company_id", "company_id"),
+            ("cities", "city_id", "origin_city_id"), ("vehicle_classes", "vehicle_class_id", "vehicle_class_id")]
+    held = stage(_held_ids(tables["trips"], [trip_col for _, _, trip_col in dims]), "used-members")
     parts = []
-    for dim, id_col, trip_col in [("terminals", "terminal_id", "terminal_id"),
-                                  ("companies", "company_id", "company_id"),
-                                  ("cities", "city_id", "origin_city_id"),
-                                  ("vehicle_classes", "vehicle_class_id", "vehicle_class_id")]:
-        used = trips.select(F.col(trip_col).alias(id_col)).distinct()
+    for dim, id_col, trip_col in dims:
+        used = held.where(F.col("column_name") == trip_col).select(F.col("id").alias(id_col))
         unused = tables[dim].join(used, id_col, "left_anti")
         parts.append(unused.select(F.lit(dim).alias("dimension"),
                                    F.col(id_col).alias("member_id"), "name"))
-    used_cities = trips.select(F.col("origin_city_id").alias("city_id")).distinct()
+    used_cities = held.where(F.col("column_name") == "origin_city_id").select(F.col("id").alias("city_id"))
     used_subs = (tables["cities"].join(used_cities, "city_id", "left_semi")
                  .select("subregion_id").distinct())
     unused = tables["subregions"].join(used_subs, "subregion_id", "left_anti")
@@ -166,10 +172,9 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def rewrite_distinct_trips(wh: Warehouse) -> None:
     """Rewrite the warehouse's trips with one row per trip id.
 
-    The result replaces the whole table (a new slice, partitioned by day). It
-    is checkpointed first, so the rewrite never reads the files it replaces.
+    The result replaces the whole table: a new slice, partitioned by day, which
+    readers, this job among them, see only once it is committed.
     """
     load_id = wh.next_load_id()
-    deduped = stage(distinct_trips(wh.read("trips")), "dedupe")
-    wh.replace_table("trips", deduped, load_id)
+    wh.replace_table("trips", distinct_trips(wh.read("trips")), load_id)
     wh.commit(load_id)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from terminus.functions.arithmetic import duration_seconds, mean_minutes, percent_2dp
 from terminus.functions.bands import PEAK_HOURS, band, is_peak
 from terminus.operators.dedupe import distinct_trips
-from terminus.operators.lookup import lookup, names
+from terminus.operators.lookup import lookup, names, small_side
 from terminus.operators.ranking import number_within, rank_all, rank_within, top_k_ranked
 
 
@@ -305,11 +305,12 @@ def city_name_collisions(cities: DataFrame, trips: DataFrame) -> DataFrame:
               .agg(F.countDistinct("subregion_id").alias("subregions"),
                    F.array_sort(F.collect_list("city_id")).alias("city_ids"))
               .where(F.col("subregions") >= 2))
-    members = cities.join(shared.select("name"), "name").select("name", "city_id")
-    per_city = (distinct_trips(trips, ["origin_city_id"])
+    members = small_side(cities.join(shared.select("name"), "name")
+                         .select("name", F.col("city_id").alias("origin_city_id")))
+    # Only trips from these cities are shuffled to drop copies.
+    per_city = (distinct_trips(trips.join(members, "origin_city_id", "left_semi"), ["origin_city_id"])
                 .groupBy("origin_city_id").agg(F.count("*").alias("trips")))
-    used = (lookup(per_city, members.withColumnRenamed("city_id", "origin_city_id"),
-                   "origin_city_id")
+    used = (per_city.join(members, "origin_city_id")
             .groupBy("name").agg(F.sum("trips").alias("trips")))
     return (shared.join(used, "name", "left")
             .select("name", F.col("subregions").cast("long"),
