@@ -15,11 +15,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terminus.plans import daily, dimensions, feed, load, quality, reports, trips
+from terminus.functions.tokens import without_tokens
+from terminus.plans import daily, dimensions, feed, load, merging, quality, reports, trips
+from terminus.operators.dedupe import distinct_trips
 from terminus.operators.stage import stage
 from terminus.session import scratch_path
+from terminus.sources import files
 from terminus.sources.feed import read_arrival_lines
 from terminus.sources.feed import scan_arrival_lines as _scan
+from terminus.sources.schema import CONTENT_FIELDS
 from terminus.sources.tables import Warehouse, read_table
 from terminus.streaming import jobs as streaming_jobs
 
@@ -403,6 +407,77 @@ def load_and_refresh(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse_dir=None)
     return wh.read("daily_stats").where(F.col("arrival_date").isin(days))
 
 
+def rebuild_warehouse(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse_dir=None):
+    """Empty all tables, load the feed from scratch and refresh every day.
+
+    Returns each table's rows before and after, and its smallest id. Run again
+    after a stop, it starts anew and ends with the same tables.
+    """
+    wh = _warehouse(spark, source_dir, warehouse_dir)
+    before = stage(quality.table_sizes({t: wh.read(t) for t in quality.WAREHOUSE_TABLES}), "sizes")
+    wh.reset()
+    load.load_warehouse(wh, read_arrival_lines(spark, source_dir))
+    _refresh(wh, None, as_of)
+    after = quality.table_sizes({t: wh.read(t) for t in quality.WAREHOUSE_TABLES})
+    return (before.select("table_name", F.col("rows").alias("rows_before"))
+            .join(after.withColumnRenamed("rows", "rows_after"), "table_name"))
+
+
+def trips_known_unique(spark, source_dir, warehouse_dir=None):
+    """Load the feed, then mark the arrival days whose trips hold no copies.
+
+    The marks are kept in the warehouse's ``unique_days`` table, where reports
+    can look up whether they need to remove copies.
+    """
+    wh = _warehouse(spark, source_dir, warehouse_dir)
+    load.load_then(wh, read_arrival_lines(spark, source_dir), "trips_known_unique",
+                   lambda _: wh.write_table("unique_days", trips.copies_by_day(wh.read("trips"))))
+    return wh.read_side("unique_days")
+
+
+def load_and_merge_names(spark, source_dir, warehouse_dir=None):
+    """Load the feed, then merge dimension members whose names are variants; returns the merged groups."""
+    wh = _warehouse(spark, source_dir, warehouse_dir)
+    merged = []
+    load.load_then(wh, read_arrival_lines(spark, source_dir), "load_and_merge_names",
+                   lambda _: merged.append(merging.merge_names(wh)))
+    return merged[-1]
+
+
+# --------------------------------------------------------------------- files
+
+def load_csv_files(spark, source_dir, warehouse_dir=None):
+    """Load whole semicolon files; returns every record with its outcome.
+
+    Files that lack a column are refused whole and listed, with the headers they
+    lack, in the warehouse's ``refused_files`` table.
+    """
+    wh = _warehouse(spark, source_dir, warehouse_dir)
+    load_id = wh.next_load_id()
+    split = stage(files.split_files(_t(spark, source_dir, "csv_files")), "split-files")
+    wh.write_table(f"refused_files/load_id={load_id}",
+                   split.where(F.size("lacking") > 0).select("file_id", "file_name", "lacking"))
+    _, plan = load.load_warehouse(wh, files.read_records(split), load_id, first_only=True)
+    outcome = F.when(feed.is_loadable(), "loaded").otherwise(F.col("status"))
+    return plan.classified.select("file_id", F.col("line_no").alias("record_no"),
+                                  *[without_tokens(c).alias(c) for c in CONTENT_FIELDS], outcome.alias("outcome"))
+
+
+def export_arrival_files(spark, source_dir, out_dir=None):
+    """Write the stored trips as semicolon files with names; returns the texts written for each trip.
+
+    The files go to ``<out_dir>/files``. Trips that lack a dimension member are
+    left out and listed in ``<out_dir>/not_exported``.
+    """
+    out = (out_dir or scratch_path(spark, "export")).rstrip("/")
+    once = distinct_trips(_t(spark, source_dir, "trips"))
+    texts = stage(files.trip_texts(once, _dims(spark, source_dir)), "trip-texts")
+    exported = texts.where("complete").drop("complete")
+    files.write_files(exported, f"{out}/files")
+    once.join(texts.where("NOT complete").select("trip_id"), "trip_id", "left_semi").write.parquet(f"{out}/not_exported")
+    return exported
+
+
 # ------------------------------------------------------------------- quality
 
 def _warehouse_tables(spark, source_dir) -> dict[str, DataFrame]:

@@ -110,7 +110,9 @@ def stored_max_trip_id(wh: Warehouse) -> int:
     so a large fact is not scanned for it on every load."""
     log = wh.load_log()
     if log is not None:
-        value = log.agg(F.max("max_trip_id")).first()[0]
+        # Ids start anew where the warehouse was emptied.
+        emptied = log.where("max_trip_id = 0").agg(F.max("load_id")).first()[0] or 0
+        value = log.where(F.col("load_id") >= emptied).agg(F.max("max_trip_id")).first()[0]
         if value is not None:
             return int(value)
     return max_id(wh.read("trips"), "trip_id")
@@ -187,10 +189,10 @@ def write_plan(wh: Warehouse, plan: LoadPlan) -> None:
     wh.commit(plan.load_id, max(plan.base_trip_id, int(top[0] or 0)), int(top[1]))
 
 
-def load_warehouse(wh: Warehouse, lines: DataFrame,
-                   load_id: int | None = None) -> tuple[DataFrame, LoadPlan]:
+def load_warehouse(wh: Warehouse, lines: DataFrame, load_id: int | None = None,
+                   first_only: bool = False) -> tuple[DataFrame, LoadPlan]:
     """Run a load end to end; returns the per-item counts and the plan."""
-    plan = plan_load(wh, lines, load_id)
+    plan = plan_load(wh, lines, load_id, first_only)
     problems = check_plan(plan)
     if problems:
         raise LoadCheckFailed("; ".join(problems))

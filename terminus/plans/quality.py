@@ -169,6 +169,12 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, copies included, and smallest id of each table."""
+    return _union([df.agg(F.count("*").alias("rows"), F.min(PRIMARY_KEYS[name][0]).cast("long").alias("smallest_id"))
+                   .select(F.lit(name).alias("table_name"), "rows", "smallest_id") for name, df in tables.items()])
+
+
 def rewrite_distinct_trips(wh: Warehouse) -> None:
     """Rewrite the warehouse's trips with one row per trip id.
 

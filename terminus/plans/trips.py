@@ -75,3 +75,9 @@ def trips_for_group(trips: DataFrame, day, terminal_id: int, company_id: int) ->
 def active_groups_on_day(trips: DataFrame, day) -> DataFrame:
     """Distinct (terminal_id, company_id) with a trip arriving on ``day``."""
     return arriving_on(trips, day).select("terminal_id", "company_id").distinct()
+
+
+def copies_by_day(trips: DataFrame) -> DataFrame:
+    """Rows and distinct trips of each arrival day, and whether they are equally many."""
+    return (trips.groupBy("arrival_date").agg(F.count("*").alias("rows"), F.count_distinct("trip_id").alias("distinct_trips"))
+            .withColumn("known_unique", F.col("rows") == F.col("distinct_trips")))

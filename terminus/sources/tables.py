@@ -196,7 +196,7 @@ class Warehouse:
         load_id = self.next_load_id()
         for name, schema in WAREHOUSE_SCHEMAS.items():
             self.replace_table(name, self.spark.createDataFrame([], schema), load_id)
-        self.commit(load_id)
+        self.commit(load_id, max_trip_id=0)
 
     def read_side(self, name: str) -> DataFrame | None:
         """A side table (quarantine, logs) or None when it was never written."""
