@@ -148,11 +148,21 @@ def search(vectors: DataFrame, queries: Column, vector: str = "embedding", k: in
         if len(asked) and len(held):
             held = held.sort_values("vec_id")
             ids, points = held.vec_id.to_numpy(), np.stack(held.vector)
-            for query, point in zip(asked.vec_id, asked.vector):
-                scores = np.sqrt(((points - point) ** 2).sum(axis=1))
-                scores[ids == query] = np.inf
-                order = np.argsort(scores, kind="stable")[:k + 1]
-                found += [(query, i, s) for i, s in zip(ids[order], scores[order]) if s < np.inf]
+            squares = (points * points).sum(axis=1)
+            for start in range(0, len(asked), 256):
+                part = asked.iloc[start:start + 256]
+                # A matrix product gives squared distances up to rounding; only the nearest are worked out exactly.
+                wanted = np.stack(part.vector)
+                own = (wanted * wanted).sum(axis=1)[:, None]
+                rough = squares + own - 2 * wanted @ points.T
+                rough[part.vec_id.to_numpy()[:, None] == ids] = np.inf
+                last = min(k, len(ids)) - 1
+                limit = np.partition(rough, last, axis=1)[:, last:last + 1] + 1e-9 * (squares.max() + own)
+                for query, point, far in zip(part.vec_id, wanted, rough > limit):
+                    near = np.flatnonzero(~far & (ids != query))
+                    scores = np.sqrt(((points[near] - point) ** 2).sum(axis=1))
+                    order = np.argsort(scores, kind="stable")[:k]
+                    found += [(query, i, s) for i, s in zip(ids[near[order]], scores[order]) if s < np.inf]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     keys = ["list", "block"]
