@@ -82,17 +82,20 @@ def build_conversations(messages: DataFrame) -> DataFrame:
 
     A conversation is named after its first message, which has depth 0. Every
     round doubles the stretch of replies that is known, so a thread of a million
-    replies needs twenty rounds.
+    replies needs twenty rounds, and only replies that have not reached their
+    first message yet take part in the next one.
     """
     linked = stage(link_replies(messages), "replies")
-    up = linked.select("message_id", F.coalesce("parent", "message_id").alias("top"),
-                       F.col("parent").isNotNull().cast("long").alias("depth"))
-    moving = True
-    while moving:
-        above = up.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        joined = stage(up.join(above.where("more > 0"), "top", "left"), "threads")
-        moving = bool(joined.where("next IS NOT NULL").limit(1).count())
-        up = joined.select("message_id", F.coalesce("next", "top").alias("top"),
-                           (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+    columns = ["message_id", "top", "depth"]
+    first = linked.where("parent IS NULL").select("message_id", F.col("message_id").alias("top"), F.lit(0).cast("long").alias("depth"))
+    moving = linked.where("parent IS NOT NULL").select("message_id", F.col("parent").alias("top"), F.lit(1).cast("long").alias("depth"))
+    settled = moving.limit(0)
+    while not moving.isEmpty():
+        above = settled.unionByName(moving).select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
+        joined = stage(moving.join(above, "top", "left"), "threads")
+        settled = settled.unionByName(joined.where("next IS NULL").select(*columns))
+        moving = joined.where("next IS NOT NULL").select(
+            "message_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"))
+    up = first.unionByName(settled)
     return (linked.join(up, "message_id")
             .select(F.col("top").alias("conversation_id"), "depth", "message_id", "parent", "sent", "text"))
