@@ -3,10 +3,13 @@
 Vectors are kept in posting lists around centroids. A vector that lies about as
 near to several centroids is kept in each of their lists, so a search seldom
 misses neighbours just across a boundary. Centroids are few enough to stay in
-memory and are searched along a graph of near neighbours. A query reads the
-lists whose centroids are not much farther than the nearest one. Lists are
-balanced by cutting them into blocks of at most ``BLOCK_ROWS`` rows, so even a
-list of countless copies of one vector is read by many tasks.
+memory; vectors find theirs along a graph of near neighbours. A query reads the
+lists with the nearest centroids. How many it takes to find the neighbours grows
+with the number of lists and depends on the data, so it is measured: a bounded
+number of queries is compared with all vectors, and as many lists are read as
+hold the wanted share of their true neighbours. Lists are balanced by cutting
+them into blocks of at most ``BLOCK_ROWS`` rows, so even a list of countless
+copies of one vector is read by many tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +30,11 @@ BLOCK_ROWS = 4_000
 SAMPLE_ROWS = 40_000
 MOST_LISTS = 8_192
 LINKS = 16
+# Every query reads at least this many lists.
+LEAST_PROBES = 64
+# Queries compared with all vectors to measure how many lists must be read.
+MEASURED_QUERIES = 256
+FOUND = "query_id long, vec_id long, score double"
 
 
 def _nearest(points: np.ndarray, to: np.ndarray, k: int) -> np.ndarray:
@@ -108,6 +116,77 @@ def _lists(vectors: DataFrame, graph: CentroidGraph, width: int, ratio: float) -
     return vectors.select("vec_id", "vector").mapInPandas(assign, "vec_id long, vector array<double>, list int")
 
 
+def _probed(queries: DataFrame, graph: CentroidGraph, probes: int) -> DataFrame:
+    """Every query once for each of the ``probes`` lists with the nearest of all centroids."""
+    shared = queries.sparkSession.sparkContext.broadcast(graph.centroids)
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for whole in batches:
+            for start in range(0, len(whole), 512):
+                batch = whole.iloc[start:start + 512]
+                lists = _nearest(np.stack(batch.vector), shared.value, probes)
+                yield batch.iloc[np.repeat(np.arange(len(batch)), lists.shape[1])].assign(list=lists.ravel())
+
+    return queries.select("vec_id", "vector").mapInPandas(assign, "vec_id long, vector array<double>, list int")
+
+
+def _compare(asked: pd.DataFrame, held: pd.DataFrame, k: int) -> pd.DataFrame:
+    """query_id, vec_id and score of the ``k`` rows of ``held`` nearest to each row of ``asked``."""
+    found = []
+    if len(asked) and len(held):
+        held = held.sort_values("vec_id")
+        ids, points = held.vec_id.to_numpy(), np.stack(held.vector)
+        squares = (points * points).sum(axis=1)
+        for start in range(0, len(asked), 256):
+            part = asked.iloc[start:start + 256]
+            # A matrix product gives squared distances up to rounding; only the nearest are worked out exactly.
+            wanted = np.stack(part.vector)
+            own = (wanted * wanted).sum(axis=1)[:, None]
+            rough = squares + own - 2 * wanted @ points.T
+            rough[part.vec_id.to_numpy()[:, None] == ids] = np.inf
+            last = min(k, len(ids)) - 1
+            limit = np.partition(rough, last, axis=1)[:, last:last + 1] + 1e-9 * (squares.max() + own)
+            for query, point, far in zip(part.vec_id, wanted, rough > limit):
+                near = np.flatnonzero(~far & (ids != query))
+                scores = np.sqrt(((points[near] - point) ** 2).sum(axis=1))
+                order = np.argsort(scores, kind="stable")[:k]
+                found += [(query, i, s) for i, s in zip(ids[near[order]], scores[order]) if s < np.inf]
+    return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """query_id, rank, vec_id and score of the ``k`` best distinct rows of every query."""
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    return (found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
+
+
+def lists_to_read(vectors: DataFrame, queries: DataFrame, index: DataFrame, graph: CentroidGraph, k: int, recall: float) -> int:
+    """How many of the nearest lists hold the share ``recall`` of the true neighbours of ``queries``.
+
+    Measured on at most ``MEASURED_QUERIES`` of them, those with the smallest hashed ids.
+    """
+    if len(graph.centroids) <= LEAST_PROBES:
+        return LEAST_PROBES
+    asked = (queries.dropDuplicates(["vec_id"]).orderBy(F.xxhash64("vec_id"), "vec_id").limit(MEASURED_QUERIES)
+             .select("vec_id", "vector").toPandas())
+    if not len(asked):
+        return LEAST_PROBES
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield _compare(asked, batch, k)
+
+    true = _ranked(vectors.select("vec_id", "vector").mapInPandas(compare, FOUND), k)
+    held = index.select("vec_id", "list").join(F.broadcast(true.select("query_id", "vec_id")), "vec_id").distinct().toPandas()
+    order = _nearest(np.stack(asked.vector), graph.centroids, len(graph.centroids))
+    place = np.argsort(order, axis=1)
+    row = pd.Series(np.arange(len(asked)), asked.vec_id)
+    held["place"] = place[row[held.query_id].to_numpy(), held.list.to_numpy()]
+    needed = np.sort(held.groupby(["query_id", "vec_id"]).place.min().to_numpy()) + 1
+    return max(LEAST_PROBES, int(needed[int(np.ceil(recall * len(needed))) - 1])) if len(needed) else LEAST_PROBES
+
+
 def build_index(vectors: DataFrame, replicas: int = 4, ratio: float = 1.1) -> tuple[DataFrame, CentroidGraph | None]:
     """Posting lists (vec_id, vector, list) of all usable ``vectors``, written out, and their centroids."""
     rows = vectors.count()
@@ -118,55 +197,34 @@ def build_index(vectors: DataFrame, replicas: int = 4, ratio: float = 1.1) -> tu
 
 
 def search(vectors: DataFrame, queries: Column, vector: str = "embedding", k: int = 10,
-           replicas: int = 4, probes: int = 64, ratio: float = 1.25) -> DataFrame:
+           replicas: int = 4, recall: float = 0.95) -> DataFrame:
     """The ``k`` nearest vectors of every query: query_id, rank, vec_id and score.
 
     ``queries`` is a condition on vec_id; candidates are all rows but the query's
-    own. The score is the Euclidean distance in double precision; equal distances
-    are ranked by vec_id. Vectors that are null, all zero or have a null or
-    non-finite component take no part, nor do those of another length than most;
-    rows that repeat an id and a vector count once.
+    own. ``recall`` is the share of true neighbours to find, as measured on some
+    of the queries. The score is the Euclidean distance in double precision; equal
+    distances are ranked by vec_id. Vectors that are null, all zero or have a null
+    or non-finite component take no part, nor do those of another length than
+    most; rows that repeat an id and a vector count once.
     """
     clean = vectors.select("vec_id", F.col(vector).cast("array<double>").alias("vector")).where(
         F.col("vec_id").isNotNull() & usable(F.col("vector")))
     usual = clean.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
     clean = clean.where(F.size("vector") == (usual[0] if usual else 0))
     index, graph = build_index(clean, replicas, ratio=1.1)
-    result = "query_id long, vec_id long, score double"
     if graph is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    probes = lists_to_read(clean, clean.where(queries), index, graph, k, recall)
 
     # One row per list; there are at most MOST_LISTS.
     sizes = index.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     blocks = lambda: F.broadcast(sizes.select(F.col("list").alias("list"), F.col("blocks").alias("blocks")))
     cut = index.join(blocks(), "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-    asked = _lists(clean.where(queries), graph, probes, ratio).join(blocks(), "list").withColumn(
+    asked = _probed(clean.where(queries), graph, probes).join(blocks(), "list").withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def nearest(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(asked) and len(held):
-            held = held.sort_values("vec_id")
-            ids, points = held.vec_id.to_numpy(), np.stack(held.vector)
-            squares = (points * points).sum(axis=1)
-            for start in range(0, len(asked), 256):
-                part = asked.iloc[start:start + 256]
-                # A matrix product gives squared distances up to rounding; only the nearest are worked out exactly.
-                wanted = np.stack(part.vector)
-                own = (wanted * wanted).sum(axis=1)[:, None]
-                rough = squares + own - 2 * wanted @ points.T
-                rough[part.vec_id.to_numpy()[:, None] == ids] = np.inf
-                last = min(k, len(ids)) - 1
-                limit = np.partition(rough, last, axis=1)[:, last:last + 1] + 1e-9 * (squares.max() + own)
-                for query, point, far in zip(part.vec_id, wanted, rough > limit):
-                    near = np.flatnonzero(~far & (ids != query))
-                    scores = np.sqrt(((points[near] - point) ** 2).sum(axis=1))
-                    order = np.argsort(scores, kind="stable")[:k]
-                    found += [(query, i, s) for i, s in zip(ids[near[order]], scores[order]) if s < np.inf]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+        return _compare(asked, held, k)
 
     keys = ["list", "block"]
-    found = asked.groupBy(*keys).cogroup(cut.groupBy(*keys)).applyInPandas(nearest, result).distinct()
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return _ranked(asked.groupBy(*keys).cogroup(cut.groupBy(*keys)).applyInPandas(nearest, FOUND), k)

@@ -181,6 +181,21 @@ def test_search_against_brute_force(spark):
     assert vectors.search(table.where("vec_id > 1999"), F.lit(True)).count() == 0
 
 
+def test_search_in_over_a_thousand_lists(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LIST_ROWS", 10)
+    points = np.random.default_rng(2).normal(size=(12000, 24))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = collections.defaultdict(set)
+    for r in vectors.search(table, F.col("vec_id") % 100 == 0).collect():
+        found[r.query_id].add(r.vec_id)
+    hits = 0
+    for query in range(0, 12000, 100):
+        distance = ((points - points[query]) ** 2).sum(axis=1)
+        distance[query] = np.inf
+        hits += len(found[query] & set(np.argsort(distance)[:10].tolist()))
+    assert hits >= 0.9 * 1200
+
+
 def test_quality_counts_and_verdicts(spark, docs):
     repeated = " ".join(["a b c d"] * 20)
     more = spark.createDataFrame([(20, repeated, "", "", ""), (21, "x\nx\n \n \nx | y", "", "", ""),
