@@ -2,20 +2,23 @@
 
 Mail and forum messages repeat what they answer behind ``>`` marks, one more for
 each time it was quoted before. Every message is cut into passages of one quote
-level. A passage quoted at the first level is looked up, by a hash of its
-normalised text, among the passages that messages wrote themselves; the message
-that first wrote it is the one answered. Following these links to the first
-message gives conversations in reply order, each text stored once, without
-quotes.
-
-All work is done by built-in DataFrame functions. A passage that countless
-messages share is reduced to its first writer before it is joined, so it never
-multiplies rows.
+level. What it quotes is looked up, by hashes of the normalised text, among what
+earlier messages wrote themselves: each passage, all passages of the level
+together, and these with what they quoted in turn. Greetings and signatures are
+written by many, so what the fewest have written decides, and of its writers the
+latest before the reply.
+Following these links to the first message gives conversations in reply order,
+each text stored once, without quotes.
+
+All work is done by built-in DataFrame functions. Writers and quoters of a
+passage are sorted into one sequence, in which every quoter sees the last writer
+before it, so a passage that countless messages share never multiplies rows. The
+sequence is cut into ranges of equal size, so it does not end up in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terminus.llm.words import let
@@ -52,29 +55,73 @@ def passages(text: Column) -> Column:
 
 def passage_key(text: Column) -> Column:
     """Hash of a passage without regard to white space and letter case, so re-wrapped lines still match."""
-    return F.unhex(F.sha2(F.lower(F.regexp_replace(text, r"\s+", "")), 256))
+    return F.unhex(F.md5(F.lower(F.regexp_replace(text, r"\s+", ""))))
+
+
+def quote_keys(parts: Column) -> Column:
+    """Array of ``level`` and ``key`` by which a message's passages are recognised when they are quoted.
+
+    Each level has the keys of its passages, of all of them together, and of
+    these with all passages of the next level.
+    """
+    def keys(level: Column) -> Column:
+        texts = lambda n: F.transform(F.filter(parts, lambda p: p.level == n), lambda p: p.text)
+        whole = F.array_join(texts(level), "\n")
+        quoted = F.array_join(texts(level + 1), "\n")
+        found = F.concat(texts(level), F.array(whole), F.when(quoted != "", F.array(F.concat(whole, F.lit("\0"), quoted)))
+                         .otherwise(F.array().cast("array<string>")))
+        return F.transform(F.array_distinct(F.transform(F.array_distinct(found), passage_key)),
+                           lambda key: F.struct(level.alias("level"), key.alias("key")))
+
+    return F.flatten(F.transform(F.array_distinct(F.transform(parts, lambda p: p.level)), keys))
+
+
+def last_writers(keys: DataFrame) -> DataFrame:
+    """at, level, writer and writers of every quoted key that an earlier message wrote.
+
+    ``keys`` has key, level (0 for what a message wrote itself) and at (a message's
+    place in time). ``writer`` is the last place before ``at`` where the key was
+    written, ``writers`` how often it was until then.
+    """
+    # A message's own writing comes after its quotes, which therefore never find it.
+    ranges = stage(keys.repartitionByRange("key", "at", F.col("level") == 0)
+                   .withColumn("range", F.spark_partition_id()), "passage-ranges")
+    wrote = F.when(F.col("level") == 0, F.col("at"))
+    so_far = (Window.partitionBy("range", "key").orderBy("at", F.col("level") == 0)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Only the first and last key of a range can go on in another one.
+    ends = (ranges.groupBy("range").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+            .select(F.explode(F.array("low", "high")).alias("key")).distinct())
+    earlier = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ranges.join(F.broadcast(ends), "key").groupBy("range", "key").agg(F.max(wrote).alias("w"), F.count(wrote).alias("n"))
+              .select("range", "key", F.max("w").over(earlier).alias("earlier_writer"), F.sum("n").over(earlier).alias("earlier_writers")))
+    return (ranges.withColumns({"writer": F.max(wrote).over(so_far), "writers": F.count(wrote).over(so_far)})
+            .where("level = 1").join(F.broadcast(before), ["range", "key"], "left")
+            .select("at", "level", F.coalesce("writer", "earlier_writer").alias("writer"),
+                    (F.col("writers") + F.coalesce("earlier_writers", F.lit(0))).alias("writers"))
+            .where("writer IS NOT NULL"))
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
     """message_id, sent, text (without quotes) and parent of every message.
 
     ``messages`` has message_id, sent (any order of time) and text. The parent is
-    the first writer of the first passage that is quoted at level one and was
-    written by an earlier message; null if there is none. Rows that repeat an id
-    count once.
+    an earlier message that wrote what is quoted at the first level: of all keys
+    of that level the one with the fewest writers
+    decides, then how many keys name a message, then the later one. It is null if
+    nothing quoted was written before. Rows that repeat an id count once.
     """
     once = messages.select("message_id", "sent", "text").where("message_id IS NOT NULL").dropDuplicates(["message_id"])
-    parted = stage(once.select("message_id", "sent", passages(F.col("text")).alias("passages")), "passages")
-    when = F.struct(F.col("sent"), F.col("message_id"))
-    own = F.filter("passages", lambda p: p.level == 0)
-    written = (parted.select(when.alias("at"), F.explode(own).alias("p")).groupBy(passage_key(F.col("p.text")).alias("key"))
-               .agg(F.min("at").alias("writer")))
-    quoted = (parted.select(when.alias("at"), F.posexplode(F.filter("passages", lambda p: p.level == 1)).alias("n", "p"))
-              .select("at", "n", passage_key(F.col("p.text")).alias("key")))
-    parents = (quoted.join(written, "key").where("writer < at").groupBy(F.col("at.message_id").alias("message_id"))
-               .agg(F.min_by("writer.message_id", "n").alias("parent")))
+    own = lambda parts: F.array_join(F.transform(F.filter(parts, lambda p: p.level == 0), lambda p: p.text), "\n\n")
+    parted = stage(once.select("message_id", "sent", let(passages(F.col("text")), lambda parts: F.struct(
+        own(parts).alias("text"), quote_keys(parts).alias("keys"))).alias("m")).select("message_id", "sent", "m.*"), "passages")
+    keys = parted.select(F.struct("sent", "message_id").alias("at"), F.explode("keys").alias("k")).select("at", "k.*")
+    named = (last_writers(keys).groupBy(F.col("at.message_id").alias("message_id"), "level", "writer")
+             .agg(F.min("writers").alias("writers"), F.count("*").alias("votes")))
+    parents = named.groupBy("message_id").agg(
+        F.max(F.struct(-F.col("level"), -F.col("writers"), "votes", "writer")).alias("best"))
     return (parted.join(parents, "message_id", "left")
-            .select("message_id", "sent", F.array_join(F.transform(own, lambda p: p.text), "\n\n").alias("text"), "parent"))
+            .select("message_id", "sent", "text", F.col("best.writer.message_id").alias("parent")))
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:

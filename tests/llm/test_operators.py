@@ -159,6 +159,30 @@ def test_conversations_from_quotes(spark):
     assert found["m3"].text == "Fine." and found["m1"].text == "Shall we meet?\nAt noon." and found["m4"].text == ""
 
 
+def parents_of(spark, mail):
+    table = spark.createDataFrame(mail, "message_id string, sent int, text string")
+    return {r.message_id: r.parent for r in quotes.link_replies(table).collect()}
+
+
+def test_common_passages_do_not_tear_threads_apart(spark):
+    # Invented mail: greetings and thanks recur in unrelated threads.
+    mail = [("a1", 1, "Hello all,\n\nthe roof leaks."), ("b1", 2, "Hello all,\n\nlunch is at one."), ("a2", 3, "Thanks.\n\n> the roof leaks."),
+            ("b2", 4, "Good.\n\n> Hello all,\n>\n> lunch is at one."), ("b3", 5, "Thanks.\n\n> Good."),
+            ("a3", 6, "Bye.\n\n> Thanks.\n>\n> > the roof leaks."), ("b4", 7, "Thanks.\n\n> Thanks.")]
+    assert parents_of(spark, mail) == {"a1": None, "b1": None, "a2": "a1", "b2": "b1", "b3": "b2", "a3": "a2", "b4": "b3"}
+
+
+def test_last_writer_of_a_passage_that_fills_many_ranges(spark):
+    # Invented mail: everybody writes the same line, every third message quotes it.
+    mail = [(f"m{i:04}", i, "> Thanks." if i % 3 == 2 else "Thanks.") for i in range(3000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = parents_of(spark, mail)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert all(found[f"m{i:04}"] == (f"m{i - 1:04}" if i % 3 == 2 else None) for i in range(3000))
+
+
 def test_search_against_brute_force(spark):
     draw = np.random.default_rng(1)
     points = draw.normal(size=(1500, 8))
