@@ -6,7 +6,8 @@ level. What it quotes is looked up, by hashes of the normalised text, among what
 earlier messages wrote themselves: each passage, all passages of the level
 together, and these with what they quoted in turn. Greetings and signatures are
 written by many, so what the fewest have written decides, and of its writers the
-latest before the reply.
+latest before the reply. If nobody wrote what is quoted at the first level, the
+answered message is missing and the next level names the one before it.
 Following these links to the first message gives conversations in reply order,
 each text stored once, without quotes.
 
@@ -96,7 +97,7 @@ def last_writers(keys: DataFrame) -> DataFrame:
     before = (ranges.join(F.broadcast(ends), "key").groupBy("range", "key").agg(F.max(wrote).alias("w"), F.count(wrote).alias("n"))
               .select("range", "key", F.max("w").over(earlier).alias("earlier_writer"), F.sum("n").over(earlier).alias("earlier_writers")))
     return (ranges.withColumns({"writer": F.max(wrote).over(so_far), "writers": F.count(wrote).over(so_far)})
-            .where("level = 1").join(F.broadcast(before), ["range", "key"], "left")
+            .where("level > 0").join(F.broadcast(before), ["range", "key"], "left")
             .select("at", "level", F.coalesce("writer", "earlier_writer").alias("writer"),
                     (F.col("writers") + F.coalesce("earlier_writers", F.lit(0))).alias("writers"))
             .where("writer IS NOT NULL"))
@@ -106,8 +107,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """message_id, sent, text (without quotes) and parent of every message.
 
     ``messages`` has message_id, sent (any order of time) and text. The parent is
-    an earlier message that wrote what is quoted at the first level: of all keys
-    of that level the one with the fewest writers
+    an earlier message that wrote what is quoted at the lowest level at which
+    there is one: of all keys of that level the one with the fewest writers
     decides, then how many keys name a message, then the later one. It is null if
     nothing quoted was written before. Rows that repeat an id count once.
     """

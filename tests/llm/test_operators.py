@@ -183,6 +183,13 @@ def test_last_writer_of_a_passage_that_fills_many_ranges(spark):
     assert all(found[f"m{i:04}"] == (f"m{i - 1:04}" if i % 3 == 2 else None) for i in range(3000))
 
 
+def test_reply_to_a_missing_message_joins_the_one_before(spark):
+    # Invented mail: the message that said "Yes." is missing.
+    mail = [("m1", 1, "Shall we meet?"), ("m3", 3, "Fine.\n\n> Yes.\n>\n> > Shall we meet?"),
+            ("m5", 5, "So be it.\n\n> Never seen.\n>\n> > Nor this.\n> >\n> > > Fine.")]
+    assert parents_of(spark, mail) == {"m1": None, "m3": "m1", "m5": "m3"}
+
+
 def test_search_against_brute_force(spark):
     draw = np.random.default_rng(1)
     points = draw.normal(size=(1500, 8))
