@@ -22,8 +22,6 @@ from terminus.operators.stage import stage
 
 WILDCARD = "*"
 LONGEST_NAME = 32
-# Deeper segments count as one wildcard, so the tree has this many levels.
-DEPTH = 6
 
 
 def host_of(url: Column) -> Column:
@@ -51,19 +49,19 @@ def rule_for(host: Column, path: Column, rules: Sequence[str]) -> Column:
 
 
 def _template(path: Column) -> Column:
-    """Segments of a path with the variable ones as wildcards, at most ``DEPTH`` of them."""
+    """Segments of a path with the variable ones as wildcards."""
     segments = F.filter(F.split(path, "/"), lambda s: s != "")
-    general = F.transform(segments, lambda s: F.when(
+    return F.transform(segments, lambda s: F.when(
         s.rlike(r"\d") | (F.length(s) > LONGEST_NAME), WILDCARD).otherwise(s))
-    return F.when(F.size(general) <= DEPTH, general).otherwise(
-        F.concat(F.slice(general, 1, DEPTH - 1), F.array(F.lit(WILDCARD))))
 
 
 def judge_templates(counts: DataFrame, least: int, strength: float, apart: float) -> DataFrame:
     """Final template and purity of each raw one.
 
     ``counts`` has host, raw (segments), labelled and good. The tree is built from
-    the root down, one grouped pass for each level.
+    the root down, one grouped pass for each level, but only where a branch has
+    ``least`` labelled pages. Below that no segment can get a node of its own, so
+    the rest of its paths are wildcards, whose purity is worked out at the end.
     """
     total = counts.agg(F.sum("good"), F.sum("labelled")).first()
     prior = (total[0] or 0) / total[1] if total[1] else 1.0
@@ -71,24 +69,37 @@ def judge_templates(counts: DataFrame, least: int, strength: float, apart: float
     hosts = counts.groupBy("host").agg(F.sum("good").alias("g"), F.sum("labelled").alias("n"))
     tree = stage(counts.join(hosts, "host").select(
         "host", "raw", "labelled", "good", F.array().cast("array<string>").alias("template"),
-        smoothed(F.col("g"), F.col("n"), F.lit(prior)).alias("purity")), "url-tree")
-    for level in range(tree.agg(F.max(F.size("raw"))).first()[0] or 0):
-        here = tree.withColumn("segment", F.get("raw", F.lit(level)))
-        children = here.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(
+        smoothed(F.col("g"), F.col("n"), F.lit(prior)).alias("purity"), F.col("n").alias("known")), "url-tree")
+    splits = (F.col("known") >= least) & (F.size("raw") > F.size("template"))
+    settled, moving = tree.where(~splits), tree.where(splits)
+    while not moving.isEmpty():
+        here = moving.withColumn("segment", F.get("raw", F.size("template")))
+        children = here.groupBy("host", "template", "segment").agg(
             F.sum("good").alias("g"), F.sum("labelled").alias("n"), F.first("purity").alias("parent"))
         spread = F.sqrt(F.greatest(F.col("parent") * (1 - F.col("parent")), F.lit(1e-4)) / F.col("n"))
         distinct = (F.col("segment") != WILDCARD) & (F.col("n") >= least) & (
             F.abs(F.col("g") / F.col("n") - F.col("parent")) > apart * spread)
         named = children.withColumn("branch", F.when(distinct, F.col("segment")).otherwise(WILDCARD))
         branches = named.groupBy("host", "template", "branch").agg(
-            smoothed(F.sum("g"), F.sum("n"), F.first("parent")).alias("branch_purity"))
+            smoothed(F.sum("g"), F.sum("n"), F.first("parent")).alias("branch_purity"), F.sum("n").alias("branch_known"))
         known = named.select("host", "template", "segment", "branch").join(branches, ["host", "template", "branch"])
-        tree = stage(here.join(known, ["host", "template", "segment"], "left").select(
-            "host", "raw", "labelled", "good",
-            F.when(F.col("branch").isNull(), F.col("template"))
-            .otherwise(F.concat("template", F.array("branch"))).alias("template"),
-            F.coalesce("branch_purity", "purity").alias("purity")), "url-tree")
-    return tree.select("host", "raw", F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"), "purity")
+        tree = stage(here.join(known, ["host", "template", "segment"]).select(
+            "host", "raw", "labelled", "good", F.concat("template", F.array("branch")).alias("template"),
+            F.col("branch_purity").alias("purity"), F.col("branch_known").alias("known")), "url-tree")
+        settled, moving = settled.unionByName(tree.where(~splits)), tree.where(splits)
+
+    # Fewer than ``least`` labelled pages are listed for a branch.
+    reached, length = F.size("template"), F.size("raw")
+    marks = settled.where((length > reached) & (F.col("labelled") > 0)).groupBy("host", "template").agg(
+        F.collect_list(F.struct(length.alias("length"), "good", "labelled")).alias("marks"))
+    last = F.least(length, F.array_max(F.transform("marks", lambda m: m.length)))
+    deeper = lambda level, name: F.aggregate(F.filter("marks", lambda m: m.length > level), F.lit(0).cast("long"),
+                                             lambda n, m: n + m[name])
+    purity = F.aggregate(F.sequence(reached, last - 1), F.col("purity"),
+                         lambda p, level: smoothed(deeper(level, "good"), deeper(level, "labelled"), p))
+    return settled.join(marks, ["host", "template"], "left").select(
+        "host", "raw", F.concat(F.lit("/"), F.array_join(F.concat("template", F.array_repeat(F.lit(WILDCARD), length - reached)), "/"))
+        .alias("template"), F.when(F.col("marks").isNotNull() & (length > reached), purity).otherwise(F.col("purity")).alias("purity"))
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, block: Sequence[str] = (), allow: Sequence[str] = (),

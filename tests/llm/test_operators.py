@@ -289,6 +289,15 @@ def test_url_rules_and_templates(spark):
     assert (found[202].rule, found[203].rule, found[203].verdict, found[204].rule) == (None, "example.net/en/", "allow", "net/")
 
 
+def test_deep_branches_are_told_apart(spark):
+    deep = "/".join(["deeper"] * 200)
+    rows = [(i, f"http://a.example/a/b/c/d/e/{'spam' if i % 2 else 'news'}/x") for i in range(100)] + [(100, f"http://a.example/{deep}")]
+    labels = spark.createDataFrame([(i, i % 2 == 0) for i in range(80)], "page_id long, good boolean")
+    found = {r.page_id: r for r in urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), labels).collect()}
+    assert all(found[i].verdict == ("block" if i % 2 else "allow") for i in range(100))
+    assert found[1].template == "/*/*/*/*/*/spam/*" and found[100].template.count("*") == 200
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, "w " * (1 + i % 7), "abc"[i % 3] if i % 3 or i < 300 else None) for i in range(3000)]
     table = spark.createDataFrame([*rows, (9999, None, "a")], "doc_id long, text string, source string").withColumn("target", F.lit("x"))
