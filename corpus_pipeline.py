@@ -14,8 +14,10 @@ from terminus.llm import language, mixing, neardup, packing, quality, queries
 from terminus.operators.stage import stage
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id, null or not, and text are among ``kept`` (doc_id and text_key)."""
+    kept = kept.select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_text"))
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.xxhash64("text") == F.col("_kept_text")), "left_semi")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -139,7 +139,7 @@ def _candidate_groups(classes: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, similarity: int = 75) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept of every row of ``docs``.
+    """doc_id, text_key (a hash of the text), n_shingles, component_id and kept of every row of ``docs``.
 
     Two documents are linked if their sets' intersection is at least
     ``similarity`` percent of their union; component_id is the smallest doc_id
@@ -173,6 +173,6 @@ def near_duplicates(docs: DataFrame, similarity: int = 75) -> DataFrame:
     resolved = (classes.select("set_key", "doc_id").join(components, F.col("doc_id") == F.col("node"), "left")
                 .select("set_key", F.coalesce("component", "doc_id").alias("component_id")))
     component = F.coalesce("component_id", "doc_id")
-    return (signed.select("doc_id", "n_shingles", "set_key").join(resolved, "set_key", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
+    return (signed.select("doc_id", "text_key", "n_shingles", "set_key").join(resolved, "set_key", "left")
+            .select("doc_id", "text_key", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

@@ -53,7 +53,7 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates of every document; the one with the smallest id is kept."""
-    return neardup.near_duplicates(table(spark, folder, "documents"))
+    return neardup.near_duplicates(table(spark, folder, "documents")).drop("text_key")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

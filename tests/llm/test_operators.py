@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from terminus.llm import (archive, components, extraction, language, mixing, neardup, packing, quality, quotes, urls,
                           vectors)
 
@@ -298,6 +299,17 @@ def test_deep_branches_are_told_apart(spark):
     assert found[1].template == "/*/*/*/*/*/spam/*" and found[100].template.count("*") == 200
 
 
+def test_stages_keep_documents_without_id_and_judge_each_text(spark, monkeypatch):
+    good, other, bad = prose(1, 200), prose(2, 200), "a b c d " * 20
+    table = spark.createDataFrame([(1, good), (2, other), (2, bad), (None, prose(3, 200)), (None, bad)], "doc_id long, text string")
+    monkeypatch.setattr(corpus_pipeline.queries, "trusted_documents", lambda spark, folder: table.select("doc_id").where("false"))
+    found = corpus_pipeline.good_quality(spark, table, "").collect()
+    assert {(r.doc_id, r.text) for r in found} == {(1, good), (2, other), (None, prose(3, 200))}
+    table = spark.createDataFrame([(1, good), (2, good), (2, other), (None, prose(3, 200))], "doc_id long, text string")
+    found = corpus_pipeline.one_of_each_group(spark, table, "").collect()
+    assert {(r.doc_id, r.text) for r in found} == {(1, good), (2, other), (None, prose(3, 200))}
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, "w " * (1 + i % 7), "abc"[i % 3] if i % 3 or i < 300 else None) for i in range(3000)]
     table = spark.createDataFrame([*rows, (9999, None, "a")], "doc_id long, text string, source string").withColumn("target", F.lit("x"))
