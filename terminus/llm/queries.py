@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terminus.llm import archive, extraction, language, mixing, neardup, packing, quality, urls, vectors
+from terminus.llm import archive, extraction, language, merkle, mixing, neardup, packing, quality, urls, vectors
 from terminus.operators.stage import stage
 from terminus.session import scratch_path
 
@@ -95,3 +95,21 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document a mix takes whose sources weigh 3, 1 and 2 in turn."""
     return mixing.mix(table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def verify_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every document against the manifest of all documents, after some lengths were tampered with.
+
+    Where seven divides the checksum of a document's id, its length is found one larger.
+    """
+    def found(n_chars):
+        return merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    tampered = F.col("n_chars").isNotNull() & (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0)
+    longer = F.col("n_chars").cast("decimal(20,0)") + 1
+    rows = table(spark, folder, "documents").select(
+        F.col("lang").alias("group"), F.col("doc_id").alias("key"), found(F.col("n_chars")).alias("digest"),
+        F.when(tampered, found(longer)).alias("changed"))
+    return merkle.verify(rows).select(
+        F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root",
+        F.col("proof").alias("proof_sha256"), "folded_root", "verified", F.coalesce(F.size("copies"), F.lit(0)).alias("copied_nodes"))
