@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terminus.llm import archive, extraction, language, merkle, mixing, neardup, packing, quality, urls, vectors
+from terminus.llm import archive, audit, extraction, language, merkle, mixing, neardup, packing, quality, urls, vectors
 from terminus.operators.stage import stage
 from terminus.session import scratch_path
 
@@ -113,3 +113,8 @@ def verify_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return merkle.verify(rows).select(
         F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root",
         F.col("proof").alias("proof_sha256"), "folded_root", "verified", F.coalesce(F.size("copies"), F.lit(0)).alias("copied_nodes"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language, step by step in every order."""
+    return audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
