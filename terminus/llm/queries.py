@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terminus.llm import archive, audit, extraction, language, merkle, mixing, neardup, packing, quality, urls, vectors
+from terminus.llm import archive, audit, extraction, language, merkle, mixing, neardup, packing, quality, simhash, urls, vectors
 from terminus.operators.stage import stage
 from terminus.session import scratch_path
 
@@ -118,3 +118,8 @@ def verify_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
     """What five filters remove from each language, step by step in every order."""
     return audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def group_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by fingerprints that differ in at most three bits."""
+    return simhash.near_duplicates(table(spark, folder, "documents"))
