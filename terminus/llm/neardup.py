@@ -98,8 +98,10 @@ def sign(docs: DataFrame) -> DataFrame:
                 "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                 "keys": [signature_keys(s).view(np.int64) if len(s) else None for s in sets]})
 
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInPandas(
-        signed, "doc_id long, text_key long, n_shingles long, set_key binary, keys array<long>")
+    # Ids travel as text: a null among them would turn the others into inexact floats.
+    return (docs.select(F.col("doc_id").cast("string"), F.xxhash64("text").alias("text_key"), "text")
+            .mapInPandas(signed, "doc_id string, text_key long, n_shingles long, set_key binary, keys array<long>")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def _links(ids: np.ndarray, sets: list[np.ndarray], sides: np.ndarray, similarity: int) -> pd.DataFrame:

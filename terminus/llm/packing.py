@@ -12,12 +12,12 @@ window can be short.
 from __future__ import annotations
 
 import functools
-import os
-import re
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,70 +26,31 @@ from terminus.operators.lookup import small_side
 from terminus.operators.stage import stage
 
 END_TOKEN = 0
-# Distinct words whose tokens a Python worker remembers: about 140 MB.
-REMEMBERED_WORDS = 700_000
-SPACE_RUN = re.compile(r"\s[ \n]")
+# How byte-level vocabularies of this kind part a text before merging: contractions, letters, digits, signs, white space.
+PIECES = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
 
 
-class WordwiseEncoder:
-    """Token ids of whole texts as little-endian 32-bit bytes, remembering words.
+@functools.cache
+def encoder(tokenizer_file: str) -> tiktoken.Encoding:
+    """The tokenizer of a byte-level BPE file, in a form that encodes several times faster.
 
-    A byte-level tokenizer always starts a token where a space or line end follows
-    another character, so the ids of a text are the ids of the stretches between
-    such places, and most of these words have been met before. A text's new words
-    are encoded in one go and parted at the tokens that start with white space. The
-    few texts with two white-space characters in a row are encoded whole.
+    The file writes each byte as a printable character: those that are printable
+    in Latin-1 as themselves, the others as the characters from 256 on. A token's id is
+    also its rank among the merges.
     """
-
-    def __init__(self, tokenizer_file: str):
-        # Spark runs a worker per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        # Words that follow a space are kept without it, those that follow a line end with it.
-        self.known: dict[str, bytes] = {}
-        self.first_words: dict[str, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab()
-        self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        # The byte-level alphabet writes a space as \u0120 and a line end as \u010a.
-        self.starts_word[[i for token, i in vocabulary.items() if token[:1] in ("\u0120", "\u010a")]] = True
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember words that follow a space or line end."""
-        spaced = [word if word[:1] == "\n" else " " + word for word in words]
-        ids = self._encode("".join(spaced))
-        starts = (np.flatnonzero(self.starts_word[ids]) * 4).tolist()
-        if len(starts) == len(words) and not any(word[-1].isspace() for word in spaced):
-            data = ids.tobytes()
-            self.known.update((word, data[i:j]) for word, i, j in zip(words, starts, [*starts[1:], len(data)]))
-        else:
-            self.known.update((word, self._encode(x).tobytes()) for word, x in zip(words, spaced))
-
-    def __call__(self, text: str) -> bytes:
-        if SPACE_RUN.search(text):
-            return self._encode(text).tobytes()
-        first, *words = text.replace("\n", " \n").split(" ")
-        found = [self.first_words.get(first), *map(self.known.get, words)]
-        if None in found:
-            if len(self.known) + len(self.first_words) > REMEMBERED_WORDS:
-                self.known.clear()
-                self.first_words.clear()
-            if first not in self.first_words:
-                self.first_words[first] = self._encode(first).tobytes()
-            if new := list(set(words).difference(self.known)):
-                self._learn(new)
-            found = [self.first_words[first], *map(self.known.__getitem__, words)]
-        return b"".join(found)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        described = json.load(file)
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {token["content"]: token["id"] for token in described["added_tokens"]}
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in described["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
 
-@functools.cache
-def encoder(tokenizer_file: str) -> WordwiseEncoder:
-    """The worker's encoder, which keeps what it remembers from one task to the next."""
-    return WordwiseEncoder(tokenizer_file)
+def encode(text: str | None, tokenizer_file: str) -> bytes:
+    """Token ids of a text and the end token, as little-endian 32-bit numbers."""
+    return np.array([*encoder(tokenizer_file).encode(text or "", allowed_special="all"), END_TOKEN], "<u4").tobytes()
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -98,17 +59,19 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     Returns doc_id, ids (binary, four bytes a token, end token included),
     doc_tokens, part and part_offset.
     """
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode_text, part, offset = encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, offset = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [encode_text(text or "") + END_TOKEN.to_bytes(4, "little") for text in batch.text]
+            ids = [encode(text, tokenizer_file) for text in batch.text]
             tokens = pd.Series([len(x) // 4 for x in ids], dtype="int64")
             yield pd.DataFrame({"doc_id": batch.doc_id, "ids": ids, "doc_tokens": tokens, "part": part,
                                 "part_offset": offset + tokens.cumsum() - tokens})
             offset += int(tokens.sum())
 
-    return docs.select("doc_id", "text").mapInPandas(
-        encode, "doc_id long, ids binary, doc_tokens long, part int, part_offset long")
+    # Ids travel as text: a null among them would turn the others into inexact floats.
+    return (docs.select(F.col("doc_id").cast("string"), "text")
+            .mapInPandas(encoded, "doc_id string, ids binary, doc_tokens long, part int, part_offset long")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def pack(docs: DataFrame, tokenizer_file: str, window: int = 1024) -> DataFrame:

@@ -85,7 +85,7 @@ def likeness_weights(docs: DataFrame, trusted: DataFrame, limit: int = TRUSTED_L
 def rate_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Counts, score and verdict of every row of ``docs``.
 
-    Returns doc_id, text_key (a hash of the text), n_words, word_chars (code points in words), n_symbols,
+    Returns doc (the row itself), doc_id, n_words, word_chars (code points in words), n_symbols,
     n_dup_lines (lines with a word that equal an earlier line), n_repeat_words
     (words in three-word windows found twice or more), base_failed (fewer than
     50 words, or over half of them repeated), score and kept. ``trusted`` holds
@@ -105,13 +105,13 @@ def rate_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRES
         repeated_words(keys).cast("long").alias("n_repeat_words"),
         (likeness(keys) / F.greatest(2 * F.size(keys), F.lit(1))).alias("score")))
     n, repeated = F.col("n_words"), F.col("m.n_repeat_words")
-    rated = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), text.alias("text"), words_of(text).alias("words"))
-            .select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"),
+    rated = (docs.select(F.struct("*").alias("doc"), "doc_id", text.alias("text"), words_of(text).alias("words"))
+            .select("doc", "doc_id", F.size("words").cast("long").alias("n_words"),
                     F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
                     F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
                     let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
                     measured.alias("m"))
-            .select("doc_id", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words",
+            .select("doc", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words",
                     ((n < MIN_WORDS) | (100 * repeated > 50 * n)).alias("base_failed"), "m.score")
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)))
     spark.sql(f"DROP TEMPORARY VARIABLE {name}")

@@ -270,11 +270,11 @@ def test_packing_keeps_every_token(docs):
 
 
 @pytest.mark.parametrize("text", ["a  b", " a", "a ", "a\n b", "a \n b", "a   b\t c", "it's  <|endoftext|> x", "a  b", "\x1c a"])
-def test_words_are_encoded_like_whole_texts(text):
+def test_tokens_are_those_of_the_tokenizer_file(text):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(packing.WordwiseEncoder(path)(text), "<u4").tolist() == want
+    assert np.frombuffer(packing.encode(text, path), "<u4").tolist() == [*want, 0]
 
 
 def test_url_rules_and_templates(spark):
