@@ -29,8 +29,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or read unlike the trusted ones."""
-    rated = quality.rate_documents(docs, queries.trusted_documents(spark, sf_dir))
-    return _only(docs, rated.where("kept"))
+    return quality.rate_documents(docs, queries.trusted_documents(spark, sf_dir)).where("kept").select("doc.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
