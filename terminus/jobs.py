@@ -11,6 +11,7 @@ so a run never touches the snapshot it reads.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from terminus.sources import files
 from terminus.sources.feed import read_arrival_lines
 from terminus.sources.feed import scan_arrival_lines as _scan
 from terminus.sources.schema import CONTENT_FIELDS
-from terminus.sources.tables import Warehouse, read_table
+from terminus.sources.tables import UNIQUE_DAYS, Warehouse, read_table
 from terminus.streaming import jobs as streaming_jobs
 
 # Defaults of the parameterised jobs: a representative day and group of the
@@ -203,9 +204,10 @@ def stats_drift(spark, source_dir):
 
 
 def _refresh(wh: Warehouse, days, as_of) -> DataFrame:
-    merged = daily.refresh_days(wh.read("trips"), wh.read("daily_stats"), days, as_of)
+    load_id = wh.next_load_id()
+    merged = daily.refresh_days(wh.read_trips(), wh.read("daily_stats"), days, as_of, partial(wh.reserve_stat_ids, load_id))
     merged = stage(merged, "refresh")
-    wh.write_days("daily_stats", merged)
+    wh.write_days("daily_stats", merged, load_id)
     return merged
 
 
@@ -303,11 +305,7 @@ def new_dimension_members(spark, source_dir):
 def _build_flat(spark, source_dir, table, warehouse_dir):
     """Append the feed's new names to one flat dimension; return it afterwards."""
     wh = _warehouse(spark, source_dir, warehouse_dir)
-    load_id = wh.next_load_id()
-    existing = wh.read(table)
-    added = dimensions.new_flat_members(read_arrival_lines(spark, source_dir), existing, table)
-    wh.write_slice(table, stage(added, "new-members"), load_id)
-    wh.commit(load_id)
+    dimensions.build_dimensions(wh, read_arrival_lines(spark, source_dir), [table])
     return wh.read(table)
 
 
@@ -331,16 +329,7 @@ def build_city_dimension(spark, source_dir, warehouse_dir=None):
     """Append new subregions, then new (city, subregion) pairs; return the
     cities with their subregion names."""
     wh = _warehouse(spark, source_dir, warehouse_dir)
-    load_id = wh.next_load_id()
-    lines = read_arrival_lines(spark, source_dir)
-    subs = wh.read("subregions")
-    new_subs = stage(dimensions.new_flat_members(lines, subs, "subregions"), "new-subregions")
-    new_cities = dimensions.new_city_members(
-        lines, wh.read("cities"), subs.unionByName(new_subs))
-    new_cities = stage(new_cities, "new-cities")
-    wh.write_slice("subregions", new_subs, load_id)
-    wh.write_slice("cities", new_cities, load_id)
-    wh.commit(load_id)
+    dimensions.build_dimensions(wh, read_arrival_lines(spark, source_dir), ["subregions", "cities"])
     return dimensions.with_names(wh.read("cities"), wh.read("subregions"))
 
 
@@ -349,14 +338,14 @@ def build_city_dimension(spark, source_dir, warehouse_dir=None):
 def build_fact(spark, source_dir, warehouse_dir=None):
     """Trip rows of the loadable lines with resolved ids, before trip ids."""
     wh = _warehouse(spark, source_dir, warehouse_dir)
-    plan = load.plan_load(wh, read_arrival_lines(spark, source_dir))
+    plan = load.plan_load(wh, read_arrival_lines(spark, source_dir), preview=True)
     return plan.trips.drop("trip_id").select(*load.FACT_COLUMNS)
 
 
 def assign_trip_ids(spark, source_dir, warehouse_dir=None):
     """New trip ids of the lines the next load would append."""
     wh = _warehouse(spark, source_dir, warehouse_dir)
-    plan = load.plan_load(wh, read_arrival_lines(spark, source_dir))
+    plan = load.plan_load(wh, read_arrival_lines(spark, source_dir), preview=True)
     return plan.trips.select("file_name", "line_no", "trip_id")
 
 
@@ -374,7 +363,7 @@ def load_strict(spark, source_dir, warehouse_dir=None):
 def market_share_after_load(spark, source_dir, warehouse_dir=None):
     wh = _warehouse(spark, source_dir, warehouse_dir)
     load.load_warehouse(wh, read_arrival_lines(spark, source_dir))
-    return reports.market_share(wh.read("trips"), wh.read("terminals"), wh.read("companies"))
+    return reports.market_share(wh.read_trips(), wh.read("terminals"), wh.read("companies"))
 
 
 def refresh_and_report(spark, source_dir, day=REPORT_DAY, as_of=DEFAULT_AS_OF,
@@ -386,7 +375,7 @@ def refresh_and_report(spark, source_dir, day=REPORT_DAY, as_of=DEFAULT_AS_OF,
     """
     wh = _warehouse(spark, source_dir, warehouse_dir)
 
-    def refresh(days):
+    def refresh(days, _):
         report = spark.createDataFrame([("trips_stored", wh.read("trips").count())], "item string, count bigint")
         wh.write_table("load_report", report)
         _refresh(wh, [dt.date.fromisoformat(day)], as_of)
@@ -403,7 +392,7 @@ def load_and_refresh(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse_dir=None)
     """
     wh = _warehouse(spark, source_dir, warehouse_dir)
     days = load.load_then(wh, read_arrival_lines(spark, source_dir), "load_and_refresh",
-                          lambda days: _refresh(wh, days, as_of) if days else None)
+                          lambda days, _: _refresh(wh, days, as_of) if days else None)
     return wh.read("daily_stats").where(F.col("arrival_date").isin(days))
 
 
@@ -431,8 +420,8 @@ def trips_known_unique(spark, source_dir, warehouse_dir=None):
     """
     wh = _warehouse(spark, source_dir, warehouse_dir)
     load.load_then(wh, read_arrival_lines(spark, source_dir), "trips_known_unique",
-                   lambda _: wh.write_table("unique_days", trips.copies_by_day(wh.read("trips"))))
-    return wh.read_side("unique_days")
+                   lambda *_: wh.write_table(UNIQUE_DAYS, stage(trips.copies_by_day(wh.read_trips()), "copies-by-day")))
+    return wh.read_side(UNIQUE_DAYS)
 
 
 def load_and_merge_names(spark, source_dir, warehouse_dir=None):
@@ -440,7 +429,7 @@ def load_and_merge_names(spark, source_dir, warehouse_dir=None):
     wh = _warehouse(spark, source_dir, warehouse_dir)
     merged = []
     load.load_then(wh, read_arrival_lines(spark, source_dir), "load_and_merge_names",
-                   lambda _: merged.append(merging.merge_names(wh)))
+                   lambda _, load_id: merged.append(merging.merge_names(wh, load_id)))
     return merged[-1]
 
 
@@ -453,16 +442,34 @@ def load_csv_files(spark, source_dir, warehouse_dir=None):
     lack, in the warehouse's ``refused_files`` table.
     """
     wh = _warehouse(spark, source_dir, warehouse_dir)
-    load_id = wh.next_load_id()
-    split = stage(files.split_files(_t(spark, source_dir, "csv_files")), "split-files")
-    wh.write_table(f"refused_files/load_id={load_id}",
-                   split.where(F.size("lacking") > 0).select("file_id", "file_name", "lacking"))
-    _, plan = load.load_warehouse(wh, files.read_records(split), load_id, first_only=True)
+    plan = _load_files(wh, _t(spark, source_dir, "csv_files"), wh.next_load_id())
     outcome = F.when(feed.is_loadable(), "loaded").otherwise(F.col("status"))
     return plan.classified.select("file_id", F.col("line_no").alias("record_no"),
                                   *[without_tokens(c).alias(c) for c in CONTENT_FIELDS], outcome.alias("outcome"))
 
 
+def _load_files(wh: Warehouse, delivered: DataFrame, load_id: int) -> load.LoadPlan:
+    split = stage(files.split_files(delivered), "split-files")
+    wh.write_table(f"refused_files/load_id={load_id}",
+                   split.where(F.size("lacking") > 0).select("file_id", "file_name", "lacking"))
+    return load.load_warehouse(wh, files.read_records(split), load_id, first_only=True)[1]
+
+
+def load_feeds_at_once(spark, source_dir, warehouse_dir=None):
+    """Load delivered lines and whole files at the same time; returns what each table gained.
+
+    Run again after a stop, each feed is loaded only if it is not stored yet.
+    """
+    wh = _warehouse(spark, source_dir, warehouse_dir)
+    lines, delivered = read_arrival_lines(spark, source_dir), _t(spark, source_dir, "csv_files")
+    load_ids = load.load_together(wh, "load_feeds_at_once", {
+        "lines": (load.feed_identity(lines), lambda load_id: load.load_warehouse(wh, lines, load_id)),
+        "files": (load.files_identity(delivered), lambda load_id: _load_files(wh, delivered, load_id))})
+    gained = stage(quality.rows_gained(wh, load_ids), "rows-gained")
+    load.finish(wh, *load_ids)
+    return gained
+
+
 def export_arrival_files(spark, source_dir, out_dir=None):
     """Write the stored trips as semicolon files with names; returns the texts written for each trip.
 

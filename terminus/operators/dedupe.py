@@ -7,20 +7,29 @@ de-duplicated within each partition: one shuffle of just the columns the
 report needs. Copies come from separately landed batches and rarely share an
 input partition, so a map-side combine before the shuffle would only cost a
 hash table over the whole fact.
+
+A warehouse knows of most rows that they have no copy (``Warehouse.read_trips``).
+Those are taken as they are, and only the others are shuffled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+KNOWN_UNIQUE = "known_unique"
 
 
 def distinct_trips(trips: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """``trips`` reduced to one row per ``trip_id``, keeping ``columns``.
 
     Copies of a trip are identical by the table's definition, so any one of them
-    stands for the trip.
+    stands for the trip. If ``trips`` has the column ``known_unique``, rows where it
+    is true are kept without a comparison.
     """
-    if columns is not None:
-        keep = ["trip_id"] + [c for c in columns if c != "trip_id"]
-        trips = trips.select(*keep)
-    return trips.repartition("trip_id").dropDuplicates(["trip_id"])
+    keep = [c for c in trips.columns if c != KNOWN_UNIQUE] if columns is None else ["trip_id", *[c for c in columns if c != "trip_id"]]
+    single = lambda rows: rows.repartition("trip_id").dropDuplicates(["trip_id"])
+    if KNOWN_UNIQUE not in trips.columns:
+        return single(trips.select(*keep))
+    return trips.where(KNOWN_UNIQUE).select(*keep).union(single(trips.where(~F.col(KNOWN_UNIQUE)).select(*keep)))

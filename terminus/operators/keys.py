@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terminus.operators.lookup import small_side
-from terminus.operators.ordering import positions, running_before
+from terminus.operators.ordering import running_before
 
 
 def max_id(df: DataFrame, id_col: str) -> int:
@@ -21,22 +21,16 @@ def max_id(df: DataFrame, id_col: str) -> int:
     return int(value) if value is not None else 0
 
 
-def new_members(candidates: DataFrame, existing: DataFrame, key_cols: list[str],
-                id_col: str, base: int | None = None) -> DataFrame:
-    """Distinct candidate keys absent from ``existing``, each with a new id.
+def _file_blocks(lines: DataFrame) -> DataFrame:
+    """Each file's first line and the width of its span of line numbers."""
+    return lines.groupBy("file_name").agg(
+        F.min("line_no").alias("_first_line"),
+        (F.max("line_no") - F.min("line_no") + 1).cast("long").alias("_span"))
 
-    Keys compare exactly. New ids run from the existing maximum + 1 in byte
-    order of the key, so the same inputs always give the same ids. The set
-    numbered is the new members only; they are numbered in range-partitioned
-    buckets (``positions``), not in one task.
-    """
-    if base is None:
-        base = max_id(existing, id_col)
-    fresh = (candidates.select(*key_cols).distinct()
-             .join(existing.select(*key_cols), key_cols, "left_anti"))
-    numbered = positions(fresh, [F.col(c).asc() for c in key_cols], "_place")
-    return (numbered.withColumn(id_col, (F.lit(base) + F.col("_place")).cast("int"))
-            .drop("_place"))
+
+def trip_ids_needed(lines: DataFrame) -> int:
+    """How many ids ``line_trip_ids`` spreads over ``lines``."""
+    return _file_blocks(lines).agg(F.sum("_span")).first()[0] or 0
 
 
 def line_trip_ids(lines: DataFrame, base: int) -> DataFrame:
@@ -48,10 +42,7 @@ def line_trip_ids(lines: DataFrame, base: int) -> DataFrame:
     ``base`` and do not depend on partitioning. Only the per-file table is
     ordered, in range-partitioned buckets.
     """
-    files = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("_first_line"),
-        (F.max("line_no") - F.min("line_no") + 1).cast("long").alias("_span"))
-    files = running_before(files, [F.col("file_name").asc()], "_offset", weight=F.col("_span"))
+    files = running_before(_file_blocks(lines), [F.col("file_name").asc()], "_offset", weight=F.col("_span"))
     return (lines.join(small_side(files), "file_name")
             .withColumn("trip_id", F.lit(base).cast("long") + F.col("_offset")
                         + (F.col("line_no") - F.col("_first_line")).cast("long") + 1)

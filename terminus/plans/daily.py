@@ -8,6 +8,8 @@ one aggregation, then upserts them (see ``terminus.operators.upsert``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,12 +63,14 @@ def lookup_days(days: DataFrame) -> DataFrame:
     return small_side(days)
 
 
-def refresh_days(trips: DataFrame, daily_stats: DataFrame, days, as_of) -> DataFrame:
+def refresh_days(trips: DataFrame, daily_stats: DataFrame, days, as_of,
+                 reserve: Callable[[int, int], int] | None = None) -> DataFrame:
     """daily_stats rows of ``days`` after recomputing and upserting them.
 
     ``days`` is a list of dates, or None for every day that has trips. Returns
     the merged rows of the touched days (stored rows of vanished groups
-    included); writing them is the caller's step.
+    included); writing them is the caller's step. New rows get ids above the largest
+    one, or above what ``reserve(largest id, ids needed at most)`` returns.
     """
     # One row per group: computed once and reused by the merge's several
     # joins and its per-day numbering.
@@ -77,6 +81,8 @@ def refresh_days(trips: DataFrame, daily_stats: DataFrame, days, as_of) -> DataF
     else:
         stored = daily_stats.where(F.col("arrival_date").isin([F.lit(d).cast("date") for d in days]))
     base = max_id(daily_stats, "stat_id")
+    if reserve is not None:
+        base = reserve(base, fresh.count())
     merged = merge_daily_stats(stored, fresh, as_of, base)
     return merged.select(
         F.col("stat_id").cast("int"), "arrival_date", F.col("terminal_id").cast("int"),

@@ -9,113 +9,130 @@ current maximum.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terminus.functions.tokens import without_tokens
-from terminus.operators.keys import new_members
+from terminus.operators.keys import max_id
 from terminus.operators.lookup import bounded, small_side
 from terminus.operators.ordering import positions
 from terminus.operators.stage import stage
 from terminus.plans.feed import usable_name
 from terminus.sources.schema import DIMENSIONS
+from terminus.sources.tables import Warehouse
 
 FLAT_DIMENSIONS = ["terminals", "companies", "subregions", "vehicle_classes"]
+ALL_DIMENSIONS = ["terminals", "companies", "subregions", "cities", "vehicle_classes"]
 
 
-def candidate_names(lines: DataFrame, field: str) -> DataFrame:
-    """Distinct usable values of one name column, as ``name``."""
-    return lines.where(usable_name(field)).select(F.col(field).alias("name")).distinct()
-
+MEMBERS = "dim string, name string, subregion_id int, id int"
 
-def candidate_cities(lines: DataFrame) -> DataFrame:
-    """Distinct usable (origin_city, subregion) pairs, as (name, subregion)."""
-    return (lines.where(usable_name("origin_city") & usable_name("subregion"))
-            .select(F.col("origin_city").alias("name"), F.col("subregion"))
-            .distinct())
 
+def candidates(lines: DataFrame, tables: list[str] = ALL_DIMENSIONS) -> DataFrame:
+    """Distinct usable names of ``lines`` per dimension: dim, name and, for cities, the subregion's name.
 
-def new_flat_members(lines: DataFrame, existing: DataFrame, table: str) -> DataFrame:
-    """New members of a flat dimension: (id, name) for names it lacks."""
-    id_col, field = DIMENSIONS[table]
-    fresh = new_members(candidate_names(lines, field), existing, ["name"], id_col)
-    return fresh.select(id_col, "name")
-
+    One pass over the lines collects those of every dimension, and the result is written once.
+    """
+    entries = []
+    for table in tables:
+        _, field = DIMENSIONS[table]
+        home, ok = F.lit(None).cast("string"), usable_name(field)
+        if table == "cities":
+            home, ok = F.col("subregion"), ok & usable_name("subregion")
+        entries.append(F.struct(F.lit(table).alias("dim"), F.col(field).alias("name"), home.alias("subregion"), ok.alias("ok")))
+    return stage(lines.select(F.inline(F.array(*entries))).where(F.col("ok"))
+                 .select("dim", "name", "subregion").distinct(), "dimension-candidates")
 
-def new_city_members(lines: DataFrame, cities: DataFrame, subregions: DataFrame) -> DataFrame:
-    """New cities (city_id, name, subregion_id) for pairs the dimension lacks.
 
-    ``subregions`` must already hold every usable subregion of ``lines``.
-    """
-    pairs = (candidate_cities(lines)
-             .join(small_side(subregions.select(F.col("name").alias("subregion"),
-                                                "subregion_id")), "subregion"))
-    fresh = new_members(pairs.select("name", "subregion_id"), cities,
-                        ["name", "subregion_id"], "city_id")
-    return fresh.select("city_id", "name", "subregion_id")
+def members(dims: dict[str, DataFrame]) -> DataFrame:
+    """All members of some dimensions in one table: dim, name, subregion_id (cities only) and id."""
+    return reduce(DataFrame.unionByName, [
+        dim.select(F.lit(table).alias("dim"), "name",
+                   (F.col("subregion_id") if table == "cities" else F.lit(None)).cast("int").alias("subregion_id"),
+                   F.col(DIMENSIONS[table][0]).cast("int").alias("id")) for table, dim in dims.items()])
 
 
-def append_dimensions(lines: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """New members of all five dimensions; subregions come before cities.
+def missing_members(names: DataFrame, dims: dict[str, DataFrame], reserved: DataFrame | None = None) -> DataFrame:
+    """Members (dim, name, subregion_id, id) that ``dims`` lack among the candidate ``names``.
 
-    One pass over the lines collects the distinct usable candidates of every
-    dimension, one aggregate over the (small) dimensions gives their sizes
-    and largest ids, and all new members are numbered together and written
-    once, so a load costs a handful of jobs however many dimensions it feeds.
+    Subregions come before cities. New members are numbered above the largest id,
+    in byte order of their names, all together, so a load costs a handful of jobs however many
+    dimensions it feeds. ``reserved`` holds members whose ids other unfinished
+    loads have reserved; a name found there keeps that id.
     """
-    spark = lines.sparkSession
-    entries = []
-    for table in FLAT_DIMENSIONS:
-        _, field = DIMENSIONS[table]
-        entries.append(F.struct(F.lit(table).alias("dim"), F.col(field).alias("name"),
-                                F.lit(None).cast("string").alias("subregion"),
-                                usable_name(field).alias("ok")))
-    entries.append(F.struct(F.lit("cities").alias("dim"), F.col("origin_city").alias("name"),
-                            F.col("subregion").alias("subregion"),
-                            (usable_name("origin_city") & usable_name("subregion")).alias("ok")))
-    candidates = stage(lines.select(F.inline(F.array(*entries))).where(F.col("ok"))
-                       .select("dim", "name", "subregion").distinct(), "dimension-candidates")
-
-    existing = None
-    for table in FLAT_DIMENSIONS + ["cities"]:
-        id_col, _ = DIMENSIONS[table]
-        sub = F.col("subregion_id") if table == "cities" else F.lit(None).cast("int")
-        part = dims[table].select(F.lit(table).alias("dim"), "name", sub.alias("subregion_id"),
-                                  F.col(id_col).cast("int").alias("id"))
-        existing = part if existing is None else existing.unionByName(part)
-    stats = {r["dim"]: (r["rows"], r["top"]) for r in existing.groupBy("dim").agg(
-        F.count("*").alias("rows"), F.max("id").alias("top")).collect()}
-    base = {t: int((stats.get(t) or (0, 0))[1] or 0) for t in FLAT_DIMENSIONS + ["cities"]}
-    known_rows = sum(int(v[0]) for v in stats.values())
-    candidate_rows = candidates.count()
-    base_of = F.create_map(*[x for t, b in base.items() for x in (F.lit(t), F.lit(b))])
-
-    flat = (candidates.where(F.col("dim") != "cities").select("dim", "name")
-            .join(bounded(existing.select("dim", "name"), known_rows), ["dim", "name"],
-                  "left_anti"))
-    flat = positions(flat, [F.col("name")], "_place", groups=["dim"])
-    flat = flat.withColumn("id", (base_of[F.col("dim")] + F.col("_place")).cast("int"))
-    flat = stage(flat.select("dim", "name", F.lit(None).cast("int").alias("subregion_id"), "id"),
-                 "new-flat-members")
-    new_subs = flat.where(F.col("dim") == "subregions").select("name", "id")
-    subregions = (existing.where(F.col("dim") == "subregions").select("name", "id")
-                  .unionByName(new_subs)
-                  .select(F.col("name").alias("subregion"), F.col("id").alias("subregion_id")))
-    pairs = (candidates.where(F.col("dim") == "cities")
-             .join(bounded(subregions, known_rows + candidate_rows), "subregion")
-             .select("name", "subregion_id"))
-    known_cities = existing.where(F.col("dim") == "cities").select("name", "subregion_id")
-    cities = pairs.join(bounded(known_cities, known_rows), ["name", "subregion_id"], "left_anti")
-    cities = positions(cities, [F.col("name"), F.col("subregion_id")], "_place")
-    cities = cities.withColumn("id", (F.lit(base["cities"]) + F.col("_place")).cast("int"))
-    cities = stage(cities.select(F.lit("cities").alias("dim"), "name", "subregion_id", "id"),
-                   "new-cities")
-    added = {}
-    for table in FLAT_DIMENSIONS:
-        id_col, _ = DIMENSIONS[table]
-        added[table] = flat.where(F.col("dim") == table).select(F.col("id").alias(id_col), "name")
-    added["cities"] = cities.select(F.col("id").alias("city_id"), "name", "subregion_id")
-    return added
+    stored = members(dims)
+    stats = {r["dim"]: (r["rows"], r["top"]) for r in
+             (stored if reserved is None else stored.unionByName(reserved)).groupBy("dim").agg(
+                 F.count("*").alias("rows"), F.max("id").alias("top")).collect()}
+    base_of = F.create_map(*[x for t in ALL_DIMENSIONS for x in (F.lit(t), F.lit(int((stats.get(t) or (0, 0))[1] or 0)))])
+    known_rows, name_rows = sum(int(v[0]) for v in stats.values()), names.count()
+    key = ["dim", "name", "subregion_id"]
+
+    def lacking(wanted: DataFrame, order: list[str], purpose: str) -> DataFrame:
+        same = lambda a, b: ((a["dim"] == b["dim"]) & (a["name"] == b["name"]) & a["subregion_id"].eqNullSafe(b["subregion_id"]))
+        known = bounded(stored.select(*key), known_rows)
+        wanted, held = wanted.join(known, same(wanted, known), "left_anti"), None
+        if reserved is not None:
+            wanted = stage(wanted, "wanted-members")
+            held = reserved.join(wanted, same(reserved, wanted), "left_semi").select(*key, "id")
+            wanted = wanted.join(held, same(wanted, held), "left_anti")
+        fresh = positions(wanted, [F.col(c) for c in order], "_place", groups=["dim"])
+        fresh = fresh.select(*key, (base_of[F.col("dim")] + F.col("_place")).cast("int").alias("id"))
+        return stage(fresh if held is None else fresh.unionByName(held), purpose)
+
+    flat = lacking(names.where("dim <> 'cities'").select("dim", "name", F.lit(None).cast("int").alias("subregion_id")),
+                   ["name"], "new-flat-members")
+    homes = (stored.unionByName(flat).where("dim = 'subregions'")
+             .select(F.col("name").alias("subregion"), F.col("id").alias("subregion_id")))
+    pairs = names.where("dim = 'cities'").join(bounded(homes, known_rows + name_rows), "subregion").select(*key)
+    return flat.unionByName(lacking(pairs, ["name", "subregion_id"], "new-cities"))
+
+
+def by_table(found: DataFrame, tables: list[str] = ALL_DIMENSIONS) -> dict[str, DataFrame]:
+    """Members in one table parted into rows of each dimension."""
+    return {t: found.where(F.col("dim") == t).select(
+        F.col("id").alias(DIMENSIONS[t][0]), "name", *(["subregion_id"] if t == "cities" else [])) for t in tables}
+
+
+def reserve_members(wh: Warehouse, load_id: int, names: DataFrame, trip_ids: int = 0,
+                    keep: bool = True) -> tuple[dict[str, DataFrame], dict[str, DataFrame], int]:
+    """Give ids to the members that a warehouse lacks and set aside ``trip_ids`` trip ids.
+
+    Loads that run at the same time never give an id twice, nor two ids to one
+    name. Returns the new members and all dimensions with them, by table, and
+    the trip id before the first one set aside. Without ``keep`` the ids are those a
+    load would get now, but nothing is reserved.
+    """
+    found = {}
+
+    def ids(others: list[dict]) -> dict:
+        held = [o["members"] for o in others if "members" in o]
+        # Members read after the notes: what was committed in between is stored and reserved alike.
+        dims = {t: wh.read(t) for t in ALL_DIMENSIONS}
+        new = missing_members(names, dims, wh.spark.read.schema(MEMBERS).parquet(*held).distinct() if held else None)
+        path = f"{wh.path('_reserved_members')}/{load_id}-{len(found)}-{uuid.uuid4().hex[:8]}"
+        new.coalesce(1).write.parquet(path)
+        new = wh.spark.read.schema(MEMBERS).parquet(path)
+        stored = wh.largest_trip_id()
+        base = max([max_id(wh.read("trips"), "trip_id") if stored is None and trip_ids else stored or 0,
+                    *[o["trip_ids_to"] for o in others if "trip_ids_to" in o]])
+        found.update(dims=dims, new=by_table(new), base=base)
+        return {"members": path} | ({"trip_ids_to": base + trip_ids} if trip_ids else {})
+
+    wh.reserve(load_id, ids, keep)
+    return found["new"], {t: found["dims"][t].unionByName(found["new"][t]) for t in ALL_DIMENSIONS}, found["base"]
+
+
+def build_dimensions(wh: Warehouse, lines: DataFrame, tables: list[str]) -> None:
+    """Append to some dimensions every usable name of ``lines`` that they lack."""
+    load_id = wh.next_load_id()
+    new, _, _ = reserve_members(wh, load_id, candidates(lines, tables))
+    for table in tables:
+        wh.write_slice(table, new[table], load_id)
+    wh.commit(load_id)
 
 
 def with_names(cities: DataFrame, subregions: DataFrame) -> DataFrame:

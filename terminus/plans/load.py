@@ -21,16 +21,20 @@ again loads every line exactly once, whatever other jobs did in between.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terminus.functions.text import char_length
-from terminus.operators.keys import line_trip_ids, max_id
+from terminus.operators.keys import line_trip_ids, trip_ids_needed
 from terminus.operators.stage import stage
-from terminus.plans.dimensions import append_dimensions, resolve_ids
+from terminus.plans.dimensions import ALL_DIMENSIONS as DIMENSION_TABLES
+from terminus.plans.dimensions import candidates, reserve_members, resolve_ids
 from terminus.plans.feed import (LOADABLE, MALFORMED, REDELIVERED, classify_lines,
                                  scoped_lines, too_long, validate_arrival_lines)
 from terminus.functions.tokens import is_missing
@@ -39,9 +43,9 @@ from terminus.session import ensure_checkpoint_dir
 from terminus.sources.schema import CONTENT_FIELDS, DIMENSIONS, NAME_FIELDS, TIME_FIELDS
 from terminus.sources.tables import Warehouse
 
-DIMENSION_TABLES = ["terminals", "companies", "subregions", "cities", "vehicle_classes"]
 QUARANTINE = "quarantine"
 JOB_STEPS = "_job_steps"
+FINISHED_STEPS = "_finished_steps"
 COUNT_ITEMS = ["lines_read", "lines_redelivered", "lines_incomplete", "lines_malformed",
                "lines_loaded", "terminals_added", "companies_added", "subregions_added",
                "cities_added", "vehicle_classes_added"]
@@ -81,6 +85,9 @@ class LoadPlan:
     trips: DataFrame
     quarantine: DataFrame
     base_trip_id: int
+    # Found by the checks.
+    trips_loaded: int = 0
+    max_trip_id: int = 0
 
     def counts(self) -> DataFrame:
         """One row per item: line counts by status and members added per dimension."""
@@ -105,34 +112,21 @@ class LoadPlan:
                                      "item string, count bigint")
 
 
-def stored_max_trip_id(wh: Warehouse) -> int:
-    """Largest trip id before this load: from the load log when it has one,
-    so a large fact is not scanned for it on every load."""
-    log = wh.load_log()
-    if log is not None:
-        # Ids start anew where the warehouse was emptied.
-        emptied = log.where("max_trip_id = 0").agg(F.max("load_id")).first()[0] or 0
-        value = log.where(F.col("load_id") >= emptied).agg(F.max("max_trip_id")).first()[0]
-        if value is not None:
-            return int(value)
-    return max_id(wh.read("trips"), "trip_id")
-
-
 def plan_load(wh: Warehouse, lines: DataFrame, load_id: int | None = None,
-              first_only: bool = False) -> LoadPlan:
+              first_only: bool = False, preview: bool = False) -> LoadPlan:
     """Classify the feed and compute every row the load will write.
 
+    A ``preview`` is never written, so it leaves the ids it shows to the next load.
+
     ``first_only``: every line is known to belong to its file's first
     delivery (a stream batch after its redelivery check).
     """
     ensure_checkpoint_dir(wh.spark)
     load_id = load_id or wh.next_load_id()
-    dims = {t: wh.read(t) for t in DIMENSION_TABLES}
     classified = stage(classify_lines(lines, first_only), "classified")
     scoped = classified.where(F.col("status") != REDELIVERED)
-    added = {t: stage(df, f"new-{t}") for t, df in append_dimensions(scoped, dims).items()}
-    after = {t: dims[t].unionByName(added[t]) for t in DIMENSION_TABLES}
-    base = stored_max_trip_id(wh)
+    needed = trip_ids_needed(classified.where(F.col("status") == LOADABLE))
+    added, after, base = reserve_members(wh, load_id, candidates(scoped), needed, keep=not preview)
     trips = stage(line_trip_ids(build_fact(classified, after), base), "new-trips")
     quarantine = validate_arrival_lines(
         classified.where(F.col("status") == MALFORMED).select(*lines.columns))
@@ -166,7 +160,7 @@ def check_plan(plan: LoadPlan) -> list[str]:
             problems.append(f"{row['dim']}: name over its length")
     ids = ["terminal_id", "company_id", "origin_city_id", "vehicle_class_id"]
     row = plan.trips.agg(
-        F.count("*").alias("n"), F.countDistinct("trip_id").alias("ids"),
+        F.count("*").alias("n"), F.countDistinct("trip_id").alias("ids"), F.max("trip_id").alias("top"),
         F.count_if(F.col("trip_id") <= plan.base_trip_id).alias("low"),
         F.count_if(F.greatest(*[F.col(c).isNull() for c in ids + [
             "departed_at", "arrived_at", "passengers", "arrival_date"]])).alias("nulls")).first()
@@ -176,17 +170,17 @@ def check_plan(plan: LoadPlan) -> list[str]:
         problems.append("trips: new trip id not above the stored maximum")
     if row["nulls"]:
         problems.append("trips: unresolved id or null value")
+    plan.trips_loaded, plan.max_trip_id = row["n"], max(plan.base_trip_id, row["top"] or 0)
     return problems
 
 
 def write_plan(wh: Warehouse, plan: LoadPlan) -> None:
-    """Write the load's slices, then record it in the load log."""
+    """Write a checked load's slices, then record it in the load log."""
     for table in DIMENSION_TABLES:
         wh.write_slice(table, plan.added[table], plan.load_id)
     wh.write_slice("trips", plan.trips.select("trip_id", *FACT_COLUMNS[2:]), plan.load_id)
     wh.write_table(f"{QUARANTINE}/load_id={plan.load_id}", plan.quarantine)
-    top = plan.trips.agg(F.max("trip_id"), F.count("*")).first()
-    wh.commit(plan.load_id, max(plan.base_trip_id, int(top[0] or 0)), int(top[1]))
+    wh.commit(plan.load_id, plan.max_trip_id, plan.trips_loaded, unique_trips=True)
 
 
 def load_warehouse(wh: Warehouse, lines: DataFrame, load_id: int | None = None,
@@ -241,37 +235,67 @@ def feed_identity(lines: DataFrame) -> str:
     return f"{count}/{total}"
 
 
-def load_then(wh: Warehouse, lines: DataFrame, job: str, follow_up) -> list:
-    """Load ``lines``, then call ``follow_up(days)`` with the days of the new trips; returns them.
+def files_identity(delivered: DataFrame) -> str:
+    """The same for a table of whole files."""
+    file = F.xxhash64("file_id", "file_name", "content").cast("decimal(38,0)")
+    count, total = delivered.agg(F.count("*"), F.sum(file)).first()
+    return f"{count}/{total}"
+
+
+def load_once(wh: Warehouse, job: str, feed: str, run: Callable[[int], object]) -> int:
+    """Load a feed by ``run(load number)`` unless an unfinished run of ``job`` has loaded it; returns the load's number."""
+    for load_id, step in _unfinished(wh, job):
+        if step["feed"] == feed:
+            return load_id
+    load_id = wh.next_load_id()
+    wh.notes(JOB_STEPS).put(load_id, {"job": job, "feed": feed})
+    run(load_id)
+    return load_id
+
+
+def finish(wh: Warehouse, *load_ids: int) -> None:
+    """Note that nothing is left to do after these loads of a job."""
+    for load_id in load_ids:
+        wh.notes(FINISHED_STEPS).put(load_id, {})
+
+
+def _unfinished(wh: Warehouse, job: str) -> list[tuple[int, dict]]:
+    """The loads of a job that are stored but were not followed up."""
+    done = wh.notes(FINISHED_STEPS).numbers()
+    return [(n, step) for n, step in wh.notes(JOB_STEPS).read().items()
+            if step["job"] == job and n not in done and wh.is_committed(n)]
+
+
+def load_then(wh: Warehouse, lines: DataFrame, job: str, follow_up: Callable[[list, int], None]) -> list:
+    """Load ``lines``, then call ``follow_up(days, load number)`` with the days of the new trips; returns them.
 
     The job's step is kept with the warehouse. If an earlier run of ``job`` stopped
     after its load, its follow-up is finished first, and the load is not
     repeated when it was of the same feed.
     """
     feed = feed_identity(lines)
-    steps = wh.read_side(JOB_STEPS)
-    if steps is not None:
-        done = steps.where("finished").select("load_id")
-        for row in (steps.where((F.col("job") == job) & ~F.col("finished"))
-                    .join(done, "load_id", "left_anti").orderBy("load_id").collect()):
-            if wh.is_committed(row.load_id):
-                days = _finish(wh, row.load_id, job, row.feed, follow_up)
-                if row.feed == feed:
-                    return days
-    load_id = wh.next_load_id()
-    _note_step(wh, load_id, job, feed, False)
-    load_warehouse(wh, lines, load_id)
-    return _finish(wh, load_id, job, feed, follow_up)
-
+    for load_id, step in _unfinished(wh, job):
+        if step["feed"] != feed:
+            _follow_up(wh, load_id, follow_up)
+    return _follow_up(wh, load_once(wh, job, feed, lambda load_id: load_warehouse(wh, lines, load_id)), follow_up)
 
-def _note_step(wh: Warehouse, load_id: int, job: str, feed: str, finished: bool) -> None:
-    wh.append_table(JOB_STEPS, wh.spark.createDataFrame(
-        [(load_id, job, feed, finished)], "load_id int, job string, feed string, finished boolean"))
 
-
-def _finish(wh: Warehouse, load_id: int, job: str, feed: str, follow_up) -> list:
+def _follow_up(wh: Warehouse, load_id: int, follow_up) -> list:
     """Follow up on a committed load; a list of days is bounded by the calendar."""
     days = [r[0] for r in wh.read_slice("trips", load_id).select("arrival_date").distinct().collect()]
-    follow_up(days)
-    _note_step(wh, load_id, job, feed, True)
+    follow_up(days, load_id)
+    finish(wh, load_id)
     return days
+
+
+def load_together(wh: Warehouse, job: str, feeds: dict[str, tuple[str, Callable[[int], object]]]) -> list[int]:
+    """Load several feeds at the same time; returns the loads' numbers.
+
+    ``feeds`` has for each name the feed's identity and the load to run. None waits for another to
+    finish. Run again after a stop, only those that are not stored yet are loaded, until
+    ``finish`` is called for all.
+    """
+    with ThreadPoolExecutor(len(feeds)) as pool:
+        running = [pool.submit(inheritable_thread_target(wh.spark)(load_once), wh, f"{job}/{name}", feed, run)
+                   for name, (feed, run) in feeds.items()]
+        return [load.result() for load in running]

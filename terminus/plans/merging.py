@@ -23,6 +23,7 @@ from terminus.sources.tables import Warehouse
 
 TRIP_COLUMNS = {"terminals": "terminal_id", "companies": "company_id", "cities": "origin_city_id",
                 "vehicle_classes": "vehicle_class_id"}
+GROUPS = "_merged_groups"
 
 
 def variant_members(dims: dict[str, DataFrame]) -> DataFrame:
@@ -58,48 +59,68 @@ def _combined_stats(stats: DataFrame) -> DataFrame:
         F.max("updated_at").alias("updated_at"))
 
 
-def merge_names(wh: Warehouse) -> DataFrame:
+def merge_names(wh: Warehouse, after: int = 0) -> DataFrame:
     """Merge all variants in the warehouse; returns each group of two or more with its trips afterwards.
 
     Trips, statistics and dimensions change together when the write is
-    committed; a stopped merge changes nothing. Without variants nothing is written.
+    committed; a stopped merge changes nothing. Only days with trips of a merged
+    member are rewritten, and without variants nothing is written. ``after``
+    names the load that the merge follows: if a merge after it is already
+    stored, the groups of that one are returned.
     """
-    dims = {t: wh.read(t) for t in DIMENSIONS}
-    members = stage(variant_members(dims), "variant-members")
-    groups = (members.groupBy("dimension", "kept").agg(
-        F.count("*").alias("members"), F.min("subregion_key").alias("subregion_key"), F.min("variant_key").alias("variant_key"))
-        .where("members > 1"))
-    moves = members.where("id <> kept")
-    if not moves.isEmpty():
-        _write_merged(wh, dims, moves)
+    groups = None if not after else _stored_groups(wh, after)
+    if groups is None:
+        load_id = wh.next_load_id()
+        dims = {t: wh.read_before(t, load_id) for t in DIMENSIONS}
+        members = stage(variant_members(dims), "variant-members")
+        groups = stage(members.groupBy("dimension", "kept").agg(
+            F.count("*").alias("members"), F.min("subregion_key").alias("subregion_key"), F.min("variant_key").alias("variant_key"))
+            .where("members > 1"), "variant-groups")
+        moves = members.where("id <> kept")
+        if not moves.isEmpty():
+            wh.write_table(f"{GROUPS}/after={after}/load_id={load_id}", groups)
+            _write_merged(wh, load_id, dims, moves)
     return (groups.join(_trips_by_member(wh), ["dimension", "kept"], "left")
             .select("dimension", "subregion_key", "variant_key", "members", F.coalesce("trips", F.lit(0)).alias("trips")))
 
 
-def _write_merged(wh: Warehouse, dims: dict[str, DataFrame], moves: DataFrame) -> None:
-    def moved(df: DataFrame, dimension: str, column: str) -> DataFrame:
-        to = moves.where(F.col("dimension") == dimension).select(F.col("id").alias(column), F.col("kept").alias("_kept"))
-        return (df.join(small_side(to), column, "left")
-                .withColumn(column, F.coalesce("_kept", column)).drop("_kept"))
+def _stored_groups(wh: Warehouse, after: int) -> DataFrame | None:
+    """The groups of the committed merge that followed a load."""
+    found = wh.read_side(f"{GROUPS}/after={after}")
+    merges = [] if found is None else [r[0] for r in found.select("load_id").distinct().collect() if wh.is_committed(r[0])]
+    return found.where(F.col("load_id") == merges[0]).drop("load_id") if merges else None
+
+
+def _write_merged(wh: Warehouse, load_id: int, dims: dict[str, DataFrame], moves: DataFrame) -> None:
+    def moved(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+        """``df`` with kept ids in some columns, and whether one of them has changed (``moved``)."""
+        df = df.withColumn("moved", F.lit(False))
+        for dimension, column in columns.items():
+            to = moves.where(F.col("dimension") == dimension).select(F.col("id").alias(column), F.col("kept").alias("_kept"))
+            df = (df.join(small_side(to), column, "left").withColumn("moved", F.col("moved") | F.col("_kept").isNotNull())
+                  .withColumn(column, F.coalesce("_kept", column)).drop("_kept"))
+        return df
+
+    def touched(df: DataFrame) -> list:
+        return [r[0] for r in df.where("moved").select("arrival_date").distinct().collect()]
 
-    load_id = wh.next_load_id()
     for table, (id_col, _) in DIMENSIONS.items():
         gone = moves.where(F.col("dimension") == table).select(F.col("id").alias(id_col))
         left = dims[table].join(small_side(gone), id_col, "left_anti")
-        wh.replace_table(table, moved(left, "subregions", "subregion_id") if table == "cities" else left, load_id)
-    trips, stats = wh.read("trips"), wh.read("daily_stats")
-    for table, column in TRIP_COLUMNS.items():
-        trips = moved(trips, table, column)
-    wh.replace_table("trips", trips, load_id)
-    stats = moved(moved(stats, "terminals", "terminal_id"), "companies", "company_id")
-    wh.replace_table("daily_stats", _combined_stats(stats), load_id)
+        wh.replace_table(table, moved(left, {"subregions": "subregion_id"}) if table == "cities" else left, load_id)
+    trips = moved(wh.read_before("trips", load_id), TRIP_COLUMNS)
+    if days := touched(trips):
+        wh.replace_table("trips", trips.where(F.col("arrival_date").isin(days)), load_id, days)
+    stats = moved(wh.read_before("daily_stats", load_id), {t: TRIP_COLUMNS[t] for t in ("terminals", "companies")})
+    if days := touched(stats):
+        wh.write_slice("daily_stats", _combined_stats(stats.where(F.col("arrival_date").isin(days))), load_id)
     wh.commit(load_id)
 
 
 def _trips_by_member(wh: Warehouse) -> DataFrame:
     """dimension, kept (a member's id) and its trips, each trip counted once; subregions through their cities."""
     ids = F.array(*[F.struct(F.lit(t).alias("dimension"), F.col(c).alias("kept")) for t, c in TRIP_COLUMNS.items()])
-    counted = stage(distinct_trips(wh.read("trips"), list(TRIP_COLUMNS.values())).select(F.inline(ids))
+    counted = stage(distinct_trips(wh.read_trips(), list(TRIP_COLUMNS.values())).select(F.inline(ids))
                     .groupBy("dimension", "kept").agg(F.count("*").alias("trips")), "member-trips")
     homes = wh.read("cities").select(F.col("city_id").alias("kept"), "subregion_id")
     through = (counted.where("dimension = 'cities'").join(homes, "kept").groupBy(F.col("subregion_id").alias("kept"))

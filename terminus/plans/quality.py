@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from terminus.functions.text import variant_key
 from terminus.operators.dedupe import distinct_trips
+from terminus.operators.keys import max_id
 from terminus.operators.lookup import small_side
 from terminus.operators.stage import stage
 from terminus.sources.schema import (FOREIGN_KEYS, PRIMARY_KEYS, UNIQUE_KEYS, WAREHOUSE_SCHEMAS,
@@ -182,5 +183,19 @@ def rewrite_distinct_trips(wh: Warehouse) -> None:
     readers, this job among them, see only once it is committed.
     """
     load_id = wh.next_load_id()
-    wh.replace_table("trips", distinct_trips(wh.read("trips")), load_id)
-    wh.commit(load_id)
+    wh.replace_table("trips", distinct_trips(wh.read_before("trips", load_id)), load_id)
+    wh.commit(load_id, unique_trips=True)
+
+
+def rows_gained(wh: Warehouse, load_ids: list[int]) -> DataFrame:
+    """Rows that some loads added to each table, and how many distinct ids among them no other row has."""
+    parts = []
+    for name in ["terminals", "companies", "subregions", "cities", "vehicle_classes", "trips"]:
+        id_col = PRIMARY_KEYS[name][0]
+        gained, others = wh.read_slice(name, *load_ids).select(id_col), wh.read_without(name, load_ids).select(id_col)
+        # New ids are above the older ones; only those that are not have to be looked up.
+        low = gained.where(F.col(id_col) <= max_id(others, id_col)).join(others, id_col, "left_semi")
+        count = lambda ids, column: ids.agg(F.count("*").alias("rows_added"), F.count_distinct(id_col).alias(column))
+        parts.append(count(gained, "ids").join(count(low, "taken").select("taken")).select(
+            F.lit(name).alias("table_name"), "rows_added", (F.col("ids") - F.col("taken")).alias("new_ids")))
+    return _union(parts)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from terminus.functions.arithmetic import duration_seconds
 from terminus.functions.bands import PEAK_HOURS, band
-from terminus.operators.dedupe import distinct_trips
+from terminus.operators.dedupe import KNOWN_UNIQUE, distinct_trips
 
 TRIP_COLUMNS = ["trip_id", "terminal_id", "company_id", "origin_city_id", "vehicle_class_id",
                 "departed_at", "arrived_at", "passengers", "arrival_date"]
@@ -78,6 +78,12 @@ def active_groups_on_day(trips: DataFrame, day) -> DataFrame:
 
 
 def copies_by_day(trips: DataFrame) -> DataFrame:
-    """Rows and distinct trips of each arrival day, and whether they are equally many."""
-    return (trips.groupBy("arrival_date").agg(F.count("*").alias("rows"), F.count_distinct("trip_id").alias("distinct_trips"))
+    """Rows and distinct trips of each arrival day, and whether they are equally many.
+
+    Of rows known to have no copy (``known_unique``) only the number is taken.
+    """
+    known = F.col(KNOWN_UNIQUE) if KNOWN_UNIQUE in trips.columns else F.lit(False)
+    alone = trips.where(known).groupBy("arrival_date").agg(F.count("*").alias("rows"), F.count("*").alias("distinct_trips"))
+    compared = trips.where(~known).groupBy("arrival_date").agg(F.count("*").alias("rows"), F.count_distinct("trip_id").alias("distinct_trips"))
+    return (alone.union(compared).groupBy("arrival_date").agg(F.sum("rows").alias("rows"), F.sum("distinct_trips").alias("distinct_trips"))
             .withColumn("known_unique", F.col("rows") == F.col("distinct_trips")))

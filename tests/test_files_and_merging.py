@@ -108,6 +108,6 @@ def test_written_files_read_back_as_written(spark, stored, scratch):
 def test_days_with_copies_and_ids_after_a_reset(stored):
     assert [tuple(r)[1:] for r in trips.copies_by_day(stored.read("trips")).collect()] == [(5, 4, False)]
     stored.commit(stored.next_load_id(), max_trip_id=4)
-    assert load.stored_max_trip_id(stored) == 4
+    assert stored.largest_trip_id() == 4
     stored.reset()
-    assert load.stored_max_trip_id(stored) == 0
+    assert stored.largest_trip_id() == 0

@@ -26,12 +26,13 @@ def _trip(trip_id, terminal, company, dep, arr, pax):
 def _warehouse(spark, scratch, trips):
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
     wh.reset()
+    load_id = wh.next_load_id()
     wh.replace_table("terminals", spark.createDataFrame([(1, "Norte"), (2, "Sur")],
-                                                        "terminal_id int, name string"), 1)
+                                                        "terminal_id int, name string"), load_id)
     wh.replace_table("companies", spark.createDataFrame([(1, "Alfa"), (2, "Beta")],
-                                                        "company_id int, name string"), 1)
-    wh.replace_table("trips", spark.createDataFrame(trips, TRIPS), 1)
-    wh.commit(1, max(t[0] for t in trips) if trips else 0)
+                                                        "company_id int, name string"), load_id)
+    wh.replace_table("trips", spark.createDataFrame(trips, TRIPS), load_id)
+    wh.commit(load_id, max(t[0] for t in trips) if trips else 0)
     return wh
 
 
@@ -89,8 +90,9 @@ def test_new_trip_replaces_measures_and_keeps_id(spark, scratch):
     _refresh(wh, [DAY, DAY + dt.timedelta(days=1)], AS_OF)
     before = _stats(wh)
     extra = spark.createDataFrame([_trip(7, 1, 1, "2024-12-25 07:00", "2024-12-25 08:00", 5)], TRIPS)
-    wh.write_slice("trips", extra, 2)
-    wh.commit(2, 7, 1)
+    load_id = wh.next_load_id()
+    wh.write_slice("trips", extra, load_id)
+    wh.commit(load_id, 7, 1)
     _refresh(wh, [DAY], LATER)
     after = _stats(wh)
     assert after[(DAY, 1, 1)][0] == before[(DAY, 1, 1)][0]
@@ -103,8 +105,9 @@ def test_vanished_group_keeps_its_old_row(spark, scratch):
     wh = _warehouse(spark, scratch, BASE_TRIPS)
     _refresh(wh, [DAY], AS_OF)
     kept = [t for t in BASE_TRIPS if t[2] != 2]
-    wh.replace_table("trips", spark.createDataFrame(kept, TRIPS), 2)
-    wh.commit(2)
+    load_id = wh.next_load_id()
+    wh.replace_table("trips", spark.createDataFrame(kept, TRIPS), load_id)
+    wh.commit(load_id)
     _refresh(wh, [DAY], LATER)
     after = _stats(wh)
     assert after[(DAY, 2, 2)][4] == AS_OF
