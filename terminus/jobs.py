@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terminus.functions.tokens import without_tokens
-from terminus.plans import daily, dimensions, feed, load, merging, quality, reports, trips
+from terminus.plans import daily, dimensions, feed, load, merging, quality, reports, trips, withdrawal
 from terminus.operators.dedupe import distinct_trips
 from terminus.operators.stage import stage
 from terminus.session import scratch_path
@@ -37,6 +37,7 @@ DEFAULT_FIRST_DAY = "2024-11-01"
 DEFAULT_LAST_DAY = "2024-11-30"
 DEFAULT_AS_OF = dt.datetime(2025, 1, 5, 0, 0, 0)
 REPORT_DAY = "2024-12-25"
+WITHDRAWN_DAY = "2024-12-24"
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -433,6 +434,27 @@ def load_and_merge_names(spark, source_dir, warehouse_dir=None):
     return merged[-1]
 
 
+def withdraw_deliveries(spark, source_dir, day=WITHDRAWN_DAY, as_of=DEFAULT_AS_OF, warehouse_dir=None):
+    """Load and refresh, then take back what was delivered on a day; returns the groups that lost trips.
+
+    Run again after a stop, it goes on where it stopped.
+    """
+    wh = _warehouse(spark, source_dir, warehouse_dir)
+    lines = read_arrival_lines(spark, source_dir)
+    delivered = (lines.where(F.to_date("received_at") == F.lit(day).cast("date"))
+                 .select("file_name", "received_at").distinct())
+    gone = []
+
+    def follow_up(days, load_id):
+        # A refresh after the withdrawal would change nothing, but costs as much as the first.
+        if days and not withdrawal.is_withdrawn(wh, load_id):
+            _refresh(wh, days, as_of)
+        gone.append(withdrawal.withdraw(wh, delivered, as_of, load_id))
+
+    load.load_then(wh, lines, "withdraw_deliveries", follow_up)
+    return withdrawal.withdrawal_report(wh, gone[-1])
+
+
 # --------------------------------------------------------------------- files
 
 def load_csv_files(spark, source_dir, warehouse_dir=None):

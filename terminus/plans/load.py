@@ -35,7 +35,7 @@ from terminus.operators.keys import line_trip_ids, trip_ids_needed
 from terminus.operators.stage import stage
 from terminus.plans.dimensions import ALL_DIMENSIONS as DIMENSION_TABLES
 from terminus.plans.dimensions import candidates, reserve_members, resolve_ids
-from terminus.plans.feed import (LOADABLE, MALFORMED, REDELIVERED, classify_lines,
+from terminus.plans.feed import (INCOMPLETE, LOADABLE, MALFORMED, REDELIVERED, classify_lines,
                                  scoped_lines, too_long, validate_arrival_lines)
 from terminus.functions.tokens import is_missing
 from terminus.functions.parsing import parse_day_first_time, parse_passengers
@@ -44,6 +44,7 @@ from terminus.sources.schema import CONTENT_FIELDS, DIMENSIONS, NAME_FIELDS, TIM
 from terminus.sources.tables import Warehouse
 
 QUARANTINE = "quarantine"
+LOADED_DELIVERIES = "loaded_deliveries"
 JOB_STEPS = "_job_steps"
 FINISHED_STEPS = "_finished_steps"
 COUNT_ITEMS = ["lines_read", "lines_redelivered", "lines_incomplete", "lines_malformed",
@@ -68,13 +69,19 @@ def build_fact(classified: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     loadable = classified.where(F.col("status") == LOADABLE)
     resolved = resolve_ids(loadable, dims)
     return resolved.select(
-        "file_name", "line_no", F.col("terminal_id").cast("int"),
+        "file_name", "line_no", "received_at", F.col("terminal_id").cast("int"),
         F.col("company_id").cast("int"), F.col("origin_city_id").cast("int"),
         F.col("vehicle_class_id").cast("int"), F.col("departed").alias("departed_at"),
         F.col("arrived").alias("arrived_at"), F.col("passengers_int").alias("passengers"),
         F.to_date("arrived").alias("arrival_date"))
 
 
+def line_counts(by_status: dict[str, int]) -> dict[str, int]:
+    """Numbers of lines by status, under the names that a load reports."""
+    names = {REDELIVERED: "lines_redelivered", INCOMPLETE: "lines_incomplete", MALFORMED: "lines_malformed", LOADABLE: "lines_loaded"}
+    return {"lines_read": sum(by_status.values())} | {name: by_status.get(status, 0) for status, name in names.items()}
+
+
 @dataclass
 class LoadPlan:
     """Everything a load will write, computed before the first write."""
@@ -93,14 +100,7 @@ class LoadPlan:
         """One row per item: line counts by status and members added per dimension."""
         spark = self.classified.sparkSession
         status = self.classified.groupBy("status").count().collect()
-        by_status = {r["status"]: r["count"] for r in status}
-        values = {
-            "lines_read": sum(by_status.values()),
-            "lines_redelivered": by_status.get(REDELIVERED, 0),
-            "lines_incomplete": by_status.get("incomplete", 0),
-            "lines_malformed": by_status.get(MALFORMED, 0),
-            "lines_loaded": by_status.get(LOADABLE, 0),
-        }
+        values = line_counts({r["status"]: r["count"] for r in status})
         added = None
         for table in DIMENSION_TABLES:
             part = self.added[table].select(F.lit(table).alias("dim"))
@@ -180,6 +180,9 @@ def write_plan(wh: Warehouse, plan: LoadPlan) -> None:
         wh.write_slice(table, plan.added[table], plan.load_id)
     wh.write_slice("trips", plan.trips.select("trip_id", *FACT_COLUMNS[2:]), plan.load_id)
     wh.write_table(f"{QUARANTINE}/load_id={plan.load_id}", plan.quarantine)
+    # A file's trips have ids of their own block, by which its delivery can be found again.
+    wh.write_table(f"{LOADED_DELIVERIES}/load_id={plan.load_id}", plan.trips.groupBy("file_name", "received_at").agg(
+        F.min("trip_id").alias("first_trip_id"), F.max("trip_id").alias("last_trip_id")))
     wh.commit(plan.load_id, plan.max_trip_id, plan.trips_loaded, unique_trips=True)
 
 

@@ -33,15 +33,19 @@ class Notes:
         names = [found.getPath().getName() for found in self._files.listStatus(self._folder)]
         return {int(name) for name in names if name.isdigit()}
 
-    def read(self) -> dict[int, dict]:
-        """All notes by number. A note never changes, so each is read once."""
-        for number in self.numbers() - self._known.keys():
+    def get(self, number: int) -> dict:
+        """One note. A note never changes, so it is read once."""
+        if number not in self._known:
             stream = self._files.open(self._path(self._folder, str(number)))
             try:
                 self._known[number] = json.loads(bytes(stream.readAllBytes()))
             finally:
                 stream.close()
-        return dict(sorted(self._known.items()))
+        return self._known[number]
+
+    def read(self) -> dict[int, dict]:
+        """All notes by number."""
+        return {number: self.get(number) for number in sorted(self.numbers())}
 
     def put(self, number: int, note: dict) -> bool:
         """Write a note unless its number is taken; of several writers exactly one gets True."""

@@ -8,11 +8,11 @@ batch reads only state from earlier batches. A batch replayed after a stop
 therefore rewrites the same rows, and together with the stream checkpoint
 every line is counted exactly once.
 
-A file counts only in its first delivery. Each batch records the deliveries of
-files it met first in a registry (one row per file, so the state grows with the
-number of files, not lines). Lines of a known file count if they belong to the
-delivery in the registry, so a delivery may be spread over several batches;
-lines of any other delivery of that file are skipped.
+A file counts only in its first delivery, whatever order deliveries land in. A
+registry holds for each file the earliest delivery met so far and the batches that held
+lines of it (one row per file, so it grows with the files, not the lines). Lines of
+later deliveries are skipped. When an earlier one lands, it takes the place of the one
+that counted, whose share each job then takes back.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 from terminus.operators.lookup import small_side
 from terminus.operators.stage import stage
 from terminus.sources.schema import ARRIVAL_LINES
+from terminus.streaming.state import StateTable
 
-BATCH_ID = "batch_id"
+FILE_PARTS = 64
 
 
 def read_deliveries(spark: SparkSession, landing: str,
@@ -35,59 +36,49 @@ def read_deliveries(spark: SparkSession, landing: str,
     """A stream of arrival lines from ``landing``, a folder of Parquet files or one file.
 
     Files are found in sub-folders too, as deliveries are filed by terminal
-    and day.
+    and day. A folder that does not exist yet is an empty one.
     """
+    path = spark._jvm.org.apache.hadoop.fs.Path(landing)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        files.mkdirs(path)
     reader = spark.readStream.schema(ARRIVAL_LINES).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    from terminus.sources.tables import try_read
-    return try_read(spark, path)
-
-
 class DeliveryRegistry:
-    """Files seen by earlier batches: (file_name, received_at, batch_id)."""
+    """The delivery of every file that counts so far."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def seen_before(self, batch_id: int) -> DataFrame | None:
-        seen = _read_or_none(self.spark, self.path)
-        if seen is None:
-            return None
-        return (seen.where(F.col(BATCH_ID) < batch_id)
-                .select("file_name", F.col("received_at").alias("_known")))
-
-    def record(self, deliveries: DataFrame, batch_id: int) -> None:
-        (deliveries.select("file_name", "received_at").write.mode("overwrite")
-         .parquet(f"{self.path}/{BATCH_ID}={batch_id}"))
-
-
-def split_batch(batch: DataFrame, registry: DeliveryRegistry,
-                batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(first-delivery lines, other lines, deliveries new in this batch).
-
-    The delivery that counts is the one an earlier batch recorded for the file,
-    or else the file's earliest one within the batch.
-    """
-    earliest = batch.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-    seen = registry.seen_before(batch_id)
-    if seen is None:
-        earliest = earliest.withColumn("_known", F.lit(None).cast("timestamp_ntz"))
-    else:
-        earliest = earliest.join(seen, "file_name", "left").withColumn(
-            "received_at", F.coalesce("_known", "received_at"))
-    deliveries = stage(earliest, "deliveries")
-    earliest = deliveries.drop("_known")
-    marked = batch.join(small_side(earliest.withColumn("_new", F.lit(True))),
-                        ["file_name", "received_at"], "left")
-    first = marked.where(F.col("_new").isNotNull()).drop("_new")
-    other = marked.where(F.col("_new").isNull()).drop("_new")
-    return first, other, deliveries.where("_known IS NULL").drop("_known")
+        self.files = StateTable(spark, path, "file_part",
+                                "file_part long, file_name string, received_at timestamp_ntz, batches array<long>")
+
+    def settle(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Enter a batch's lines; returns the deliveries that count and those that no longer do.
+
+        The first has file_name and received_at of each file in the batch, the second
+        (file_name, received_at, batches) the deliveries of these files that earlier batches counted and that an earlier
+        delivery now replaces.
+        """
+        met = stage(batch.groupBy("file_name").agg(F.min("received_at").alias("met"))
+                    .withColumn("file_part", F.pmod(F.xxhash64("file_name"), F.lit(FILE_PARTS))), "files-met")
+        parts = [r[0] for r in met.select("file_part").distinct().collect()]
+        known = self.files.read(parts, batch_id)
+        both = stage(met.join(known.select("file_name", "received_at", "batches"), "file_name", "left"), "deliveries")
+        counted = both.select("file_part", "file_name", F.least("met", "received_at").alias("received_at"), F.concat(
+            F.when(F.col("received_at") <= F.col("met"), F.col("batches")).otherwise(F.array().cast("array<long>")),
+            F.array(F.lit(batch_id).cast("long"))).alias("batches"))
+        self.files.renew(counted.unionByName(known.join(counted, "file_name", "left_anti")), parts, batch_id)
+        return (counted.select("file_name", "received_at"),
+                both.where("received_at > met").select("file_name", "received_at", "batches"))
+
+
+def split_batch(batch: DataFrame, counted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines of the deliveries that count, and all other lines."""
+    side = small_side(counted)
+    return tuple(batch.join(side, ["file_name", "received_at"], how) for how in ("left_semi", "left_anti"))
 
 
 def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], None],

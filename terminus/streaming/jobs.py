@@ -5,9 +5,8 @@
   checkpoint makes exactly-once).
 * :func:`stream_daily_stats` and :func:`stream_route_band_totals` keep running
   totals of loadable lines: a table of per-key sums that each batch adds its
-  own sums to, for the days (or parts of the routes) it touched. Late lines
-  simply update their own day; nothing is dropped for lateness, and the state
-  is one row per key rather than the lines.
+  own sums to, reading only the days (or parts of the routes) it touches. Late lines
+  simply update their own day, and nothing is dropped for lateness.
 * :func:`stream_load_arrivals` runs the warehouse load batch by batch.
 """
 
@@ -15,19 +14,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from terminus.functions.arithmetic import duration_seconds, mean_minutes
 from terminus.functions.bands import PEAK_HOURS, band
 from terminus.operators.lookup import small_side
 from terminus.operators.stage import spread, stage
 from terminus.plans import feed, load
+from terminus.plans.withdrawal import withdraw
 from terminus.sources.tables import Warehouse, try_read
-from terminus.streaming.deliveries import (BATCH_ID, DeliveryRegistry, read_deliveries,
-                                           run_until_drained, split_batch)
+from terminus.streaming.deliveries import DeliveryRegistry, read_deliveries, run_until_drained, split_batch
+from terminus.streaming.state import BATCH_ID, StateTable
 
 COUNTS = "_stream_counts"
-LAST_BATCH = "last_batch"
 ROUTE_PARTS = 256
 
 
@@ -49,50 +47,43 @@ def stream_line_validation(spark: SparkSession, landing: str, out_dir: str,
     return spark.read.schema(problems.schema).parquet(f"{out_dir}/quarantine")
 
 
-def _running_totals(spark: SparkSession, landing: str, out_dir: str, keys: list[str],
-                    partial_fn, final_fn, partition_key: str,
-                    max_files_per_trigger: int | None, available_now: bool) -> DataFrame:
-    """Shared engine of the running-total streams.
+def _running_totals(spark: SparkSession, landing: str, out_dir: str, keys: dict[str, str], measures: list[str],
+                    part: str, sums_of, max_files_per_trigger: int | None, available_now: bool) -> DataFrame:
+    """Running sums of loadable lines per key, kept current as deliveries land.
 
-    ``partial_fn(lines) -> DataFrame`` gives per-key sums of the loadable
-    ones among classified lines (counting them with ``feed.is_loadable()``
-    inside its aggregates); ``final_fn(sums)`` turns stored sums into result
-    rows.
+    ``sums_of(lines, by)`` gives the sums of the loadable ones among classified lines
+    by some columns (counting them with ``feed.is_loadable()`` inside its
+    aggregates). ``keys`` names the key columns with their types; ``part``, one of them, parts the table of sums.
 
-    Every batch writes the new sums of the parts it touches, told apart by
-    ``partition_key``, to a folder of its own; a part's sums are those of its
-    latest batch. Nothing stored is changed, so a stop loses nothing, and a
-    batch replayed after one reads what earlier batches left and writes its
-    own folder again.
+    Every batch also keeps the share of each delivery in the sums. It is read only
+    if an earlier delivery of the same file lands afterwards, to take it back.
     """
     registry = DeliveryRegistry(spark, f"{out_dir}/_deliveries")
-    sums_path = f"{out_dir}/sums"
+    columns = ", ".join([*[f"{k} {t}" for k, t in keys.items()], *[f"{m} long" for m in measures]])
+    sums = StateTable(spark, f"{out_dir}/sums", part, columns)
+    shares_path, by_file = f"{out_dir}/_shares", ["file_name", "received_at"]
+    added = lambda rows: rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
-        first, _, deliveries = split_batch(batch, registry, batch_id)
-        combined = partial = stage(partial_fn(feed.classify_lines(first, first_only=True)), "partial")
-        stored = try_read(spark, sums_path, schema=T.StructType(
-            partial.schema.fields + [T.StructField(LAST_BATCH, T.LongType())]))
-        if stored is not None:
-            stored = _latest_sums(stored.where(F.col(LAST_BATCH) < batch_id), partition_key)
-            touched = partial.select(partition_key).distinct()
-            combined = partial.unionByName(stored.join(small_side(touched), partition_key, "left_semi"))
-        measures = [c for c in partial.columns if c not in keys]
-        (combined.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
-         .write.mode("overwrite").parquet(f"{sums_path}/{LAST_BATCH}={batch_id}"))
-        registry.record(deliveries, batch_id)
+        counted, replaced = registry.settle(batch, batch_id)
+        lines = feed.classify_lines(split_batch(batch, counted)[0], first_only=True)
+        (sums_of(lines, [*by_file, *keys]).select(*by_file, *keys, *[F.col(m).cast("long") for m in measures])
+         .write.mode("overwrite").parquet(f"{shares_path}/{BATCH_ID}={batch_id}"))
+        schema = spark.read.parquet(f"{shares_path}/{BATCH_ID}={batch_id}").schema
+        new = spark.read.schema(schema).parquet(f"{shares_path}/{BATCH_ID}={batch_id}").drop(*by_file)
+        if batches := [r[0] for r in replaced.select(F.explode("batches")).distinct().collect()]:
+            back = (spark.read.schema(schema).parquet(*[f"{shares_path}/{BATCH_ID}={b}" for b in batches])
+                    .join(small_side(replaced), by_file, "left_semi"))
+            new = new.unionByName(back.select(*keys, *[(-F.col(m)).alias(m) for m in measures]))
+        new = stage(added(new), "new-sums")
+        parts = [r[0] for r in new.select(part).distinct().collect()]
+        sums.renew(added(new.unionByName(sums.read(parts, batch_id))), parts, batch_id)
         batch.unpersist()
 
     stream = read_deliveries(spark, landing, max_files_per_trigger)
     run_until_drained(stream, handle, f"{out_dir}/_checkpoint", available_now)
-    return final_fn(_latest_sums(spark.read.parquet(sums_path), partition_key))
-
-
-def _latest_sums(sums: DataFrame, partition_key: str) -> DataFrame:
-    """The sums of each part as its latest batch wrote them."""
-    latest = sums.groupBy(partition_key).agg(F.max(LAST_BATCH).alias(LAST_BATCH))
-    return sums.join(small_side(latest), [partition_key, LAST_BATCH], "left_semi").drop(LAST_BATCH)
+    return sums.read()
 
 
 def stream_daily_stats(spark: SparkSession, landing: str, out_dir: str,
@@ -100,27 +91,21 @@ def stream_daily_stats(spark: SparkSession, landing: str, out_dir: str,
                        available_now: bool = True) -> DataFrame:
     """Per (arrival day, terminal text, company text): trips, passengers and
     mean minutes of loadable lines, kept current as deliveries land."""
-    keys = ["arrival_date", "terminal", "company"]
+    keys = {"arrival_date": "date", "terminal": "string", "company": "string"}
 
-    def partial(lines: DataFrame) -> DataFrame:
+    def sums_of(lines: DataFrame, by: list[str]) -> DataFrame:
         ok = feed.is_loadable()
         return (lines.withColumn("arrival_date", F.to_date("arrived"))
                 .withColumn("_sec", duration_seconds("departed", "arrived"))
-                .groupBy(*keys)
-                .agg(F.count_if(ok).alias("total_trips"),
-                     F.sum(F.when(ok, F.col("passengers_int"))).cast("long")
-                     .alias("total_passengers"),
+                .groupBy(*by)
+                .agg(F.count_if(ok).alias("total_trips"), F.sum(F.when(ok, F.col("passengers_int"))).alias("total_passengers"),
                      F.sum(F.when(ok, F.col("_sec"))).alias("sum_seconds"))
                 .where(F.col("total_trips") > 0))
 
-    def final(sums: DataFrame) -> DataFrame:
-        return sums.select(*keys, F.col("total_trips").cast("long"),
-                           F.col("total_passengers").cast("long"),
-                           mean_minutes("sum_seconds", "total_trips").alias("avg_minutes"))
-
-    out = _running_totals(spark, landing, out_dir, keys, partial, final, "arrival_date",
-                          max_files_per_trigger, available_now)
-    return out.select(*keys, "total_trips", "total_passengers", "avg_minutes")
+    sums = _running_totals(spark, landing, out_dir, keys, ["total_trips", "total_passengers", "sum_seconds"], "arrival_date",
+                           sums_of, max_files_per_trigger, available_now)
+    return sums.where("total_trips > 0").select(
+        *keys, "total_trips", "total_passengers", mean_minutes("sum_seconds", "total_trips").alias("avg_minutes"))
 
 
 def stream_route_band_totals(spark: SparkSession, landing: str, out_dir: str,
@@ -128,23 +113,19 @@ def stream_route_band_totals(spark: SparkSession, landing: str, out_dir: str,
                              available_now: bool = True, peak_hours=PEAK_HOURS) -> DataFrame:
     """Running passengers and trips per (origin city text, terminal text, band)."""
     # Routes are dealt into parts, so a batch renews only those it has lines of.
-    keys = ["route_part", "origin_city", "terminal", "band"]
+    keys = {"route_part": "long", "origin_city": "string", "terminal": "string", "band": "string"}
 
-    def partial(lines: DataFrame) -> DataFrame:
+    def sums_of(lines: DataFrame, by: list[str]) -> DataFrame:
         ok = feed.is_loadable()
         return (lines.withColumn("band", band("arrived", peak_hours))
                 .withColumn("route_part", F.pmod(F.xxhash64("origin_city", "terminal"), F.lit(ROUTE_PARTS)))
-                .groupBy(*keys)
-                .agg(F.sum(F.when(ok, F.col("passengers_int"))).cast("long").alias("passengers"),
-                     F.count_if(ok).alias("trips"))
+                .groupBy(*by)
+                .agg(F.sum(F.when(ok, F.col("passengers_int"))).alias("passengers"), F.count_if(ok).alias("trips"))
                 .where(F.col("trips") > 0))
 
-    def final(sums: DataFrame) -> DataFrame:
-        return sums.select(*keys[1:], F.col("passengers").cast("long"), F.col("trips").cast("long"))
-
-    out = _running_totals(spark, landing, out_dir, keys, partial, final, "route_part",
-                          max_files_per_trigger, available_now)
-    return out.select(*keys[1:], "passengers", "trips")
+    sums = _running_totals(spark, landing, out_dir, keys, ["passengers", "trips"], "route_part",
+                           sums_of, max_files_per_trigger, available_now)
+    return sums.where("trips > 0").select("origin_city", "terminal", "band", "passengers", "trips")
 
 
 def stream_load_arrivals(spark: SparkSession, landing: str, wh: Warehouse, state_dir: str,
@@ -152,46 +133,56 @@ def stream_load_arrivals(spark: SparkSession, landing: str, wh: Warehouse, state
                          available_now: bool = True) -> DataFrame:
     """Load landing deliveries into the warehouse batch by batch.
 
-    Each batch is one load (see ``terminus.plans.load``) of the first
-    deliveries it holds of files no earlier batch saw; the load's number is
+    Each batch is one load (see ``terminus.plans.load``) of the lines it holds of
+    deliveries that count. If an earlier delivery of a loaded file lands, the trips
+    of the later one are withdrawn first. The load's number is
     recorded with the batch id before it writes, so a batch replayed after its
-    load committed does not load again, and one stopped earlier loads anew. Returns the load counts summed over all batches.
+    load committed does not load again, and one stopped earlier loads anew. Returns the load counts over all batches.
     """
     registry = DeliveryRegistry(spark, f"{state_dir}/_deliveries")
-    counts_path = f"{state_dir}/{COUNTS}"
+    lines_path, members_path = f"{state_dir}/{COUNTS}/lines", f"{state_dir}/{COUNTS}/members"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
-        first, other, deliveries = split_batch(batch, registry, batch_id)
-        recorded = _batch_load(spark, counts_path, batch_id)
+        counted, replaced = registry.settle(batch, batch_id)
+        first, other = split_batch(batch, counted)
+        if not replaced.isEmpty():
+            withdraw(wh, replaced, with_stats=False)
+        recorded = _batch_load(spark, members_path, batch_id)
         if recorded is None or not wh.is_committed(recorded):
             plan = load.plan_load(wh, first, first_only=True)
             problems = load.check_plan(plan)
             if problems:
                 raise load.LoadCheckFailed("; ".join(problems))
-            counts = {r["item"]: r["count"] for r in plan.counts().collect()}
-            skipped = other.count()
-            counts["lines_read"] += skipped
-            counts["lines_redelivered"] += skipped
-            rows = [(k, int(counts[k]), batch_id, plan.load_id) for k in load.COUNT_ITEMS]
-            (spark.createDataFrame(rows, f"item string, count bigint, {BATCH_ID} int, load_id int")
-             .write.mode("overwrite").parquet(f"{counts_path}/{BATCH_ID}={batch_id}"))
+            by = ["file_name", "received_at", "status"]
+            (plan.classified.groupBy(*by).count().unionByName(other.withColumn("status", F.lit(feed.REDELIVERED)).groupBy(*by).count())
+             .write.mode("overwrite").parquet(f"{lines_path}/{BATCH_ID}={batch_id}"))
+            (plan.counts().where(F.endswith("item", F.lit("_added"))).withColumn("load_id", F.lit(plan.load_id))
+             .write.mode("overwrite").parquet(f"{members_path}/{BATCH_ID}={batch_id}"))
             load.write_plan(wh, plan)
-        registry.record(deliveries, batch_id)
         batch.unpersist()
 
     stream = read_deliveries(spark, landing, max_files_per_trigger)
     run_until_drained(stream, handle, f"{state_dir}/_checkpoint", available_now)
-    counts = spark.read.parquet(counts_path)
-    order = F.array_position(F.array(*[F.lit(i) for i in load.COUNT_ITEMS]), F.col("item"))
-    return (counts.groupBy("item").agg(F.sum("count").cast("long").alias("count"))
-            .orderBy(order).select("item", "count"))
+    return _load_counts(spark, lines_path, members_path)
+
+
+def _load_counts(spark: SparkSession, lines_path: str, members_path: str) -> DataFrame:
+    """The counts of one load over everything that landed: of each file only the earliest delivery was loaded."""
+    lines, members = try_read(spark, lines_path), try_read(spark, members_path)
+    found = {}
+    if lines is not None:
+        earliest = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at")).withColumn("_first", F.lit(True))
+        status = F.when(F.col("_first"), F.col("status")).otherwise(feed.REDELIVERED)
+        by_status = (lines.join(small_side(earliest), ["file_name", "received_at"], "left")
+                     .groupBy(status.alias("status")).agg(F.sum("count").alias("count")).collect())
+        found = load.line_counts({r["status"]: r["count"] for r in by_status})
+        found |= {r["item"]: r["count"] for r in members.groupBy("item").agg(F.sum("count").alias("count")).collect()}
+    return spark.createDataFrame([(item, int(found.get(item, 0))) for item in load.COUNT_ITEMS], "item string, count bigint")
 
 
-def _batch_load(spark: SparkSession, counts_path: str, batch_id: int) -> int | None:
+def _batch_load(spark: SparkSession, path: str, batch_id: int) -> int | None:
     """The load number a batch recorded before it wrote, or None."""
-    done = try_read(spark, f"{counts_path}/{BATCH_ID}={batch_id}")
-    if done is None:
-        return None
-    row = done.select("load_id").first()
+    done = try_read(spark, f"{path}/{BATCH_ID}={batch_id}")
+    row = None if done is None else done.select("load_id").first()
     return int(row[0]) if row else None

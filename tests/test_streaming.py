@@ -132,3 +132,42 @@ def test_load_stream_equals_one_batch_load(spark, scratch):
     streaming.stream_load_arrivals(spark, landing, streamed, os.path.join(scratch, "state"),
                                    max_files_per_trigger=1)
     assert streamed.read("trips").count() == 5
+
+
+@pytest.mark.parametrize("order", [[2, 1, 0, 3], [3, 2, 0, 1]])
+def test_streams_equal_the_batch_in_any_landing_order(spark, scratch, order):
+    """The second delivery of a file lands first, with a line less than the first one has."""
+    deliveries = [DELIVERIES[i] if i != 2 else DELIVERIES[2][:1] for i in order]
+    lines = spark.createDataFrame([r for d in deliveries for r in d], ARRIVAL_LINES)
+    landing = os.path.join(scratch, "landing")
+    batch, streamed = (Warehouse(spark, os.path.join(scratch, name)) for name in ("batch", "streamed"))
+    for wh in (batch, streamed):
+        wh.reset()
+    for rows in deliveries:  # one after another, as the order of landing counts
+        spark.createDataFrame(rows, ARRIVAL_LINES).coalesce(1).write.mode("append").parquet(landing)
+        daily = streaming.stream_daily_stats(spark, landing, os.path.join(scratch, "daily"))
+        counts = streaming.stream_load_arrivals(spark, landing, streamed, os.path.join(scratch, "state"))
+    assert sorted(rows_of_spark(daily), key=str) == sorted(rows_of_spark(_batch_daily(lines)), key=str)
+    assert dict(counts.collect()) == dict(load.load_warehouse(batch, lines)[0].collect())
+    named = lambda wh: sorted(rows_of_spark(wh.read("trips").join(wh.read("companies"), "company_id").select(
+        "name", "departed_at", "arrived_at", "passengers")), key=str)
+    assert named(streamed) == named(batch)
+
+
+def test_streams_over_an_empty_folder(spark, scratch):
+    landing = os.path.join(scratch, "nothing")
+    assert streaming.stream_daily_stats(spark, landing, os.path.join(scratch, "a")).collect() == []
+    assert streaming.stream_route_band_totals(spark, landing, os.path.join(scratch, "b")).collect() == []
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    wh.reset()
+    assert {r["count"] for r in streaming.stream_load_arrivals(spark, landing, wh, os.path.join(scratch, "c")).collect()} == {0}
+
+
+def test_a_batch_reads_only_the_parts_it_touches(spark, scratch):
+    from terminus.streaming.state import StateTable
+    table = StateTable(spark, os.path.join(scratch, "state"), "day", "day string, n long")
+    for batch, day in enumerate(["a", "b", "a", "c"]):
+        table.renew(spark.createDataFrame([(day, batch)], "day string, n long"), [day], batch)
+    assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 1), ("c", 3)]
+    assert [tuple(r) for r in table.read(["a", "z"], batch_id=2).collect()] == [("a", 0)]
+    assert len(table.read(["a"]).inputFiles()) == 1 and table.read(["z"]).collect() == []

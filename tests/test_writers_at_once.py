@@ -164,3 +164,31 @@ def test_reports_compare_only_rows_that_can_have_copies(spark, scratch):
     assert compared == {day for day, (_, _, unique) in marks.items() if not unique} and len(compared) < len(marks)
     report = lambda rows: reports.market_share(rows, wh.read("terminals"), wh.read("companies"))
     assert report(wh.read_trips()).exceptAll(report(wh.read("trips"))).count() == 0
+
+
+def test_withdrawn_deliveries_leave_no_trace(spark, scratch, monkeypatch):
+    folder, root = data_dir("sf0.001"), os.path.join(scratch, "wh")
+    day = "2024-12-24"
+    with monkeypatch.context() as patched:  # a stop between the withdrawal and its end
+        patched.setattr(load, "finish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.withdraw_deliveries(spark, folder, day, warehouse_dir=root)
+    report = jobs.withdraw_deliveries(spark, folder, day, warehouse_dir=root).collect()
+    wh = Warehouse(spark, root, folder)
+
+    # The same lines without those of the day, loaded into another warehouse.
+    lines = jobs.read_arrival_lines(spark, folder)
+    first = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    kept = lines.join(first.where(F.to_date("received_at") != day), ["file_name", "received_at"])
+    other = Warehouse(spark, os.path.join(scratch, "other"), folder)
+    load.load_warehouse(other, lines.join(first, ["file_name", "received_at"]).limit(0))
+    load.load_warehouse(other, kept)
+    described = lambda w: (w.read("trips").join(w.read("companies"), "company_id").join(w.read("terminals").withColumnRenamed("name", "at"), "terminal_id")
+                           .select("name", "at", "departed_at", "arrived_at", "passengers", "arrival_date"))
+    assert described(wh).exceptAll(described(other)).count() == described(other).exceptAll(described(wh)).count() == 0
+    assert report and sum(r.withdrawn_trips for r in report) > 0 and all(r.avg_minutes is None for r in report if not r.total_trips)
+
+    stats = {(r.arrival_date, r.terminal, r.company): r.total_trips for r in wh.read("daily_stats").join(
+        wh.read("terminals").select("terminal_id", F.col("name").alias("terminal")), "terminal_id").join(
+        wh.read("companies").select("company_id", F.col("name").alias("company")), "company_id").collect()}
+    assert all(stats.get((r.arrival_date, r.terminal, r.company), 0) == r.total_trips for r in report)
