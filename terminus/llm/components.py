@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +43,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         seen = now
     return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def spanning_links(count: int, near: Callable[[int], np.ndarray]) -> np.ndarray:
+    """Pairs of row numbers that connect ``count`` rows as ``near`` does, without repeating what is connected.
+
+    ``near(i)`` gives the rows after ``i`` that are linked with it.
+    """
+    label, found = np.arange(count), []
+    for i in range(count - 1):
+        rows = near(i)
+        other, first = np.unique(label[rows], return_index=True)
+        new = other != label[i]
+        if new.any():
+            found += [(i, j) for j in rows[first[new]]]
+            label[np.isin(label, other)] = label[i]
+    return np.array(found, np.int64).reshape(-1, 2)

@@ -11,7 +11,9 @@ an ordinary join on keys finds every such pair. Beyond that distance pairs are
 still found as long as one chunk is close: at a similarity of 0.75 a pair is
 missed about once in a thousand.
 
-Documents that share keys are gathered into candidate groups, whose full sets
+Texts that merely share a passage also meet under some key. So candidates must have
+sets of like size, and twice as many minima, kept in eight bits each, must agree
+about as often as similar sets do. What is left are groups of near copies, whose full sets
 are compared in blocks of bounded size; a large group is spread over many
 tasks, one for each pair of its blocks. Only links that hold on the full sets
 connect documents.
@@ -25,20 +27,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terminus.llm.components import connected_components
+from terminus.llm.components import connected_components, spanning_links
 from terminus.operators.stage import stage
 
 WORDS = 5
 CHUNKS, CHUNK_SIZE, ERRORS = 7, 5, 1
+# Minima compared between candidates, and how many must agree: at a similarity of 0.75, 52 do on average
+# and fewer than 36 about once in 200,000 pairs.
+COMPARED, LEAST_ALIKE = 2 * CHUNKS * CHUNK_SIZE, 36
+# Documents under one key that are still joined pair by pair, and those in one block of a larger crowd.
+FEW, CROWD_BLOCK = 32, 2048
 # Shingles in one block of a candidate group.
 BLOCK_SHINGLES = 200_000
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 UNFACTOR = np.uint64(pow(int(FACTOR), -1, 1 << 64))
-MULTIPLIERS = np.random.default_rng(5).integers(0, 1 << 63, CHUNKS * CHUNK_SIZE, dtype=np.uint64) * 2 + 1
+MULTIPLIERS = np.random.default_rng(5).integers(0, 1 << 63, COMPARED, dtype=np.uint64) * 2 + 1
 KEPT_PLACES = list(itertools.combinations(range(CHUNK_SIZE), CHUNK_SIZE - ERRORS))
 
 
@@ -79,28 +86,35 @@ def shingles(text: str | None, width: int = WORDS) -> np.ndarray:
     return np.unique(_mixed(hashes))
 
 
-def signature_keys(hashes: np.ndarray) -> np.ndarray:
-    """The join keys of a set: one for each chunk and each choice of places that must agree."""
-    minima = np.array([(hashes * m).min() for m in MULTIPLIERS]).reshape(CHUNKS, CHUNK_SIZE)
+def signature(hashes: np.ndarray) -> np.ndarray:
+    """The minima of a set under each of the multipliers."""
+    return np.array([(hashes * m).min() for m in MULTIPLIERS])
+
+
+def signature_keys(minima: np.ndarray) -> np.ndarray:
+    """The join keys of a signature: one for each chunk and each choice of places that must agree."""
+    chunks = minima[:CHUNKS * CHUNK_SIZE].reshape(CHUNKS, CHUNK_SIZE)
     keys = np.arange(CHUNKS * len(KEPT_PLACES), dtype=np.uint64).reshape(CHUNKS, -1)
     for kept in np.array(KEPT_PLACES).T:
-        keys = _mixed(keys * FACTOR + minima[:, kept])
+        keys = _mixed(keys * FACTOR + chunks[:, kept])
     return keys.ravel()
 
 
 def sign(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key, n_shingles, set_key and keys of every document; the last two null for empty sets."""
+    """doc_id, text_key, n_shingles, set_key, keys and signature of every document; the last three null for empty sets."""
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(text) for text in batch.text]
+            minima = [signature(s) if len(s) else None for s in sets]
             yield pd.DataFrame({
                 "doc_id": batch.doc_id, "text_key": batch.text_key, "n_shingles": [len(s) for s in sets],
                 "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                "keys": [signature_keys(s).view(np.int64) if len(s) else None for s in sets]})
+                "keys": [None if m is None else signature_keys(m).view(np.int64) for m in minima],
+                "signature": [None if m is None else (_mixed(m) >> np.uint64(56)).astype(np.uint8).tobytes() for m in minima]})
 
     # Ids travel as text: a null among them would turn the others into inexact floats.
     return (docs.select(F.col("doc_id").cast("string"), F.xxhash64("text").alias("text_key"), "text")
-            .mapInPandas(signed, "doc_id string, text_key long, n_shingles long, set_key binary, keys array<long>")
+            .mapInPandas(signed, "doc_id string, text_key long, n_shingles long, set_key binary, keys array<long>, signature binary")
             .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
@@ -130,12 +144,52 @@ def _links(ids: np.ndarray, sets: list[np.ndarray], sides: np.ndarray, similarit
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _candidate_groups(classes: DataFrame) -> DataFrame:
-    """doc_id and group of every class that shares a key with another one."""
-    keys = classes.select("doc_id", F.explode("keys").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    edges = keys.join(hubs, "key").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    found = stage(connected_components(edges), "candidates")
+def _matrix(signatures: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, COMPARED)
+
+
+def _like_size(a, b, similarity: int):
+    """Whether sets of these sizes can be similar; works on columns and on arrays."""
+    return (100 * a >= similarity * b) & (100 * b >= similarity * a)
+
+
+def _candidates(classes: DataFrame, similarity: int) -> DataFrame:
+    """a, b: links that connect all classes which share a key and have alike signatures."""
+    met = stage(classes.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
+                .withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1"), "shared-keys")
+    few = met.where(F.col("n") <= FEW)
+    a, b = (few.select("key", F.col("doc_id").alias(x), F.col("n_shingles").alias(f"{x}_size")) for x in "ab")
+    pairs = (a.join(b, "key").where((F.col("a") < F.col("b")) & _like_size(F.col("a_size"), F.col("b_size"), similarity))
+             .select("a", "b").distinct())
+    for x in "ab":
+        pairs = pairs.join(classes.select(F.col("doc_id").alias(x), F.col("signature").alias(f"{x}_signature")), x)
+
+    def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            agreeing = (_matrix(batch.a_signature) == _matrix(batch.b_signature)).sum(axis=1)
+            yield batch.loc[agreeing >= LEAST_ALIKE, ["a", "b"]]
+
+    def connect(block: pd.DataFrame) -> pd.DataFrame:
+        ids, sizes, signatures = block.doc_id.to_numpy(), block.n_shingles.to_numpy(), _matrix(block.signature)
+
+        def near(i: int) -> np.ndarray:
+            rows = np.flatnonzero(_like_size(sizes[i + 1:], sizes[i], similarity)) + i + 1
+            return rows[(signatures[rows] == signatures[i]).sum(axis=1) >= LEAST_ALIKE]
+
+        return pd.DataFrame(ids[spanning_links(len(ids), near)], columns=["a", "b"])
+
+    crowd = (met.where(F.col("n") > FEW).withColumn("blocks", F.ceil(F.col("n") / CROWD_BLOCK).cast("int"))
+             .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    blocks = (crowd.join(classes.select("doc_id", "signature"), "doc_id")
+              .select("key", "doc_id", "n_shingles", "signature", "block", other)
+              .groupBy("key", F.least("block", "other"), F.greatest("block", "other")))
+    return pairs.mapInPandas(alike, "a long, b long").union(blocks.applyInPandas(connect, "a long, b long"))
+
+
+def _candidate_groups(classes: DataFrame, similarity: int) -> DataFrame:
+    """doc_id and group of every class that is a candidate for being near another one."""
+    found = stage(connected_components(_candidates(classes, similarity)), "candidates")
     return (found.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
             .union(found.select("component", "component").distinct()))
 
@@ -152,10 +206,10 @@ def near_duplicates(docs: DataFrame, similarity: int = 75) -> DataFrame:
     """
     signed = stage(sign(docs), "signatures")
     whole = signed.where("doc_id IS NOT NULL AND set_key IS NOT NULL")
-    classes = stage(whole.groupBy("set_key").agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "keys")).alias("c"))
+    classes = stage(whole.groupBy("set_key").agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "keys", "signature")).alias("c"))
                     .select("set_key", "c.*"), "classes")
 
-    groups = _candidate_groups(classes)
+    groups = _candidate_groups(classes, similarity)
     members = groups.join(classes.select("doc_id", "text_key", "n_shingles"), "doc_id")
     blocks = members.groupBy("group").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terminus.llm.components import connected_components
+from terminus.llm.components import connected_components, spanning_links
 from terminus.operators.stage import stage
 
 WORDS, SEED, DISTANCE = 3, 42, 3
@@ -145,22 +145,16 @@ def _keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _links(block: pd.DataFrame) -> pd.DataFrame:
     """Links that connect all fingerprints of one or two blocks which are within the distance of each other."""
     bits = np.unique(block.bits.to_numpy().view(np.uint64))
-    label, found = np.arange(len(bits)), []
-    for i in range(len(bits) - 1):
-        near = np.flatnonzero(np.bitwise_count(bits[i + 1:] ^ bits[i]) <= DISTANCE) + i + 1
-        other, first = np.unique(label[near], return_index=True)
-        new = other != label[i]
-        if new.any():
-            found += [(bits[i], b) for b in bits[near[first[new]]]]
-            label[np.isin(label, other)] = label[i]
-    pairs = np.array(found, np.uint64).reshape(-1, 2).view(np.int64)
-    return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+    pairs = bits[spanning_links(len(bits), lambda i: np.flatnonzero(np.bitwise_count(bits[i + 1:] ^ bits[i]) <= DISTANCE) + i + 1)]
+    return pd.DataFrame(pairs.view(np.int64), columns=["a", "b"])
 
 
 def links(fingerprints: DataFrame) -> DataFrame:
     """a, b: links that connect all distinct fingerprints (``bits``) within the distance of each other."""
     shared = Window.partitionBy("key")
-    met = stage(fingerprints.mapInPandas(_keyed, "bits long, key long, side byte")
+    # Fingerprints are tiny, so few files hold very many of them; their keys are made by as many tasks as then sort them.
+    spread = fingerprints.repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    met = stage(spread.mapInPandas(_keyed, "bits long, key long, side byte")
                 .withColumns({"n": F.count("*").over(shared), "low": F.min("bits").over(shared), "high": F.max("bits").over(shared)})
                 .where("low < high").select("bits", "key", "side", "n"), "shared-keys")
     few = met.where(F.col("n") <= FEW)

@@ -131,6 +131,26 @@ def test_near_duplicates_against_all_pairs(docs, monkeypatch):
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), root[r.doc_id], root[r.doc_id] == r.doc_id)
 
 
+@pytest.mark.parametrize("few", [32, 1])
+def test_a_shared_passage_makes_no_candidates(spark, monkeypatch, few):
+    monkeypatch.setattr(neardup, "FEW", few)
+    monkeypatch.setattr(neardup, "CROWD_BLOCK", 50)
+    passage = prose(0, 100)
+    rows = [(i, passage + " " + prose(i, 200)) for i in range(1, 400)] + [(1000, passage + " " + prose(7, 200) + " end")]
+    signed = neardup.sign(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(sorted(r)) for r in neardup._candidates(signed, 75).collect()} == {(7, 1000)}
+
+
+@pytest.mark.parametrize("operator", ["neardup", "packing"])
+def test_large_ids_stay_exact_beside_a_null_one(spark, operator):
+    table = spark.createDataFrame([(None, "a b"), (2**60 + 1, "a b c")], "doc_id long, text string").coalesce(1)
+    if operator == "neardup":
+        found = neardup.near_duplicates(table)
+    else:
+        found = packing.pack(table, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert {r.doc_id for r in found.collect()} == {None, 2**60 + 1}
+
+
 def test_signature_join_finds_every_pair_within_its_distance():
     draw = np.random.default_rng(3)
     size, errors = neardup.CHUNKS * neardup.CHUNK_SIZE, neardup.CHUNKS * (neardup.ERRORS + 1) - 1
