@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 
 from terminus.llm.words import let
 
-# Container kinds: side matter, none that tells, and article.
-ASIDE, PLAIN, ARTICLE = -1, 0, 1
+# Container kinds: side matter, one whose names speak for both, none that tells, and article.
+ASIDE, MIXED, PLAIN, ARTICLE = -2, -1, 0, 1
 
 SKIPPED = "script style title textarea noscript template svg iframe object select button".split()
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
@@ -37,6 +37,9 @@ ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising alert banne
     comments consent contentinfo cookie cookies disclaimer disqus dialog footer gdpr login masthead menu modal nav
     navbar navigation newsletter notice notices notification popup promo promoted related replies respond search
     share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget widgets""".split())
+# Names of what holds the article, and words after which a name describes the layout: ``with-sidebar``.
+CONTENT_NAMES = set("article body content entry main page post story text wrapper".split())
+LAYOUT_WORDS = set("has hide is no show with without".split())
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -59,6 +62,10 @@ LABELLED_BLOCKS = [
     (90, 0.0, 1, 1.0, 2, 1.0, PLAIN, 1), (7, 0.0, 3, 1.0, 65, 0.0, PLAIN, 1),
     (5, 0.0, 55, 0.0, 80, 0.0, PLAIN, 1), (18, 0.0, 40, 0.1, 0, 0.0, PLAIN, 1),
     (14, 0.2, 33, 0.0, 28, 0.0, PLAIN, 1), (200, 0.2, 0, 0.0, 0, 0.0, PLAIN, 1),
+    # Names that mislead: containers of an article that are also named for what stands beside it.
+    (60, 0.0, 6, 0.0, 45, 0.1, MIXED, 1), (8, 0.0, 3, 1.0, 70, 0.0, MIXED, 1), (35, 0.1, 60, 0.0, 30, 0.0, MIXED, 1),
+    (220, 0.0, 0, 0.0, 0, 0.0, MIXED, 1), (6, 0.0, 50, 0.0, 40, 0.0, MIXED, 1), (2, 1.0, 1, 1.0, 3, 1.0, MIXED, 0),
+    (9, 0.9, 4, 1.0, 60, 0.0, MIXED, 0), (3, 0.0, 2, 1.0, 2, 1.0, MIXED, 0),
     (2, 1.0, 1, 1.0, 2, 1.0, PLAIN, 0), (1, 1.0, 60, 0.0, 1, 1.0, PLAIN, 0),
     (9, 0.9, 4, 1.0, 80, 0.0, PLAIN, 0), (30, 0.8, 70, 0.0, 6, 1.0, PLAIN, 0),
     (3, 0.0, 2, 1.0, 2, 1.0, PLAIN, 0), (4, 0.0, 1, 1.0, 3, 0.7, PLAIN, 0),
@@ -69,9 +76,12 @@ FEATURES = ["words", "links", "words_before", "links_before", "words_after", "li
 
 def _kind(tag: str, attributes: str, outer: int) -> int:
     """Container kind of an element inside one of kind ``outer``."""
-    names = {name for found in NAMES.findall(attributes) for name in re.split(r"[^a-z]+", "".join(found).lower())}
-    if outer == ASIDE or tag in ASIDE_TAGS or names & ASIDE_NAMES or tag == "header" and outer != ARTICLE:
+    names = [re.findall(r"[a-z]+", name) for found in NAMES.findall(attributes) for name in "".join(found).lower().split()]
+    beside = any(ASIDE_NAMES & set(words) and words[0] not in LAYOUT_WORDS for words in names)
+    if outer == ASIDE or tag in ASIDE_TAGS or tag == "header" and outer != ARTICLE:
         return ASIDE
+    if beside:
+        return MIXED if any(words and CONTENT_NAMES.issuperset(words) for words in names) else ASIDE
     return ARTICLE if tag in ("article", "main") else outer
 
 

@@ -113,6 +113,16 @@ def test_main_text(spark):
     assert found[5] == prose(1, 40) + "\n\n" + prose(2, 30)
 
 
+@pytest.mark.parametrize("names, kept", [
+    ("content with-sidebar", True), ("main sidebar", True), ("has-ads", True), ("sidebar", False), ("sidebar-content", False),
+    ("post-comments", False), ("related", False)])
+def test_names_that_speak_of_what_stands_beside(spark, names, kept):
+    page = (f'<ul class="menu"><li><a href="/">Home</a></ul><div class="{names}"><p>{prose(1, 40)}</p><p>{prose(2, 30)}</p>'
+            f'<div class="sidebar"><p>{prose(3, 30)}</p></div></div>')
+    text = spark.createDataFrame([(page,)], "html string")
+    assert text.select(extraction.extract_text(text)).first()[0] == (prose(1, 40) + "\n\n" + prose(2, 30) if kept else "")
+
+
 def test_near_duplicates_against_all_pairs(docs, monkeypatch):
     monkeypatch.setattr(neardup, "BLOCK_SHINGLES", 150)  # several blocks even here
     rows = docs.select("doc_id", "text").collect()
