@@ -27,10 +27,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terminus.llm.components import connected_components, spanning_links
+from terminus.llm.words import few_rows
 from terminus.operators.stage import stage
 
 WORDS = 5
@@ -102,20 +104,22 @@ def signature_keys(minima: np.ndarray) -> np.ndarray:
 
 def sign(docs: DataFrame) -> DataFrame:
     """doc_id, text_key, n_shingles, set_key, keys and signature of every document; the last three null for empty sets."""
-    def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingles(text) for text in batch.text]
-            minima = [signature(s) if len(s) else None for s in sets]
-            yield pd.DataFrame({
-                "doc_id": batch.doc_id, "text_key": batch.text_key, "n_shingles": [len(s) for s in sets],
-                "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                "keys": [None if m is None else signature_keys(m).view(np.int64) for m in minima],
-                "signature": [None if m is None else (_mixed(m) >> np.uint64(56)).astype(np.uint8).tobytes() for m in minima]})
-
-    # Ids travel as text: a null among them would turn the others into inexact floats.
-    return (docs.select(F.col("doc_id").cast("string"), F.xxhash64("text").alias("text_key"), "text")
-            .mapInPandas(signed, "doc_id string, text_key long, n_shingles long, set_key binary, keys array<long>, signature binary")
-            .withColumn("doc_id", F.col("doc_id").cast("long")))
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in few_rows(batches):
+            found = []
+            for text in batch["text"]:
+                held = shingles(text.as_py())
+                minima = signature(held) if len(held) else None
+                found.append((len(held), None, None, None) if minima is None else (
+                    len(held), hashlib.blake2b(held.tobytes(), digest_size=16).digest(), signature_keys(minima).view(np.int64),
+                    (_mixed(minima) >> np.uint64(56)).astype(np.uint8).tobytes()))
+            kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text_key"], *[pa.array(values, kind) for values, kind in zip(zip(*found), kinds)]],
+                ["doc_id", "text_key", "n_shingles", "set_key", "keys", "signature"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        signed, "doc_id long, text_key long, n_shingles long, set_key binary, keys array<long>, signature binary")
 
 
 def _links(ids: np.ndarray, sets: list[np.ndarray], sides: np.ndarray, similarity: int) -> pd.DataFrame:

@@ -11,17 +11,17 @@ window can be short.
 
 from __future__ import annotations
 
-import functools
 import json
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from terminus.llm.words import few_rows
 from terminus.operators.lookup import small_side
 from terminus.operators.stage import stage
 
@@ -30,7 +30,6 @@ END_TOKEN = 0
 PIECES = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
 
 
-@functools.cache
 def encoder(tokenizer_file: str) -> tiktoken.Encoding:
     """The tokenizer of a byte-level BPE file, in a form that encodes several times faster.
 
@@ -48,9 +47,9 @@ def encoder(tokenizer_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode(text: str | None, tokenizer_file: str) -> bytes:
+def encode(text: str | None, by: tiktoken.Encoding) -> bytes:
     """Token ids of a text and the end token, as little-endian 32-bit numbers."""
-    return np.array([*encoder(tokenizer_file).encode(text or "", allowed_special="all"), END_TOKEN], "<u4").tobytes()
+    return np.array([*by.encode(text or "", allowed_special="all"), END_TOKEN], "<u4").tobytes()
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -59,19 +58,19 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     Returns doc_id, ids (binary, four bytes a token, end token included),
     doc_tokens, part and part_offset.
     """
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, offset = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            ids = [encode(text, tokenizer_file) for text in batch.text]
-            tokens = pd.Series([len(x) // 4 for x in ids], dtype="int64")
-            yield pd.DataFrame({"doc_id": batch.doc_id, "ids": ids, "doc_tokens": tokens, "part": part,
-                                "part_offset": offset + tokens.cumsum() - tokens})
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Loaded for each task, which is quick, so that a worker doesn't hold it afterwards.
+        by, part, offset = encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        for batch in few_rows(batches):
+            ids = [encode(text.as_py(), by) for text in batch["text"]]
+            tokens = np.array([len(x) // 4 for x in ids], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(ids, pa.binary()), pa.array(tokens), pa.array(np.full(len(ids), part, np.int32)),
+                 pa.array(offset + tokens.cumsum() - tokens)], ["doc_id", "ids", "doc_tokens", "part", "part_offset"])
             offset += int(tokens.sum())
 
-    # Ids travel as text: a null among them would turn the others into inexact floats.
-    return (docs.select(F.col("doc_id").cast("string"), "text")
-            .mapInPandas(encoded, "doc_id string, ids binary, doc_tokens long, part int, part_offset long")
-            .withColumn("doc_id", F.col("doc_id").cast("long")))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        encoded, "doc_id long, ids binary, doc_tokens long, part int, part_offset long")
 
 
 def pack(docs: DataFrame, tokenizer_file: str, window: int = 1024) -> DataFrame:

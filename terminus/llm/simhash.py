@@ -25,11 +25,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terminus.llm.components import connected_components, spanning_links
+from terminus.llm.words import few_rows
 from terminus.operators.stage import stage
 
 WORDS, SEED, DISTANCE = 3, 42, 3
@@ -124,14 +126,12 @@ def keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def sign(docs: DataFrame) -> DataFrame:
     """doc_id and bits, the fingerprint as a signed number, of every row."""
-    def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            bits = np.array([fingerprint(text) for text in batch.text], np.uint64).view(np.int64)
-            yield pd.DataFrame({"doc_id": batch.doc_id, "bits": bits})
-
-    # Ids travel as text: a null among them would turn the others into inexact floats.
-    return (docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(signed, "doc_id string, bits long")
-            .withColumn("doc_id", F.col("doc_id").cast("long")))
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in few_rows(batches):
+            bits = np.array([fingerprint(text.as_py()) for text in batch["text"]], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(bits)], ["doc_id", "bits"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(signed, "doc_id long, bits long")
 
 
 def _keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -7,6 +7,9 @@ belongs to words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,3 +29,10 @@ def let(value: Column, body) -> Column:
     mentions it; a lambda variable holds the finished value instead.
     """
     return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Batches cut into slices of a few rows, so what is made of their texts stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

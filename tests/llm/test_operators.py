@@ -304,7 +304,7 @@ def test_tokens_are_those_of_the_tokenizer_file(text):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(packing.encode(text, path), "<u4").tolist() == [*want, 0]
+    assert np.frombuffer(packing.encode(text, packing.encoder(path)), "<u4").tolist() == [*want, 0]
 
 
 def test_url_rules_and_templates(spark):
