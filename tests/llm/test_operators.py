@@ -357,3 +357,22 @@ def test_mix_reaches_its_targets(spark):
     repeated = mixing.repeat_documents(table)
     assert repeated.columns == table.columns and repeated.count() == sum(r.copies for r in found)
     assert mixing.mix(table.where("false")).count() == 0
+
+
+def test_the_whole_pipeline_packs_what_its_stages_keep(spark, scratch):
+    good = [(i, prose(i, 300), "xx", "ab"[i % 2]) for i in range(40)]
+    rows = [*good, (100, good[3][1] + " end", "xx", "a"), (101, "too short", "xx", "a"), (102, None, None, None), (103, "12 34 " * 50, "xx", "b"),
+            (104, " ".join(prose(1, 3).split() * 60), "xx", "b")]
+    docs = spark.createDataFrame([(*r, len(r[1] or "")) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(scratch + "/tables/documents.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int").write.parquet(scratch + "/tables/labels.parquet")
+    seen, current = {}, docs
+    for name, apply in corpus_pipeline.STAGES[:-1]:
+        current = apply(spark, current, scratch + "/tables")
+        assert current.columns == docs.columns
+        seen[name] = {r.doc_id for r in current.select("doc_id").collect()}
+    assert seen["quality"] == {*range(40), 100} and seen["near duplicates"] == set(range(40))
+    pieces = corpus_pipeline.run(spark, scratch + "/tables").orderBy("sequence_id", "offset").collect()
+    assert {p.doc_id for p in pieces} == seen["source mix"]
+    ends = [p.sequence_id * 1024 + p.offset + p.length for p in pieces]
+    assert [p.sequence_id * 1024 + p.offset for p in pieces] == [0, *ends[:-1]]
