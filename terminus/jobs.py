@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terminus.functions.tokens import without_tokens
-from terminus.plans import daily, dimensions, feed, load, merging, quality, reports, trips, withdrawal
+from terminus.plans import daily, dimensions, feed, load, merging, quality, reports, service, trips, withdrawal
 from terminus.operators.dedupe import distinct_trips
 from terminus.operators.stage import stage
 from terminus.session import scratch_path
@@ -152,6 +152,15 @@ def city_name_collisions(spark, source_dir):
                                         _t(spark, source_dir, "trips"))
 
 
+def vehicles_on_the_road(spark, source_dir):
+    return service.vehicles_on_the_road(_t(spark, source_dir, "trips"), _t(spark, source_dir, "companies"),
+                                        _t(spark, source_dir, "vehicle_classes"))
+
+
+def route_service_gaps(spark, source_dir):
+    return service.route_service_gaps(_t(spark, source_dir, "trips"))
+
+
 # ---------------------------------------------------------------- trip views
 
 def trip_durations(spark, source_dir):
