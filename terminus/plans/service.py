@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,9 +44,9 @@ def route_service_gaps(trips: DataFrame) -> DataFrame:
     """
     route = ["origin_city_id", "terminal_id", "company_id"]
     served = trips.select(*route, F.to_date("arrived_at").alias("day")).distinct()
-    newest = trips.agg(F.to_date(F.max("arrived_at"))).first()[0] or dt.date.min
+    newest = F.lit(trips.agg(F.to_date(F.max("arrived_at"))).first()[0]).cast("date")
     following = F.lead("day").over(Window.partitionBy(*route).orderBy("day"))
-    gaps = served.withColumn("gap", F.datediff(F.coalesce(following, F.date_add(F.lit(newest), 1)), "day") - 1)
+    gaps = served.withColumn("gap", F.datediff(F.coalesce(following, F.date_add(newest, 1)), "day") - 1)
     # Of equally long gaps the smallest struct is the earliest.
     longest = F.min(F.struct((-F.col("gap")).alias("shorter"), "day")).alias("longest")
     found = gaps.groupBy(*route).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
@@ -56,4 +54,4 @@ def route_service_gaps(trips: DataFrame) -> DataFrame:
     length = -F.col("longest.shorter")
     return found.select(
         *route, "first_day", "last_day", "days_served", length.alias("longest_gap"),
-        F.when(length > 0, F.date_add("longest.day", 1)).alias("gap_start"), F.datediff(F.lit(newest), "last_day").alias("days_silent"))
+        F.when(length > 0, F.date_add("longest.day", 1)).alias("gap_start"), F.datediff(newest, "last_day").alias("days_silent"))
