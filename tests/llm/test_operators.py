@@ -258,6 +258,44 @@ def test_search_in_over_a_thousand_lists(spark, monkeypatch):
     assert hits >= 0.9 * 1200
 
 
+def test_queries_read_the_lists_within_their_ratio():
+    draw = np.random.default_rng(3)
+    centers = draw.normal(size=(2000, 8))
+    graph = vectors.CentroidGraph.of(centers)
+    graph = vectors.replace(graph, sizes=draw.integers(0, 3, size=2000))
+    points = np.concatenate([draw.normal(size=(60, 8)), centers[:4]])
+    for ratio in (1.0, 1.4):
+        row, lists = graph.to_read(points, ratio, 11)
+        got = collections.defaultdict(set)
+        for point, centroid in zip(row, lists):
+            assert centroid not in got[point]
+            got[point].add(centroid)
+        missed = total = 0
+        for i, point in enumerate(points):
+            far = np.linalg.norm(centers - point, axis=1)
+            order = np.argsort(far)
+            held = np.cumsum(graph.sizes[order]) - graph.sizes[order]
+            want = set(order[(far[order] <= ratio * far[order[vectors.REPLICAS - 1]]) | (held < 11)].tolist())
+            missed, total = missed + len(want - got[i]), total + len(want)
+            assert graph.sizes[list(got[i])].sum() >= 11
+        assert missed <= 0.01 * total < 0.2 * len(points) * 2000
+
+
+def test_search_among_many_copies(spark):
+    # A third of all rows are one vector, and so are a third of the queries; one row comes twice.
+    points = np.random.default_rng(4).normal(size=(900, 4))
+    points[::3] = points[0]
+    rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(1, points[1].tolist())]
+    found = collections.defaultdict(list)
+    for r in vectors.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
+                            F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.vec_id)
+    assert sorted(found) == list(range(0, 900, 20))
+    for query in range(0, 900, 60):
+        assert found[query] == [i for i in range(0, 36, 3) if i != query][:10]
+    assert all(len(set(ids)) == 10 for ids in found.values())
+
+
 def test_quality_counts_and_verdicts(spark, docs):
     repeated = " ".join(["a b c d"] * 20)
     more = spark.createDataFrame([(20, repeated, "", "", ""), (21, "x\nx\n \n \nx | y", "", "", ""),
