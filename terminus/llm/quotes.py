@@ -4,9 +4,9 @@ Mail and forum messages repeat what they answer behind ``>`` marks, one more for
 each time it was quoted before. Every message is cut into passages of one quote
 level. What it quotes is looked up, by hashes of the normalised text, among what
 earlier messages wrote themselves: each passage, all passages of the level
-together, and these with what they quoted in turn. Greetings and signatures are
-written by many, so what the fewest have written decides, and of its writers the
-latest before the reply. If nobody wrote what is quoted at the first level, the
+together, these with what they quoted in turn, and single lines, as replies often
+repeat only part of a passage. Greetings and signatures are written by many, so what
+the fewest have written decides, and of its writers the latest before the reply. If nobody wrote what is quoted at the first level, the
 answered message is missing and the next level names the one before it.
 Following these links to the first message gives conversations in reply order,
 each text stored once, without quotes.
@@ -27,60 +27,65 @@ from terminus.operators.stage import stage
 
 # A line's quote marks: each may follow spaces, one space may follow the last.
 MARKS = r"^(?:[ \t]*>)+ ?"
+# A line of a longer passage names a message only if at most this many have written it; whole passages always do.
+LINE_WRITERS = 10
 
 
 def passages(text: Column) -> Column:
-    """Array of ``level`` and ``text`` for each run of lines with one quote level, in order.
+    """Array of ``level``, ``text`` and ``lines`` for each run of lines with one quote level, in order.
 
-    Lines without text end a passage and belong to none.
+    ``lines`` are the run's lines without white space and in lower case, so that
+    re-wrapped passages still match when they are joined. Lines without text end
+    a passage and belong to none.
     """
     def line(value: Column) -> Column:
-        marks = F.regexp_extract(value, MARKS, 0)
-        return F.struct(F.length(F.regexp_replace(marks, "[^>]", "")).alias("level"),
-                        F.rtrim(F.substr(value, F.length(marks) + 1)).alias("text"))
+        return let(F.length(F.regexp_extract(value, MARKS, 0)), lambda marks: let(
+            F.rtrim(F.substr(value, marks + 1)), lambda rest: F.struct(
+                F.length(F.regexp_replace(F.left(value, marks), "[^>]", "")).alias("level"), rest.alias("text"),
+                F.lower(F.regexp_replace(rest, r"\s+", "")).alias("plain"))))
 
     def cut(lines: Column) -> Column:
         blank = lambda i: F.coalesce(F.get(lines, i).text == "", F.lit(True))
         starts = F.filter(F.sequence(F.lit(0), F.size(lines)), lambda i: ~blank(i) & (
             blank(i - 1) | ~F.get(lines, i).level.eqNullSafe(F.get(lines, i - 1).level)) | blank(i) & ~blank(i - 1))
         return let(starts, lambda s: F.filter(
-            F.transform(s, lambda at, k: F.struct(
-                F.get(lines, at).level.alias("level"),
-                F.array_join(F.transform(F.slice(lines, at + 1, F.coalesce(F.get(s, k + 1), F.size(lines)) - at),
-                                         lambda x: x.text), "\n").alias("text"))),
+            F.transform(s, lambda at, k: let(
+                F.slice(lines, at + 1, F.coalesce(F.get(s, k + 1), F.size(lines)) - at), lambda run: F.struct(
+                    F.get(lines, at).level.alias("level"), F.array_join(run.text, "\n").alias("text"), run.plain.alias("lines")))),
             lambda p: F.trim(p.text) != ""))
 
     normal = F.regexp_replace(F.coalesce(text, F.lit("")), r"\r\n?", "\n")
     return let(F.transform(F.split(normal, "\n"), line), cut)
 
 
-def passage_key(text: Column) -> Column:
-    """Hash of a passage without regard to white space and letter case, so re-wrapped lines still match."""
-    return F.unhex(F.md5(F.lower(F.regexp_replace(text, r"\s+", ""))))
-
-
 def quote_keys(parts: Column) -> Column:
-    """Array of ``level`` and ``key`` by which a message's passages are recognised when they are quoted.
+    """Array of ``level``, ``key`` and ``part`` by which a message's passages are recognised when they are quoted.
 
-    Each level has the keys of its passages, of all of them together, and of
-    these with all passages of the next level.
+    Each level has the keys of its passages, of all of them together, of these
+    with all passages of the next level, and of single lines, which are marked as ``part``.
     """
     def keys(level: Column) -> Column:
-        texts = lambda n: F.transform(F.filter(parts, lambda p: p.level == n), lambda p: p.text)
-        whole = F.array_join(texts(level), "\n")
-        quoted = F.array_join(texts(level + 1), "\n")
-        found = F.concat(texts(level), F.array(whole), F.when(quoted != "", F.array(F.concat(whole, F.lit("\0"), quoted)))
-                         .otherwise(F.array().cast("array<string>")))
-        return F.transform(F.array_distinct(F.transform(F.array_distinct(found), passage_key)),
-                           lambda key: F.struct(level.alias("level"), key.alias("key")))
+        at = lambda n: F.filter(parts, lambda p: p.level == n)
+        joined = lambda found: F.transform(found, lambda p: F.array_join(p.lines, ""))
+        named = lambda texts, part: F.transform(F.filter(texts, lambda text: text != ""), lambda text: F.struct(
+            level.alias("level"), F.unhex(F.md5(text)).alias("key"), F.lit(part).alias("part")))
+
+        def of(texts: Column, quoted: Column) -> Column:
+            whole = F.array_join(texts, "")
+            return F.array_distinct(F.concat(texts, F.array(whole), F.when(
+                quoted != "", F.array(F.concat(whole, F.lit("\0"), quoted))).otherwise(F.array().cast("array<string>"))))
+
+        return let(F.struct(joined(at(level)).alias("texts"), F.array_join(joined(at(level + 1)), "").alias("quoted")),
+                   lambda x: let(of(x.texts, x.quoted), lambda found: F.concat(
+                       named(found, False), named(F.array_except(F.flatten(at(level).lines), found), True))))
 
-    return F.flatten(F.transform(F.array_distinct(F.transform(parts, lambda p: p.level)), keys))
+    return F.flatten(F.transform(F.array_distinct(parts.level), keys))
 
 
 def last_writers(keys: DataFrame) -> DataFrame:
-    """at, level, writer and writers of every quoted key that an earlier message wrote.
+    """at, level, part, writer and writers of every quoted key that an earlier message wrote.
 
-    ``keys`` has key, level (0 for what a message wrote itself) and at (a message's
+    ``keys`` has key, level (0 for what a message wrote itself), part and at (a message's
     place in time). ``writer`` is the last place before ``at`` where the key was
     written, ``writers`` how often it was until then.
     """
@@ -98,7 +103,7 @@ def last_writers(keys: DataFrame) -> DataFrame:
               .select("range", "key", F.max("w").over(earlier).alias("earlier_writer"), F.sum("n").over(earlier).alias("earlier_writers")))
     return (ranges.withColumns({"writer": F.max(wrote).over(so_far), "writers": F.count(wrote).over(so_far)})
             .where("level > 0").join(F.broadcast(before), ["range", "key"], "left")
-            .select("at", "level", F.coalesce("writer", "earlier_writer").alias("writer"),
+            .select("at", "level", "part", F.coalesce("writer", "earlier_writer").alias("writer"),
                     (F.col("writers") + F.coalesce("earlier_writers", F.lit(0))).alias("writers"))
             .where("writer IS NOT NULL"))
 
@@ -110,14 +115,15 @@ def link_replies(messages: DataFrame) -> DataFrame:
     an earlier message that wrote what is quoted at the lowest level at which
     there is one: of all keys of that level the one with the fewest writers
     decides, then how many keys name a message, then the later one. It is null if
-    nothing quoted was written before. Rows that repeat an id count once.
+    nothing quoted was written before. Rows that repeat an id count once, with any
+    one of their texts; rows without an id are left out.
     """
     once = messages.select("message_id", "sent", "text").where("message_id IS NOT NULL").dropDuplicates(["message_id"])
     own = lambda parts: F.array_join(F.transform(F.filter(parts, lambda p: p.level == 0), lambda p: p.text), "\n\n")
     parted = stage(once.select("message_id", "sent", let(passages(F.col("text")), lambda parts: F.struct(
         own(parts).alias("text"), quote_keys(parts).alias("keys"))).alias("m")).select("message_id", "sent", "m.*"), "passages")
     keys = parted.select(F.struct("sent", "message_id").alias("at"), F.explode("keys").alias("k")).select("at", "k.*")
-    named = (last_writers(keys).groupBy(F.col("at.message_id").alias("message_id"), "level", "writer")
+    named = (last_writers(keys).where(~F.col("part") | (F.col("writers") <= LINE_WRITERS)).groupBy(F.col("at.message_id").alias("message_id"), "level", "writer")
              .agg(F.min("writers").alias("writers"), F.count("*").alias("votes")))
     parents = named.groupBy("message_id").agg(
         F.max(F.struct(-F.col("level"), -F.col("writers"), "votes", "writer")).alias("best"))

@@ -221,6 +221,16 @@ def test_reply_to_a_missing_message_joins_the_one_before(spark):
     assert parents_of(spark, mail) == {"m1": None, "m3": "m1", "m5": "m3"}
 
 
+def test_reply_to_part_of_a_paragraph(spark):
+    # Invented mail: replies quote one or two lines of three; the last one's only known line is a common one.
+    mail = [("m1", 1, "The roof leaks.\nThe door jams.\nPlease send help."), ("m2", 2, "Other news.\nThe cat is back."),
+            ("m3", 3, "Which door?\n\n> the door  jams."), ("m4", 4, "On my way.\n\n> The roof leaks.\n> Please send help."),
+            *[(f"s{i:02}", 5, f"Letter {i}.\nKind regards") for i in range(20)],
+            ("m5", 6, "Who?\n\n> A lost letter.\n> Kind regards\n>\n> > The cat is back.")]
+    found = parents_of(spark, mail)
+    assert (found["m3"], found["m4"], found["m5"]) == ("m1", "m1", "m2")
+
+
 def test_search_against_brute_force(spark):
     draw = np.random.default_rng(1)
     points = draw.normal(size=(1500, 8))
