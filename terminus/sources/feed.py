@@ -64,8 +64,7 @@ def _refuse_mixed_headers(spark: SparkSession, path: str, columns: list[str]) ->
         raise ValueError(f"{other[0]} has other columns than the files read with it; read each layout on its own")
 
 
-def read_arrival_csv(spark: SparkSession, path: str, received_at: str | None = None,
-                     multi_line: bool = False) -> DataFrame:
+def read_arrival_csv(spark: SparkSession, path: str, received_at: str | None = None) -> DataFrame:
     """Read delivered semicolon files into the ``arrival_lines`` layout.
 
     Columns are picked by header name (Spanish or English headers), every field
@@ -73,15 +72,15 @@ def read_arrival_csv(spark: SparkSession, path: str, received_at: str | None = N
     null tokens meet the same rules as the table feed. ``file_name`` is the
     file's path and ``line_no`` its 1-based data line. ``received_at`` is the
     given wall-clock time, or the file's modification time in the session time
-    zone. ``multi_line`` allows quoted newlines but stops Spark from splitting
-    large files, so it is off by default.
+    zone. Files with line breaks inside quotes are read by
+    ``terminus.sources.long_files`` instead.
 
     Line numbers are computed without ordering a whole file in one task: rows
     of one file split keep their order inside a task, so each split gets an
     offset from the row counts of the splits before it.
     """
     raw = (spark.read.option("sep", ";").option("header", "true").option("escape", '"')
-           .option("encoding", "UTF-8").option("multiLine", str(multi_line).lower())
+           .option("encoding", "UTF-8")
            .option("inferSchema", "false").option("mode", "PERMISSIVE")
            .csv(path))
     _refuse_mixed_headers(spark, path, raw.columns)

@@ -23,7 +23,7 @@ RECORD = rf"{FIELD}(?:;{FIELD})*+"
 FILE_RECORDS = 200_000
 
 
-def _fields(record: Column) -> Column:
+def record_fields(record: Column) -> Column:
     """The unquoted texts of a record."""
     found = F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(f";({FIELD})"), 1)
     return F.transform(found, lambda x: F.when(
@@ -42,7 +42,7 @@ def split_files(files: DataFrame) -> DataFrame:
     header_of = {field: header for header, field in CSV_HEADER.items()}
     headers = [header_of[field] for field in CONTENT_FIELDS]
     return (files.select("file_id", "file_name", F.filter(lines, lambda x: x != "").alias("lines"))
-            .withColumn("header", _fields(F.coalesce(F.get("lines", 0), F.lit(""))))
+            .withColumn("header", record_fields(F.coalesce(F.get("lines", 0), F.lit(""))))
             .select("file_id", "file_name", F.slice("lines", F.lit(2), F.greatest(F.size("lines"), F.lit(1))).alias("records"),
                     F.array(*[F.array_position("header", h) for h in headers]).alias("places"),
                     F.array_except(F.array(*[F.lit(h) for h in headers]), "header").alias("lacking")))
@@ -59,7 +59,7 @@ def read_records(split: DataFrame) -> DataFrame:
     records = (split.where(F.size("lacking") == 0)
                .select("file_id", F.concat_ws("#", "file_name", "file_id").alias("file_name"), "places",
                        F.posexplode("records").alias("at", "record"))
-               .repartition("file_id", "at").withColumn("fields", _fields(F.col("record"))))
+               .repartition("file_id", "at").withColumn("fields", record_fields(F.col("record"))))
     return records.select(
         "file_name", (F.col("at") + 1).alias("line_no"), F.lit(None).cast("timestamp_ntz").alias("received_at"),
         *[F.get("fields", (F.get("places", i) - 1).cast("int")).alias(field) for i, field in enumerate(CONTENT_FIELDS)],
