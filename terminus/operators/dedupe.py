@@ -6,7 +6,8 @@ trip once. The projected columns are hash-partitioned by ``trip_id`` and
 de-duplicated within each partition: one shuffle of just the columns the
 report needs. Copies come from separately landed batches and rarely share an
 input partition, so a map-side combine before the shuffle would only cost a
-hash table over the whole fact.
+hash table over the whole fact. The number of partitions follows the number of
+rows, so a task needs as much memory for a long history as for a short one.
 
 A warehouse knows of most rows that they have no copy (``Warehouse.read_trips``).
 Those are taken as they are, and only the others are shuffled.
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terminus.operators.stage import tasks_for
 
 KNOWN_UNIQUE = "known_unique"
 
@@ -29,7 +31,7 @@ def distinct_trips(trips: DataFrame, columns: list[str] | None = None) -> DataFr
     is true are kept without a comparison.
     """
     keep = [c for c in trips.columns if c != KNOWN_UNIQUE] if columns is None else ["trip_id", *[c for c in columns if c != "trip_id"]]
-    single = lambda rows: rows.repartition("trip_id").dropDuplicates(["trip_id"])
+    single = lambda rows: rows.repartition(tasks_for(rows), "trip_id").dropDuplicates(["trip_id"])
     if KNOWN_UNIQUE not in trips.columns:
         return single(trips.select(*keep))
     return trips.where(KNOWN_UNIQUE).select(*keep).union(single(trips.where(~F.col(KNOWN_UNIQUE)).select(*keep)))

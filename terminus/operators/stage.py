@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 
 from terminus.session import scratch_path
 
+# Rows that one task gets where it has to hold them in memory to compare them.
+TASK_ROWS = 500_000
+
 
 def stage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` to a new folder under the checkpoint root and read it back."""
@@ -31,3 +34,12 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def tasks_for(df: DataFrame, task_rows: int = TASK_ROWS) -> int:
+    """How many tasks ``df`` takes at ``task_rows`` rows each, at least the default parallelism.
+
+    A table that is stored well is small on disk and long in rows, so neither the
+    size of its files nor a fixed number of shuffle partitions bounds what a task holds.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // task_rows))
