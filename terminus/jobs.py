@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from terminus.functions.tokens import without_tokens
 from terminus.plans import daily, dimensions, feed, load, merging, quality, reports, service, trips, withdrawal
-from terminus.operators.dedupe import distinct_trips
+from terminus.operators.dedupe import distinct_rows
 from terminus.operators.stage import stage
 from terminus.session import scratch_path
 from terminus.sources import files
@@ -508,11 +508,10 @@ def export_arrival_files(spark, source_dir, out_dir=None):
     left out and listed in ``<out_dir>/not_exported``.
     """
     out = (out_dir or scratch_path(spark, "export")).rstrip("/")
-    once = distinct_trips(_t(spark, source_dir, "trips"))
-    texts = stage(files.trip_texts(once, _dims(spark, source_dir)), "trip-texts")
-    exported = texts.where("complete").drop("complete")
+    once, dims = distinct_rows(_t(spark, source_dir, "trips")), _dims(spark, source_dir)
+    exported = files.trip_texts(once, dims).where("complete").drop("complete")
     files.write_files(exported, f"{out}/files")
-    once.join(texts.where("NOT complete").select("trip_id"), "trip_id", "left_semi").write.parquet(f"{out}/not_exported")
+    files.with_members(once, dims).where("NOT complete").select(*once.columns).write.parquet(f"{out}/not_exported")
     return exported
 
 

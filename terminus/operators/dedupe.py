@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terminus.operators.stage import tasks_for
+from terminus.operators.lookup import BROADCAST_ROW_LIMIT
+from terminus.operators.stage import stage, tasks_for
 
 KNOWN_UNIQUE = "known_unique"
 
@@ -35,3 +36,18 @@ def distinct_trips(trips: DataFrame, columns: list[str] | None = None) -> DataFr
     if KNOWN_UNIQUE not in trips.columns:
         return single(trips.select(*keep))
     return trips.where(KNOWN_UNIQUE).select(*keep).union(single(trips.where(~F.col(KNOWN_UNIQUE)).select(*keep)))
+
+
+def distinct_rows(trips: DataFrame) -> DataFrame:
+    """Whole rows of ``trips``, one per ``trip_id``, of which only the ids and the copies are shuffled.
+
+    Few trips have copies. The others stay where they are stored, which suits
+    jobs that need every column. With very many copies all rows are shuffled.
+    """
+    ids = trips.select("trip_id")
+    copied = stage(ids.repartition(tasks_for(ids), "trip_id").groupBy("trip_id").agg(F.count("*").alias("rows"))
+                   .where("rows > 1").select(F.col("trip_id").alias("copied_id")), "copied-trips")
+    if copied.count() > BROADCAST_ROW_LIMIT:
+        return stage(distinct_trips(trips), "distinct-trips")
+    joined = lambda how: trips.join(F.broadcast(copied), F.col("trip_id").eqNullSafe(F.col("copied_id")), how)
+    return joined("left_anti").unionByName(stage(joined("left_semi").select(*trips.columns).dropDuplicates(["trip_id"]), "distinct-copies"))

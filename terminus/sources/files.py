@@ -73,10 +73,10 @@ def _minute_text(time: str) -> Column:
     return F.concat(part(9, 2), F.lit("/"), part(6, 2), F.lit("/"), part(1, 4), F.lit(" "), part(12, 5))
 
 
-def trip_texts(trips: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """trip_id, the eight texts of every trip, and ``complete``: whether all its members exist.
+def with_members(trips: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """``trips`` with the names of their members and ``complete``: whether all of them exist.
 
-    ``trips`` holds each trip once. Of members that share an id the first name counts.
+    Of members that share an id the first name counts.
     """
     def members(table: str, key: str, field: str) -> DataFrame:
         return dims[table].groupBy(F.col(key)).agg(F.min("name").alias(field), F.lit(True).alias(f"has_{field}"))
@@ -91,15 +91,25 @@ def trip_texts(trips: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
                       (members("vehicle_classes", "vehicle_class_id", "vehicle_class"), "vehicle_class_id")):
         named = named.join(small_side(side), key, "left")
     found = [F.col(f"has_{field}").isNotNull() for field in ("terminal", "company", "subregion", "vehicle_class")]
-    return named.select(
+    return named.select(*trips.columns, "terminal", "company", "origin_city", "subregion", "vehicle_class",
+                        (found[0] & found[1] & found[2] & found[3]).alias("complete"))
+
+
+def trip_texts(trips: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """trip_id, the eight texts of every trip, and ``complete``; ``trips`` holds each trip once."""
+    return with_members(trips, dims).select(
         "trip_id", "terminal", "company", "origin_city", "subregion", "vehicle_class",
         _minute_text("departed_at").alias("departed_at"), _minute_text("arrived_at").alias("arrived_at"),
-        F.col("passengers").cast("string").alias("passengers"), (found[0] & found[1] & found[2] & found[3]).alias("complete"))
+        F.col("passengers").cast("string").alias("passengers"), "complete")
 
 
 def write_files(texts: DataFrame, path: str) -> None:
-    """Write the eight texts of each row as semicolon files with headers under ``path``."""
+    """Write the eight texts of each row as semicolon files with headers under ``path``.
+
+    Only texts that hold semicolons, quotes or line breaks are quoted: quotes around every
+    field would make up a tenth of a file.
+    """
     (texts.select(*[F.col(field).alias(header) for header, field in CSV_HEADER.items()])
-     .write.option("sep", ";").option("header", "true").option("quoteAll", "true").option("escape", '"')
+     .write.option("sep", ";").option("header", "true").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("maxRecordsPerFile", FILE_RECORDS).option("encoding", "UTF-8").csv(path))

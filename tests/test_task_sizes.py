@@ -2,13 +2,53 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
+from terminus import jobs
 from terminus.operators.dedupe import distinct_trips
 from terminus.operators.stage import TASK_ROWS
+from terminus.plans import feed, load, service
+from terminus.sources.schema import ARRIVAL_LINES, DAILY_STATS, TRIPS, WAREHOUSE_SCHEMAS
 
 
 def test_copies_are_compared_in_tasks_of_bounded_size(spark):
     trips = spark.range(6 * TASK_ROWS).select(F.col("id").alias("trip_id"))
     sizes = [r["count"] for r in distinct_trips(trips).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 6 * TASK_ROWS and max(sizes) < 1.1 * TASK_ROWS
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+# Feed lines made up for the tests.
+def line(no, arrived):
+    return ("a.csv", no, dt.datetime(2025, 1, 1), "Norte", "Alfa", "Rionegro", "Oriente", "Bus", "25/12/2024 05:00", arrived, "4")
+
+
+@pytest.fixture()
+def lines(spark, scratch):
+    """Three lines in a stored table, as filters can move into its scan."""
+    path = os.path.join(scratch, "lines")
+    spark.createDataFrame([line(1, "25/12/2024 06:00"), line(2, "25/12/2024 6:1"), line(3, "25/13/2024 06:00")], ARRIVAL_LINES).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_an_export_shuffles_only_ids_and_copies(spark, scratch):
+    time = dt.datetime(2024, 12, 1, 5)
+    rows = {"terminals": [(1, 'North; "old"')], "companies": [(5, "Bus")], "subregions": [(1, "East")], "cities": [(1, "Alta", 1)],
+            "vehicle_classes": [(1, "Van")], "daily_stats": [],
+            "trips": [(n, 1, company, 1, 1, time, time, 3, time.date()) for n, company in ((1, 5), (2, 5), (2, 5), (3, 6), (3, 6))]}
+    for name, schema in WAREHOUSE_SCHEMAS.items():
+        spark.createDataFrame(rows[name], schema).write.parquet(os.path.join(scratch, "in", f"{name}.parquet"))
+    exported = jobs.export_arrival_files(spark, os.path.join(scratch, "in"), os.path.join(scratch, "out"))
+    assert sorted(r.trip_id for r in exported.collect()) == [1, 2]
+    assert "hashpartitioning(trip_id" not in plan_of(exported)
+    assert [r.trip_id for r in spark.read.parquet(os.path.join(scratch, "out", "not_exported")).collect()] == [3]
+    written = [r.value for r in spark.read.text(os.path.join(scratch, "out", "files")).collect() if "nombre_terminal" not in r.value]
+    assert written == 2 * ['"North; ""old""";Bus;Alta;East;Van;01/12/2024 05:00;01/12/2024 05:00;3']
