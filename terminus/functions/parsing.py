@@ -31,10 +31,8 @@ def time_parts(c: Column | str, cleaned: bool = False) -> Column:
     """The five numbers (day, month, year, hour, minute) of a well-shaped
     ``d/M/yyyy H:m`` text as an int array; null when the shape is wrong."""
     text = _col(c) if cleaned else without_tokens(_col(c))
-    # Once the shape is checked, the five numbers are the digit runs, in
-    # order; one extraction with a compiled pattern finds them all.
-    digits = F.regexp_extract_all(text, F.lit(r"(\d+)"), 1)
-    return F.when(text.rlike(TIME_PATTERN), digits.cast("array<int>"))
+    # Once the shape is checked, the five numbers are what stands between the separators.
+    return F.when(text.rlike(TIME_PATTERN), F.split(text, "[/ :]").cast("array<int>"))
 
 
 def time_from_parts(parts: Column | str) -> Column:

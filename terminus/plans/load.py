@@ -36,11 +36,9 @@ from terminus.operators.stage import stage
 from terminus.plans.dimensions import ALL_DIMENSIONS as DIMENSION_TABLES
 from terminus.plans.dimensions import candidates, reserve_members, resolve_ids
 from terminus.plans.feed import (INCOMPLETE, LOADABLE, MALFORMED, REDELIVERED, classify_lines,
-                                 scoped_lines, too_long, validate_arrival_lines)
-from terminus.functions.tokens import is_missing
-from terminus.functions.parsing import parse_day_first_time, parse_passengers
+                                 parsed_fields, scoped_lines, validate_arrival_lines)
 from terminus.session import ensure_checkpoint_dir
-from terminus.sources.schema import CONTENT_FIELDS, DIMENSIONS, NAME_FIELDS, TIME_FIELDS
+from terminus.sources.schema import DIMENSIONS, NAME_FIELDS, NAME_LIMITS, TIME_FIELDS
 from terminus.sources.tables import Warehouse
 
 QUARANTINE = "quarantine"
@@ -205,20 +203,12 @@ def blocking_values(lines: DataFrame) -> DataFrame:
     that is malformed blocks; a malformed passenger count blocks on a complete
     line; an over-long name blocks on any line.
     """
-    classified = scoped_lines(lines)
-    complete = ~F.greatest(*[is_missing(c) for c in CONTENT_FIELDS])
-    checks = []
-    for f in NAME_FIELDS:
-        checks.append(F.struct(F.lit(f).alias("field"), too_long(f).alias("bad"),
-                               F.col(f).alias("value")))
-    for f in TIME_FIELDS:
-        checks.append(F.struct(F.lit(f).alias("field"),
-                               (~is_missing(f) & parse_day_first_time(f).isNull()).alias("bad"),
-                               F.col(f).alias("value")))
-    checks.append(F.struct(F.lit("passengers").alias("field"),
-                           (complete & parse_passengers("passengers").isNull()).alias("bad"),
-                           F.col("passengers").alias("value")))
-    return (classified.select("file_name", "line_no", F.inline(F.array(*checks)))
+    parsed = parsed_fields(scoped_lines(lines), keep_clean=True)
+    bad = {f: char_length(f"_c_{f}") > NAME_LIMITS[f] for f in NAME_FIELDS}
+    bad |= {f: F.col(f"_c_{f}").isNotNull() & F.col(value).isNull() for f, value in zip(TIME_FIELDS, ("departed", "arrived"))}
+    bad["passengers"] = ~F.col("incomplete") & F.col("passengers_int").isNull()
+    checks = [F.struct(F.lit(f).alias("field"), F.col(f).alias("value"), is_bad.alias("bad")) for f, is_bad in bad.items()]
+    return (parsed.select("file_name", "line_no", F.inline(F.array(*checks)))
             .where(F.col("bad")).select("file_name", "line_no", "field", "value"))
 
 

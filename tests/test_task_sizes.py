@@ -39,6 +39,12 @@ def lines(spark, scratch):
     return spark.read.parquet(path)
 
 
+def test_blocking_values_parse_every_time_once(lines):
+    found = load.blocking_values(lines)
+    assert [tuple(r) for r in found.collect()] == [("a.csv", 3, "arrived_at", "25/13/2024 06:00")]
+    assert not re.search(r"Generate [^\n]*make_timestamp", plan_of(found))
+
+
 def test_an_export_shuffles_only_ids_and_copies(spark, scratch):
     time = dt.datetime(2024, 12, 1, 5)
     rows = {"terminals": [(1, 'North; "old"')], "companies": [(5, "Bus")], "subregions": [(1, "East")], "cities": [(1, "Alta", 1)],
