@@ -284,14 +284,7 @@ def late_lines_by_file(spark, source_dir):
 
 def days_to_refresh(spark, source_dir):
     """Days the next load adds trips to although their statistics are stored."""
-    new = (feed.classify_lines(read_arrival_lines(spark, source_dir))
-           .groupBy(F.to_date("arrived").alias("arrival_date"))
-           .agg(F.count_if(feed.is_loadable()).alias("new_trips"))
-           .where(F.col("new_trips") > 0))
-    stored = (_t(spark, source_dir, "daily_stats").groupBy("arrival_date")
-              .agg(F.count("*").alias("stored_rows"), F.max("updated_at").alias("latest_update")))
-    return new.join(stored, "arrival_date").select("arrival_date", "new_trips", "stored_rows",
-                                                   "latest_update")
+    return feed.days_to_refresh(read_arrival_lines(spark, source_dir), _t(spark, source_dir, "daily_stats"))
 
 
 # ---------------------------------------------------------------- dimensions

@@ -256,3 +256,19 @@ def late_lines_by_file(lines: DataFrame, min_days_late: int = 2) -> DataFrame:
                  F.min(F.when(late, F.to_date("arrived"))).alias("oldest_arrival_date"),
                  F.max(F.when(late, days_late)).cast("int").alias("max_days_late"))
             .where(F.col("late_lines") > 0))
+
+
+def days_to_refresh(lines: DataFrame, daily_stats: DataFrame) -> DataFrame:
+    """Arrival days of loadable lines that have stored statistics, with the numbers of both.
+
+    The two sides are summed together, not joined: a join on the arrival day would
+    filter by it first, below the parsing, and parse every line several times.
+    """
+    new = (classify_lines(lines).groupBy(F.to_date("arrived").alias("arrival_date"))
+           .agg(F.count_if(is_loadable()).alias("new_trips"), F.lit(0).cast("long").alias("stored_rows"),
+                F.lit(None).cast("timestamp_ntz").alias("latest_update")))
+    stored = (daily_stats.groupBy("arrival_date")
+              .agg(F.lit(0).cast("long").alias("new_trips"), F.count("*").alias("stored_rows"), F.max("updated_at").alias("latest_update")))
+    return (new.unionByName(stored).groupBy("arrival_date")
+            .agg(F.sum("new_trips").alias("new_trips"), F.sum("stored_rows").alias("stored_rows"), F.max("latest_update").alias("latest_update"))
+            .where("new_trips > 0 AND stored_rows > 0"))

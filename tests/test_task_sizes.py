@@ -39,6 +39,15 @@ def lines(spark, scratch):
     return spark.read.parquet(path)
 
 
+def test_days_to_refresh_parse_every_line_once(spark, lines):
+    day = dt.date(2024, 12, 25)
+    stats = spark.createDataFrame([(1, day, 1, 1, 2, 3, 4, dt.datetime(2025, 1, 2)),
+                                   (2, dt.date(2024, 12, 24), 1, 1, 2, 3, 4, dt.datetime(2025, 1, 2))], DAILY_STATS)
+    found = feed.days_to_refresh(lines, stats)
+    assert [tuple(r) for r in found.collect()] == [(day, 2, 1, dt.datetime(2025, 1, 2))]
+    assert not re.search(r"Filter [^\n]*make_timestamp", plan_of(found))
+
+
 def test_blocking_values_parse_every_time_once(lines):
     found = load.blocking_values(lines)
     assert [tuple(r) for r in found.collect()] == [("a.csv", 3, "arrived_at", "25/13/2024 06:00")]
