@@ -7,31 +7,38 @@ from pyspark.sql import functions as F
 
 from terminus.operators.dedupe import distinct_trips
 from terminus.operators.lookup import lookup, names
+from terminus.operators.stage import tasks_for
 
 
 def vehicles_on_the_road(trips: DataFrame, companies: DataFrame, vehicle_classes: DataFrame) -> DataFrame:
     """The most vehicles of each company and class on the road at one moment.
 
     A trip's vehicle is on the road from its departure until just before its
-    arrival. Departures and arrivals are first summed per minute, so
-    the running total of even the busiest company runs over minutes, not trips.
+    arrival. Departures and arrivals are counted up within each day, then
+    the days' own totals are, so that the busiest company is shared by many tasks.
     """
-    keys = ["company_id", "vehicle_class_id"]
-    t = distinct_trips(trips.where(F.col("arrived_at") > F.col("departed_at")), [*keys, "departed_at", "arrived_at", "passengers"])
-    p = F.col("passengers").cast("long")
-    change = lambda time, sign: F.struct(F.col(time).alias("at"), F.lit(sign).alias("vehicles"), (sign * p).alias("on_board"),
-                                         F.lit(int(sign > 0)).alias("trips"))
-    sums = [F.sum(c).alias(c) for c in ("vehicles", "on_board", "trips")]
-    changes = t.select(*keys, F.inline(F.array(change("departed_at", 1), change("arrived_at", -1)))).groupBy(*keys, "at").agg(*sums)
-    named = lookup(lookup(changes, names(companies, "company_id", "company"), "company_id"),
-                   names(vehicle_classes, "vehicle_class_id", "vehicle_class"), "vehicle_class_id")
+    t = distinct_trips(trips.where(F.col("arrived_at") > F.col("departed_at")),
+                       ["company_id", "vehicle_class_id", "departed_at", "arrived_at", "passengers"])
+    t = lookup(lookup(t, names(companies, "company_id", "company"), "company_id"),
+               names(vehicle_classes, "vehicle_class_id", "vehicle_class"), "vehicle_class_id")
     by = ["company", "vehicle_class"]
-    until = Window.partitionBy(*by).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    standing = (named.groupBy(*by, "at").agg(*sums)
-                .withColumns({"vehicles": F.sum("vehicles").over(until), "on_board": F.sum("on_board").over(until)}))
+    change = lambda time, sign: F.struct(F.col(time).alias("at"), F.lit(sign).alias("vehicles"),
+                                         (sign * F.col("passengers").cast("long")).alias("on_board"))
+    changes = (t.select(*by, F.inline(F.array(change("departed_at", 1), change("arrived_at", -1))))
+               .withColumn("day", F.to_date("at")))
+    # All changes of one moment count at once.
+    until = Window.partitionBy(*by, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    standing = changes.repartition(2 * tasks_for(trips), *by, "day").select(
+        *by, "day", "at", "vehicles", "on_board", F.sum("vehicles").over(until).alias("now"), F.sum("on_board").over(until).alias("on_board_now"))
     # The smallest of (fewer than others, time) is the earliest moment with the most vehicles.
-    peak = F.min(F.struct((-F.col("vehicles")).alias("fewer"), "at", "on_board")).alias("peak")
-    return standing.groupBy(*by).agg(F.sum("trips").alias("trips"), peak).select(
+    days = standing.groupBy(*by, "day").agg(
+        F.sum("vehicles").alias("vehicles"), F.sum("on_board").alias("on_board"), F.count_if(F.col("vehicles") > 0).alias("trips"),
+        F.min(F.struct((-F.col("now")).alias("fewer"), "at", F.col("on_board_now").alias("on_board"))).alias("peak"))
+    earlier = Window.partitionBy(*by).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    plus_before = lambda now, c: F.coalesce(now + F.sum(c).over(earlier), now, F.sum(c).over(earlier))
+    peaks = days.select(*by, "trips", F.struct((-plus_before(-F.col("peak.fewer"), "vehicles")).alias("fewer"), F.col("peak.at").alias("at"),
+                                               plus_before(F.col("peak.on_board"), "on_board").alias("on_board")).alias("peak"))
+    return peaks.groupBy(*by).agg(F.sum("trips").alias("trips"), F.min("peak").alias("peak")).select(
         *by, "trips", (-F.col("peak.fewer")).alias("most_vehicles"), F.col("peak.at").alias("first_at"),
         F.col("peak.on_board").alias("passengers_then"))
 

@@ -54,6 +54,15 @@ def test_blocking_values_parse_every_time_once(lines):
     assert not re.search(r"Generate [^\n]*make_timestamp", plan_of(found))
 
 
+def test_the_busiest_company_is_shared_by_days(spark):
+    at = lambda day, hour: dt.datetime(2024, 12, day, hour)
+    trips = [(n, 1, 1, 1, 1, at(1, 22), at(3, 2), n, at(3, 2).date()) for n in (1, 2)] + [(3, 1, 1, 1, 1, at(3, 1), at(3, 3), 5, at(3, 3).date())]
+    found = service.vehicles_on_the_road(spark.createDataFrame(trips, TRIPS), spark.createDataFrame([(1, "A")], "company_id int, name string"),
+                                         spark.createDataFrame([(1, "Bus")], "vehicle_class_id int, name string"))
+    assert [tuple(r) for r in found.collect()] == [("A", "Bus", 3, 3, at(3, 1), 8)]
+    assert re.search(r"hashpartitioning\(company#\d+, vehicle_class#\d+, day#\d+", plan_of(found))
+
+
 def test_an_export_shuffles_only_ids_and_copies(spark, scratch):
     time = dt.datetime(2024, 12, 1, 5)
     rows = {"terminals": [(1, 'North; "old"')], "companies": [(5, "Bus")], "subregions": [(1, "East")], "cities": [(1, "Alta", 1)],
