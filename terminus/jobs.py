@@ -271,7 +271,7 @@ def redelivered_files(spark, source_dir):
 
 
 def repeated_lines(spark, source_dir):
-    return feed.repeated_lines(read_arrival_lines(spark, source_dir))
+    return feed.repeated_lines(_t(spark, source_dir, "arrival_lines"))
 
 
 def raw_name_values(spark, source_dir):

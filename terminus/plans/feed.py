@@ -23,6 +23,7 @@ from terminus.functions.parsing import (is_out_of_int_range, parse_passengers,
 from terminus.functions.text import char_length
 from terminus.functions.tokens import is_missing, without_tokens
 from terminus.operators.lookup import small_side
+from terminus.operators.stage import TASK_ROWS, tasks_for
 from terminus.sources.schema import CONTENT_FIELDS, NAME_FIELDS, NAME_LIMITS, TIME_FIELDS
 
 LINE_KEY = ["file_name", "line_no", "received_at"]
@@ -222,8 +223,13 @@ def _all_equal(conds: list[Column]) -> Column:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Identical lines within one delivery, with how many copies there are."""
-    return (lines.groupBy("file_name", "received_at", *CONTENT_FIELDS)
+    """Identical lines within one delivery, with how many copies there are.
+
+    Most lines are a group of their own, so they are first dealt out by their texts,
+    as many to a task as it can hold.
+    """
+    alike = ["file_name", "received_at", *CONTENT_FIELDS]
+    return (lines.repartition(tasks_for(lines, TASK_ROWS // 2), *alike).groupBy(*alike)
             .agg(F.count("*").alias("copies"), F.min("line_no").alias("first_line_no"))
             .where(F.col("copies") > 1)
             .select("file_name", "received_at", "copies", "first_line_no", *CONTENT_FIELDS))

@@ -26,6 +26,13 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_repeated_lines_are_sought_in_tasks_of_bounded_size(spark):
+    lines = spark.range(5 * TASK_ROWS).select(*[F.col("id").cast(f.dataType).alias(f.name) if f.name in ("line_no", "terminal")
+                                                else F.lit(None).cast(f.dataType).alias(f.name) for f in ARRIVAL_LINES.fields])
+    dealt = [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\), REPARTITION", plan_of(feed.repeated_lines(lines)))]
+    assert dealt == [10]
+
+
 # Feed lines made up for the tests.
 def line(no, arrived):
     return ("a.csv", no, dt.datetime(2025, 1, 1), "Norte", "Alfa", "Rionegro", "Oriente", "Bus", "25/12/2024 05:00", arrived, "4")
